@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -45,16 +47,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Jobs keep their written tables under it.  Reads ``spark.checkpoint.dir``
-    (or the context's checkpoint directory); raises when neither is set,
-    because a machine-local fallback would break on a cluster.
+    (or the context's checkpoint directory).  A local-mode session without
+    one gets a fresh scratch folder; on a cluster the setting is required,
+    because a machine-local folder is not visible to the executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "No shared folder: set spark.checkpoint.dir (or call "
-            "sparkContext.setCheckpointDir) before running the jobs")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "No shared folder: set spark.checkpoint.dir (or call "
+                "sparkContext.setCheckpointDir) before running the jobs")
+        root = tempfile.mkdtemp(prefix="flickfit-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
