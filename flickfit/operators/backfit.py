@@ -15,7 +15,8 @@ MLlib standardises the label internally and scales the penalty with it
 (as glmnet does): its objective is sum(...)^2 / (2n) + regParam / (2 s) *
 ||b||^2 for n rows and label standard deviation s, so regParam = L * s / n
 gives the same minimiser.  NULL key values are levels of
-their own (encoded as a sentinel text before indexing).
+their own.  Level texts are prefixed before indexing (``v:`` for a value,
+``n`` for NULL) because MLlib does not accept an empty label.
 """
 
 from __future__ import annotations
@@ -26,11 +27,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-NULL_LEVEL = "\u0000null"
+NULL_LEVEL = "n"
 
 
 def _level(key: str):
-    return F.coalesce(F.col(key).cast("string"), F.lit(NULL_LEVEL))
+    return F.coalesce(F.concat(F.lit("v:"), F.col(key).cast("string")), F.lit(NULL_LEVEL))
 
 
 def joint_effects(rows: DataFrame, keys: list[str], labels: list[str], penalty: float,
@@ -65,7 +66,7 @@ def joint_effects(rows: DataFrame, keys: list[str], labels: list[str], penalty:
     offset = 0
     for label, levels in zip(labels, features.stages[0].labelsArray):
         for j, level in enumerate(levels):
-            out.append((label, None if level == NULL_LEVEL else level, float(coef[offset + j])))
+            out.append((label, None if level == NULL_LEVEL else level[2:], float(coef[offset + j])))
         offset += len(levels)
     # one coefficient per level: the model's parameter vector
     coefs = spark.createDataFrame(out, "effect string, level string, b double")

@@ -27,6 +27,7 @@ def densify(counts: DataFrame, period: str = "year", tag: str = "genres",
         periods = F.array(*[F.lit(v) for v in sorted(observed)])
     ptype = dict(counts.dtypes)[period]
     grid = (counts.select(tag).distinct()
-            .select(F.explode(periods).cast(ptype).alias(period), tag))
+            .select(F.explode(periods).alias(period), tag)
+            .select(F.col(period).cast(ptype).alias(period), tag))
     return (grid.join(counts.select(period, tag, value), [period, tag], "left")
             .select(period, tag, F.coalesce(value, F.lit(0)).cast("bigint").alias(value)))

@@ -73,7 +73,7 @@ def distinct_counts(df: DataFrame, columns: dict) -> DataFrame:
     return df.agg(*aggs)
 
 
-def approx_distinct_counts(df: DataFrame, columns: dict, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_counts(df: DataFrame, columns: dict, rsd: float = 0.0075) -> DataFrame:
     """HyperLogLog++ distinct estimates (relative standard deviation
     ``rsd``), a NULL counting as one more value when present."""
     aggs = []

@@ -135,10 +135,13 @@ def split_for(spark: SparkSession, folder: str, p="0.1", seed=1) -> SplitTables:
     return _SPLITS[key]
 
 
-# Reference SQL (DuckDB) for the stratified holdout: the plain per-stratum
-# window that the distributed cut must reproduce.  ``{p_num}``/``{p_den}``
-# give p as a fraction so the quota ceil(n * p) is exact.
-STRATIFIED_HOLDOUT_SQL = """
+
+# Reference SQL (DuckDB) for the split: the plain per-stratum window that
+# the distributed cut reproduces, then the cold-start repair, the catalogue
+# attributes and the exploded copies.  It is a WITH prefix; a query appends
+# further CTEs or a SELECT over ranked, split_rows, train, validation,
+# train_x, validation_x and unlabelled_x.
+TRAINING_SPLIT_SQL = """
 WITH valid AS (
   SELECT userId, movieId, rating, "timestamp" FROM movie_ratings
   WHERE rating IS NOT NULL AND NOT isnan(rating)
@@ -152,14 +155,70 @@ WITH valid AS (
   SELECT valid.*, (SELECT count(*) FROM inner_breaks WHERE inner_breaks.v < valid.rating) AS stratum
   FROM valid
 ), ranked AS (
-  SELECT *,
+  SELECT userId, movieId, rating, "timestamp", CAST(stratum AS BIGINT) AS stratum,
     row_number() OVER (PARTITION BY stratum ORDER BY
-      md5(concat_ws(':', '{seed}', userId, movieId)), userId NULLS FIRST, movieId NULLS FIRST,
-      "timestamp" NULLS FIRST, rating NULLS FIRST) AS rn,
-    count(*) OVER (PARTITION BY stratum) AS n
+      md5(concat_ws(':', '1', userId, movieId)), userId NULLS FIRST, movieId NULLS FIRST,
+      "timestamp" NULLS FIRST, rating NULLS FIRST) <= (count(*) OVER (PARTITION BY stratum) + 9) // 10
+      AS held_out
   FROM strat
+), cat AS (
+  SELECT movieId, title, genres,
+    CASE WHEN length(title) >= 5
+          AND regexp_full_match(substr(title, length(title) - 4, 4), '[0-9]{4}')
+         THEN CAST(substr(title, length(title) - 4, 4) AS INTEGER) END AS year
+  FROM movie_catalog
+), kept AS (
+  SELECT * FROM ranked WHERE NOT held_out
+), split_rows AS (
+  SELECT r.userId, r.movieId, r.rating, r."timestamp", c.title, c.genres, c.year, r.stratum, r.held_out,
+    CASE WHEN r.held_out
+          AND EXISTS (SELECT 1 FROM kept k WHERE k.movieId IS NOT DISTINCT FROM r.movieId)
+          AND EXISTS (SELECT 1 FROM kept k WHERE k.userId = r.userId)
+         THEN 'validation' ELSE 'train' END AS split
+  FROM ranked r LEFT JOIN cat c ON r.movieId = c.movieId
+), train AS (
+  SELECT userId, movieId, rating, "timestamp", title, genres, year FROM split_rows WHERE split = 'train'
+), validation AS (
+  SELECT userId, movieId, rating, "timestamp", title, genres, year FROM split_rows WHERE split = 'validation'
+), train_x AS (
+  SELECT userId, movieId, rating, "timestamp", title,
+    unnest(CASE WHEN genres IS NULL THEN [NULL::VARCHAR] ELSE string_split(genres, '|') END) AS genres, year
+  FROM train
+), validation_x AS (
+  SELECT userId, movieId, rating, "timestamp", title,
+    unnest(CASE WHEN genres IS NULL THEN [NULL::VARCHAR] ELSE string_split(genres, '|') END) AS genres, year
+  FROM validation
+), unlabelled_x AS (
+  SELECT userId, movieId, "timestamp", title, genres, year FROM validation_x
+), mu AS (
+  SELECT avg(rating) AS mu FROM train
 )
-SELECT userId, movieId, rating, "timestamp", CAST(stratum AS BIGINT) AS stratum,
-       rn <= (n * {p_num} + {p_den} - 1) // {p_den} AS held_out
-FROM ranked
+"""
+
+STRATIFIED_HOLDOUT_SQL = TRAINING_SPLIT_SQL + """
+SELECT userId, movieId, rating, "timestamp", stratum, held_out FROM ranked
+"""
+WARM_VALIDATION_SQL = TRAINING_SPLIT_SQL + """
+SELECT userId, movieId, rating, "timestamp" FROM split_rows WHERE held_out AND split = 'validation'
+"""
+COLD_START_ROWS_SQL = TRAINING_SPLIT_SQL + """
+SELECT userId, movieId, rating, "timestamp" FROM split_rows WHERE held_out AND split = 'train'
+"""
+TRAIN_VALIDATION_SPLIT_SQL = TRAINING_SPLIT_SQL + """
+SELECT userId, movieId, rating, "timestamp", title, genres, year, split FROM split_rows
+"""
+UNLABELLED_VALIDATION_SQL = TRAINING_SPLIT_SQL + """
+SELECT userId, movieId, "timestamp", title, genres, year FROM validation
+"""
+OBSERVATION_COUNTS_SQL = TRAINING_SPLIT_SQL + """
+SELECT count(*) FILTER (WHERE split = 'train') AS n_train,
+       count(*) FILTER (WHERE split = 'validation') AS n_validation,
+       count(*) AS n_total
+FROM split_rows
+"""
+RATING_QUARTILE_BREAKS_SQL = """
+WITH valid AS (SELECT rating FROM movie_ratings WHERE rating IS NOT NULL AND NOT isnan(rating))
+SELECT unnest([0.0, 0.25, 0.5, 0.75, 1.0]) AS prob,
+       unnest(quantile_cont(rating, [0.0, 0.25, 0.5, 0.75, 1.0])) AS value
+FROM valid
 """

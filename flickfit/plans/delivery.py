@@ -128,3 +128,90 @@ def ingest_catalog_delivery(spark, folder):
     ws = Workspace(spark)
     ws.save(quarantine, "catalog_quarantine")
     return ws.write(merged, "merged_catalog")
+
+
+# ------------------------------------------------------- reference SQL
+
+_RATING_FIELDS = r"""
+WITH f AS (
+  SELECT source_file, line_no, line, regexp_split_to_array(line, '::|\t') AS parts FROM rating_lines
+), t AS (
+  SELECT *, [regexp_replace(coalesce(parts[i], ''), '^[ \t\r]+|[ \t\r]+$', '', 'g') FOR i IN range(1, 5)] AS fx,
+         len(parts) AS n_fields, regexp_full_match(line, '\s*') AS blank
+  FROM f
+), p AS (
+  SELECT source_file, line_no, line, n_fields, blank,
+    CASE WHEN regexp_full_match(fx[1], '-?[0-9]+') THEN TRY_CAST(fx[1] AS BIGINT) END AS userId,
+    CASE WHEN regexp_full_match(fx[2], '-?[0-9]+') THEN TRY_CAST(fx[2] AS BIGINT) END AS movieId,
+    CASE WHEN regexp_full_match(fx[3], '-?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(fx[3] AS DOUBLE) END
+      AS rating,
+    CASE WHEN regexp_full_match(fx[4], '-?[0-9]+') THEN TRY_CAST(fx[4] AS BIGINT) END AS "timestamp"
+  FROM t
+), checked AS (
+  SELECT *, CASE
+    WHEN blank THEN 'blank'
+    WHEN n_fields <> 4 THEN 'fields'
+    WHEN userId IS NULL OR movieId IS NULL OR rating IS NULL OR "timestamp" IS NULL THEN 'number'
+    WHEN userId <= 0 OR movieId <= 0 OR "timestamp" <= 0
+      OR rating NOT IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0) THEN 'range' END AS reason
+  FROM p
+)
+"""
+PARSE_RATINGS_SQL = _RATING_FIELDS + """
+SELECT source_file, line_no, userId, movieId, rating, "timestamp" FROM checked WHERE NOT blank
+"""
+INGEST_RATING_DELIVERY_SQL = _RATING_FIELDS + """
+SELECT source_file, line_no, userId, movieId, rating, "timestamp" FROM checked WHERE reason IS NULL
+"""
+REJECTED_RATING_LINES_SQL = _RATING_FIELDS + """
+SELECT source_file, line_no, line, reason FROM checked WHERE reason IS NOT NULL
+"""
+_CATALOG_FIELDS = r"""
+WITH a AS (
+  SELECT source_file, line_no, line, strpos(line, '::') AS p1,
+         (length(line) - length(replace(line, '::', ''))) // 2 AS n_sep
+  FROM catalog_lines
+), b AS (
+  SELECT *, CASE WHEN p1 = 0 THEN line ELSE substr(line, 1, p1 - 1) END AS first,
+         CASE WHEN p1 = 0 THEN NULL ELSE substr(line, p1 + 2) END AS rest
+  FROM a
+), c AS (
+  SELECT *, strpos(rest, '::') AS p2 FROM b
+), parsed AS (
+  SELECT source_file, line_no, line, n_sep,
+    CASE WHEN regexp_full_match(regexp_replace(first, '^\s+|\s+$', '', 'g'), '-?[0-9]+')
+         THEN TRY_CAST(regexp_replace(first, '^\s+|\s+$', '', 'g') AS BIGINT) END AS movieId,
+    CASE WHEN rest IS NULL THEN '' WHEN p2 = 0 THEN rest ELSE substr(rest, 1, p2 - 1) END AS title,
+    CASE WHEN rest IS NULL OR p2 = 0 THEN '' ELSE substr(rest, p2 + 2) END AS genres
+  FROM c
+)
+"""
+PARSE_MOVIES_SQL = _CATALOG_FIELDS + "SELECT source_file, line_no, movieId, title, genres FROM parsed"
+INGEST_CATALOG_DELIVERY_SQL = _CATALOG_FIELDS + """
+, upd AS (
+  SELECT movieId, title, genres FROM (
+    SELECT *, row_number() OVER (PARTITION BY movieId ORDER BY source_file DESC, line_no DESC) AS rn
+    FROM parsed WHERE n_sep = 2 AND movieId > 0)
+  WHERE rn = 1
+)
+SELECT movieId, title, genres FROM movie_catalog WHERE movieId NOT IN (SELECT movieId FROM upd)
+UNION ALL SELECT movieId, title, genres FROM upd
+"""
+UPSERT_RATINGS_SQL = _RATING_FIELDS + """
+, cur AS (
+  SELECT userId, movieId, rating, "timestamp" FROM (
+    SELECT *, row_number() OVER (PARTITION BY userId, movieId
+      ORDER BY ("timestamp" IS NOT NULL) DESC, "timestamp" DESC, received_at DESC, rating DESC) AS rn
+    FROM movie_ratings WHERE rating IS NOT NULL AND NOT isnan(rating) AND movieId IS NOT NULL)
+  WHERE rn = 1
+), both_sides AS (
+  SELECT userId, movieId, rating, "timestamp", 0 AS d, '' AS f, 0 AS l FROM cur
+  UNION ALL
+  SELECT userId, movieId, rating, "timestamp", 1, source_file, line_no FROM checked WHERE reason IS NULL
+)
+SELECT userId, movieId, rating, "timestamp" FROM (
+  SELECT *, row_number() OVER (PARTITION BY userId, movieId
+    ORDER BY ("timestamp" IS NOT NULL) DESC, "timestamp" DESC, d DESC, f DESC, l DESC) AS rn
+  FROM both_sides)
+WHERE rn = 1
+"""

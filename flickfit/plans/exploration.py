@@ -24,7 +24,7 @@ from flickfit.operators.ranking import global_row_number
 from flickfit.operators.smoothing import loess, loess_band
 from flickfit.operators.split import QUARTILES, valid_ratings
 from flickfit.plans import models
-from flickfit.plans.dataset import SPLIT_COLUMNS, split_for
+from flickfit.plans.dataset import SPLIT_COLUMNS, TRAINING_SPLIT_SQL, split_for
 from flickfit.sources.tables import read_catalog, read_ratings
 
 # The genres the selected trend shows by default.
@@ -278,3 +278,107 @@ def genre_rating_stats(spark, folder):
     order = [F.col("avg").asc(), F.col("genres").asc_nulls_last()]
     return global_row_number(stats, order).select(
         "genres", "n", "avg", "se", "lower", "upper", "rank")
+
+
+# ------------------------------------------------------- reference SQL
+# DuckDB statements stating what the jobs above return; split-based ones
+# extend the split prefix.
+
+ENRICH_RATINGS_SQL = """
+SELECT r.userId, r.movieId, r.rating, r."timestamp", c.title, c.genres
+FROM movie_ratings r LEFT JOIN movie_catalog c ON r.movieId = c.movieId
+"""
+RELEASE_YEAR_SQL = """
+SELECT movieId, title,
+  CASE WHEN length(title) >= 5 AND regexp_full_match(substr(title, length(title) - 4, 4), '[0-9]{4}')
+       THEN CAST(substr(title, length(title) - 4, 4) AS INTEGER) END AS year
+FROM movie_catalog
+"""
+EXPLODE_GENRES_SQL = """
+SELECT r.userId, r.movieId, r.rating,
+  unnest(CASE WHEN c.genres IS NULL THEN [NULL::VARCHAR] ELSE string_split(c.genres, '|') END) AS genres
+FROM movie_ratings r LEFT JOIN movie_catalog c ON r.movieId = c.movieId
+"""
+DISTINCT_COUNTS_SQL = TRAINING_SPLIT_SQL + """
+SELECT count(DISTINCT userId) + max(CASE WHEN userId IS NULL THEN 1 ELSE 0 END) AS n_users,
+       count(DISTINCT movieId) + max(CASE WHEN movieId IS NULL THEN 1 ELSE 0 END) AS n_movies
+FROM train
+"""
+DISTINCT_RATINGS_SQL = TRAINING_SPLIT_SQL + "SELECT DISTINCT rating FROM train"
+RATING_DISTRIBUTION_SQL = TRAINING_SPLIT_SQL + """
+SELECT rating, count(*) AS n FROM train WHERE rating <> 0 GROUP BY rating
+"""
+PREVIEW_TRAIN_SQL = TRAINING_SPLIT_SQL + """
+SELECT * FROM train
+ORDER BY userId NULLS FIRST, movieId NULLS FIRST, "timestamp" NULLS FIRST, rating NULLS FIRST LIMIT 6
+"""
+PREVIEW_EXPLODED_SQL = TRAINING_SPLIT_SQL + """
+SELECT * FROM train_x
+ORDER BY userId NULLS FIRST, movieId NULLS FIRST, genres NULLS FIRST, "timestamp" NULLS FIRST,
+         rating NULLS FIRST LIMIT 6
+"""
+MOVIE_POPULARITY_SQL = TRAINING_SPLIT_SQL + """
+SELECT movieId, title, n, row_number() OVER (ORDER BY n DESC, movieId ASC NULLS LAST) AS rank
+FROM (SELECT movieId, title, count(*) AS n FROM train GROUP BY movieId, title)
+"""
+TOP_MOVIES_SQL = TRAINING_SPLIT_SQL + """
+SELECT * FROM (
+  SELECT movieId, title, n, row_number() OVER (ORDER BY n DESC, movieId ASC NULLS LAST) AS rank
+  FROM (SELECT movieId, title, count(*) AS n FROM train GROUP BY movieId, title))
+WHERE rank <= 10
+"""
+GENRE_COUNTS_SQL = TRAINING_SPLIT_SQL + """
+SELECT genres, n, row_number() OVER (ORDER BY n DESC, genres ASC NULLS LAST) AS rank
+FROM (SELECT genres, count(*) AS n FROM train_x GROUP BY genres)
+"""
+MOVIE_ACTIVITY_SQL = TRAINING_SPLIT_SQL + "SELECT movieId, count(*) AS n FROM train GROUP BY movieId"
+USER_ACTIVITY_SQL = TRAINING_SPLIT_SQL + "SELECT userId, count(*) AS n FROM train GROUP BY userId"
+_GENRE_YEAR = """, gy AS (
+  SELECT year, genres, count(*) AS n FROM train_x
+  WHERE userId IS NOT NULL AND movieId IS NOT NULL AND rating IS NOT NULL AND "timestamp" IS NOT NULL
+    AND title IS NOT NULL AND genres IS NOT NULL AND year IS NOT NULL
+  GROUP BY year, genres
+), dense AS (
+  SELECT y.year, g.genres, coalesce(gy.n, 0) AS n
+  FROM (SELECT CAST(unnest(range((SELECT min(year) FROM gy), (SELECT max(year) FROM gy) + 1)) AS INTEGER) AS year) y
+  CROSS JOIN (SELECT DISTINCT genres FROM gy) g
+  LEFT JOIN gy ON gy.year = y.year AND gy.genres = g.genres
+)
+"""
+GENRE_YEAR_COUNTS_SQL = TRAINING_SPLIT_SQL + _GENRE_YEAR + "SELECT * FROM gy"
+GENRE_LEVELS_SQL = TRAINING_SPLIT_SQL + _GENRE_YEAR + """
+SELECT genres, row_number() OVER (ORDER BY genres COLLATE "binary") AS level
+FROM (SELECT DISTINCT genres FROM gy)
+"""
+GENRE_YEAR_DENSE_SQL = TRAINING_SPLIT_SQL + _GENRE_YEAR + "SELECT * FROM dense"
+GENRE_YEAR_DENSE_OBSERVED_SQL = TRAINING_SPLIT_SQL + _GENRE_YEAR + """
+SELECT y.year, g.genres, coalesce(gy.n, 0) AS n
+FROM (SELECT DISTINCT year FROM gy) y CROSS JOIN (SELECT DISTINCT genres FROM gy) g
+LEFT JOIN gy ON gy.year = y.year AND gy.genres = g.genres
+"""
+GENRE_TREND_ALL_SQL = TRAINING_SPLIT_SQL + _GENRE_YEAR + "SELECT * FROM dense WHERE year > 1930"
+GENRE_TREND_SELECTED_SQL = TRAINING_SPLIT_SQL + _GENRE_YEAR + """
+SELECT * FROM dense WHERE year > 1930 AND genres IN ('War', 'Sci-Fi', 'Animation', 'Western')
+"""
+RATING_BY_YEAR_SQL = TRAINING_SPLIT_SQL + "SELECT year, avg(rating) AS avg_rating FROM train GROUP BY year"
+GENRE_RATING_STATS_SQL = TRAINING_SPLIT_SQL + """
+, s AS (
+  SELECT genres, count(*) AS n, avg(rating) AS avg,
+         CASE WHEN count(*) > 1 THEN stddev_samp(rating) / sqrt(count(*)) END AS se
+  FROM train_x GROUP BY genres
+)
+SELECT genres, n, avg, se, avg - 2 * se AS lower, avg + 2 * se AS upper,
+       row_number() OVER (ORDER BY avg ASC, genres ASC NULLS LAST) AS rank
+FROM s
+"""
+COLUMN_SUMMARY_SQL = TRAINING_SPLIT_SQL + """
+, t AS (SELECT CAST(userId AS DOUBLE) AS userId, CAST(movieId AS DOUBLE) AS movieId, rating,
+               CAST("timestamp" AS DOUBLE) AS "timestamp", title, genres, CAST(year AS DOUBLE) AS year
+        FROM train)
+""" + "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(*) AS n, count(*) - count("{c}") AS n_missing,
+  min("{c}") AS min, quantile_cont("{c}", 0.25) AS q1, quantile_cont("{c}", 0.5) AS median,
+  avg("{c}") AS mean, quantile_cont("{c}", 0.75) AS q3, max("{c}") AS max FROM t"""
+    for c in ("userId", "movieId", "rating", "timestamp", "year")) + "\nUNION ALL\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{c}', count(*), count(*) - count({c}), NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE,
+  NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE FROM t""" for c in ("title", "genres"))

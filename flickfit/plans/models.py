@@ -29,7 +29,7 @@ from flickfit.operators.effects import EffectModel, constant_model, fit_effects
 from flickfit.operators.metrics import rmse
 from flickfit.operators.scoring import collapse_predictions, score_requests
 from flickfit.operators.sweep import best_penalty, penalty_grid, sweep
-from flickfit.plans.dataset import SplitTables, split_for
+from flickfit.plans.dataset import TRAINING_SPLIT_SQL, SplitTables, split_for
 from flickfit.plans.workspace import Workspace
 from flickfit.sources.tables import read_catalog, read_requests
 
@@ -377,3 +377,159 @@ def cross_validated_lambda(spark, folder, folds: int = CV_FOLDS):
         lam, _ = best_penalty(mean)
         return ws.write(mean.withColumn("chosen", F.col("lambda") == F.lit(lam)), "cv_lambda")
     return _memo(st, ("table", "cv"), build)
+
+
+# ------------------------------------------------------- reference SQL
+# DuckDB statements stating what the jobs above return.  They extend the
+# split prefix; ``_effect_ctes`` spells out the sequential recurrence.
+
+def _effect_ctes(rows: str, keys: list[str], penalty: str, name: str) -> str:
+    """CTEs ``{name}0``, ``{name}1``, ... with (key, effect, n) per key."""
+    parts = []
+    for i, key in enumerate(keys):
+        joins = "".join(
+            f" JOIN {name}{j} ON x.{keys[j]} IS NOT DISTINCT FROM {name}{j}.{keys[j]}" for j in range(i))
+        resid = "x.rating - mu" + "".join(f" - {name}{j}.effect" for j in range(i))
+        parts.append(f""", {name}{i} AS (
+  SELECT x.{key}, sum({resid}) / (count(*) + {penalty}) AS effect, count(*) AS n
+  FROM {rows} x CROSS JOIN mu{joins} GROUP BY x.{key})""")
+    return "".join(parts)
+
+
+def _predict_sql(rows: str, keys: list[str], name: str, extra: str = "") -> str:
+    joins = "".join(
+        f" LEFT JOIN {name}{j} ON x.{k} IS NOT DISTINCT FROM {name}{j}.{k}" for j, k in enumerate(keys))
+    pred = "mu" + "".join(f" + {name}{j}.effect" for j in range(len(keys)))
+    return f"SELECT x.*, {pred} AS pred{extra} FROM {rows} x CROSS JOIN mu{joins}"
+
+
+_RMSE = "SELECT sqrt(avg((rating - pred) ^ 2)) AS rmse, count(pred) AS n_scored FROM ({})"
+_FULL = ["movieId", "userId", "year", "genres"]
+_TWO = ["movieId", "userId"]
+
+GLOBAL_MEAN_SQL = TRAINING_SPLIT_SQL + "SELECT mu FROM mu"
+MOVIE_EFFECTS_SQL = TRAINING_SPLIT_SQL + _effect_ctes("train", ["movieId"], "0", "e") + " SELECT * FROM e0"
+USER_EFFECTS_SQL = TRAINING_SPLIT_SQL + _effect_ctes("train", _TWO, "0", "e") + " SELECT * FROM e1"
+_FINAL_CTES = _effect_ctes("train_x", _FULL, "14", "f")
+FULL_MOVIE_EFFECTS_SQL = TRAINING_SPLIT_SQL + _FINAL_CTES + " SELECT * FROM f0"
+FULL_USER_EFFECTS_SQL = TRAINING_SPLIT_SQL + _FINAL_CTES + " SELECT * FROM f1"
+YEAR_EFFECTS_SQL = TRAINING_SPLIT_SQL + _FINAL_CTES + " SELECT * FROM f2"
+GENRE_EFFECTS_SQL = TRAINING_SPLIT_SQL + _FINAL_CTES + " SELECT * FROM f3"
+RMSE_BASELINE_SQL = TRAINING_SPLIT_SQL + _RMSE.format(_predict_sql("validation", [], "e"))
+RMSE_MOVIE_SQL = TRAINING_SPLIT_SQL + _effect_ctes("train", ["movieId"], "0", "e") + " " + \
+    _RMSE.format(_predict_sql("validation", ["movieId"], "e"))
+RMSE_MOVIE_USER_SQL = TRAINING_SPLIT_SQL + _effect_ctes("train", _TWO, "0", "e") + " " + \
+    _RMSE.format(_predict_sql("validation", _TWO, "e"))
+MOVIE_USER_LIFT_SQL = TRAINING_SPLIT_SQL + _effect_ctes("train", _TWO, "0", "e") + """
+SELECT sqrt(avg((rating - mu) ^ 2)) AS rmse_mean, sqrt(avg((rating - pred) ^ 2)) AS rmse_movie_user,
+       count(pred) AS n_scored
+FROM (""" + _predict_sql("validation", _TWO, "e", extra=", mu") + ")"
+_PREDICT_FULL = _FINAL_CTES + ", pf AS (" + _predict_sql("unlabelled_x", _FULL, "f") + ")"
+PREDICT_FULL_SQL = TRAINING_SPLIT_SQL + _PREDICT_FULL + " SELECT userId, movieId, genres, pred FROM pf"
+_PAIRS = _PREDICT_FULL + """, pairs AS (
+  SELECT userId, movieId, CASE WHEN count(pred) = count(*) THEN avg(pred) END AS pred
+  FROM pf GROUP BY userId, movieId
+), final AS (
+  SELECT userId, movieId, round_even(pred * 2, 0) / 2 AS rounded FROM pairs
+)"""
+_CLAMP = "CASE WHEN rounded < 1 THEN 0.5 WHEN rounded > 5 THEN 5.0 ELSE rounded END"
+PAIR_PREDICTIONS_SQL = TRAINING_SPLIT_SQL + _PAIRS + " SELECT * FROM pairs"
+FINAL_PREDICTIONS_SQL = TRAINING_SPLIT_SQL + _PAIRS + f" SELECT userId, movieId, {_CLAMP} AS pred FROM final"
+FINAL_PREDICTION_SUMMARY_SQL = TRAINING_SPLIT_SQL + _PAIRS + f"""
+SELECT count(*) AS n_pairs, sum({_CLAMP}) AS sum_pred, count(*) - count(rounded) AS n_null,
+       count(*) FILTER (WHERE rounded < 1) AS n_clamped_low,
+       count(*) FILTER (WHERE rounded > 5) AS n_clamped_high
+FROM final
+"""
+RMSE_PAIR_COLLAPSED_SQL = TRAINING_SPLIT_SQL + _PAIRS + """
+SELECT sqrt(avg((v.rating - p.pred) ^ 2)) AS rmse, count(p.pred) AS n_scored
+FROM validation v LEFT JOIN pairs p
+  ON v.userId IS NOT DISTINCT FROM p.userId AND v.movieId IS NOT DISTINCT FROM p.movieId
+"""
+SCORE_REQUEST_PREDICTIONS_SQL = TRAINING_SPLIT_SQL + _FINAL_CTES + """
+, req AS (
+  SELECT r.request_id, r.userId, r.movieId, c.year,
+    unnest(CASE WHEN c.genres IS NULL THEN [NULL::VARCHAR] ELSE string_split(c.genres, '|') END) AS genres
+  FROM score_requests r LEFT JOIN cat c ON r.movieId = c.movieId
+), rp AS (""" + _predict_sql("req", _FULL, "f") + """
+), agg AS (
+  SELECT request_id, any_value(userId) AS userId, any_value(movieId) AS movieId,
+         CASE WHEN count(pred) = count(*) AND any_value(movieId) IS NOT NULL
+              THEN round_even(avg(pred) * 2, 0) / 2 END AS rounded
+  FROM rp GROUP BY request_id
+)
+SELECT request_id, userId, movieId, """ + _CLAMP + " AS pred FROM agg"
+
+# The two-effect sweep: one penalty for both effects, 41 values.
+_SWEEP2 = """
+, grid2 AS (SELECT CAST(i AS DOUBLE) * 0.25 AS lam FROM range(0, 41) t(i))
+, ms2 AS (SELECT movieId, sum(rating - mu) AS s, count(*) AS n FROM train CROSS JOIN mu GROUP BY movieId)
+, us2 AS (
+  SELECT g.lam, x.userId, sum(x.rating - mu - ms2.s / (ms2.n + g.lam)) / (count(*) + g.lam) AS bu
+  FROM train x CROSS JOIN mu CROSS JOIN grid2 g JOIN ms2 ON x.movieId IS NOT DISTINCT FROM ms2.movieId
+  GROUP BY g.lam, x.userId)
+, curve2 AS (
+  SELECT g.lam AS "lambda", sqrt(avg((v.rating - (mu + ms2.s / (ms2.n + g.lam) + us2.bu)) ^ 2)) AS rmse
+  FROM validation v CROSS JOIN mu CROSS JOIN grid2 g
+  LEFT JOIN ms2 ON v.movieId IS NOT DISTINCT FROM ms2.movieId
+  LEFT JOIN us2 ON us2.lam = g.lam AND us2.userId = v.userId
+  GROUP BY g.lam)
+, best2 AS (SELECT "lambda" AS l2, rmse FROM curve2 WHERE rmse IS NOT NULL AND NOT isnan(rmse)
+            ORDER BY rmse, "lambda" LIMIT 1)
+"""
+
+
+def _sweep4(fixed: bool) -> str:
+    """The four-effect sweep over 0..20; year and genre penalties are the
+    two-effect optimum when ``fixed``, else the swept value."""
+    late = "(SELECT l2 FROM best2)" if fixed else "g.lam"
+    return _SWEEP2 + f"""
+, grid4 AS (SELECT CAST(i AS DOUBLE) AS lam FROM range(0, 21) t(i))
+, m4 AS (SELECT movieId, sum(rating - mu) AS s, count(*) AS n FROM train_x CROSS JOIN mu GROUP BY movieId)
+, x4 AS (SELECT x.*, g.lam, m4.s / (m4.n + g.lam) AS bm FROM train_x x CROSS JOIN grid4 g
+         JOIN m4 ON x.movieId IS NOT DISTINCT FROM m4.movieId)
+, u4 AS (SELECT lam, userId, sum(rating - mu - bm) / (count(*) + lam) AS bu
+         FROM x4 CROSS JOIN mu GROUP BY lam, userId)
+, xu4 AS (SELECT x4.*, u4.bu FROM x4 JOIN u4 ON u4.lam = x4.lam AND u4.userId IS NOT DISTINCT FROM x4.userId)
+, y4 AS (SELECT g.lam, x.year, sum(x.rating - mu - x.bm - x.bu) / (count(*) + {late}) AS by
+         FROM xu4 x CROSS JOIN mu JOIN grid4 g ON g.lam = x.lam GROUP BY g.lam, x.year)
+, xy4 AS (SELECT xu4.*, y4.by FROM xu4 JOIN y4 ON y4.lam = xu4.lam AND y4.year IS NOT DISTINCT FROM xu4.year)
+, ge4 AS (SELECT g.lam, x.genres, sum(x.rating - mu - x.bm - x.bu - x.by) / (count(*) + {late}) AS bg
+          FROM xy4 x CROSS JOIN mu JOIN grid4 g ON g.lam = x.lam GROUP BY g.lam, x.genres)
+, curve4 AS (
+  SELECT g.lam AS "lambda",
+         sqrt(avg((v.rating - (mu + m4.s / (m4.n + g.lam) + u4.bu + y4.by + ge4.bg)) ^ 2)) AS rmse
+  FROM validation_x v CROSS JOIN mu CROSS JOIN grid4 g
+  LEFT JOIN m4 ON v.movieId IS NOT DISTINCT FROM m4.movieId
+  LEFT JOIN u4 ON u4.lam = g.lam AND u4.userId IS NOT DISTINCT FROM v.userId
+  LEFT JOIN y4 ON y4.lam = g.lam AND y4.year IS NOT DISTINCT FROM v.year
+  LEFT JOIN ge4 ON ge4.lam = g.lam AND ge4.genres IS NOT DISTINCT FROM v.genres
+  GROUP BY g.lam)
+, best4 AS (SELECT "lambda" AS l4, rmse FROM curve4 WHERE rmse IS NOT NULL AND NOT isnan(rmse)
+            ORDER BY rmse, "lambda" LIMIT 1)
+"""
+
+
+SWEEP_MOVIE_USER_SQL = TRAINING_SPLIT_SQL + _SWEEP2 + " SELECT * FROM curve2"
+SWEEP_FULL_SQL = TRAINING_SPLIT_SQL + _sweep4(True) + " SELECT * FROM curve4"
+SWEEP_FULL_UNIFORM_SQL = TRAINING_SPLIT_SQL + _sweep4(False) + " SELECT * FROM curve4"
+BEST_LAMBDA_SQL = TRAINING_SPLIT_SQL + _sweep4(True) + """
+SELECT 'movie_user' AS model, l2 AS "lambda", rmse FROM best2
+UNION ALL SELECT 'full', l4, rmse FROM best4
+"""
+_REG_CTES = _SWEEP2 + _effect_ctes("train", _TWO, "(SELECT l2 FROM best2)", "r")
+REG_MOVIE_EFFECTS_SQL = TRAINING_SPLIT_SQL + _REG_CTES + " SELECT * FROM r0"
+REG_USER_EFFECTS_SQL = TRAINING_SPLIT_SQL + _REG_CTES + " SELECT * FROM r1"
+RMSE_REG_MOVIE_USER_SQL = TRAINING_SPLIT_SQL + _REG_CTES + " " + \
+    _RMSE.format(_predict_sql("validation", _TWO, "r"))
+_BEST_FULL_CTES = _sweep4(True) + _effect_ctes("train_x", _FULL, "(SELECT l4 FROM best4)", "b")
+RMSE_FULL_SQL = TRAINING_SPLIT_SQL + _BEST_FULL_CTES + " " + \
+    _RMSE.format(_predict_sql("validation_x", _FULL, "b"))
+MODEL_COMPARISON_SQL = TRAINING_SPLIT_SQL + _BEST_FULL_CTES + _effect_ctes("train", _TWO, "0", "e") \
+    + _effect_ctes("train", _TWO, "(SELECT l2 FROM best2)", "r") + f"""
+SELECT '{METHOD_LABELS[0]}' AS method, rmse FROM ({_RMSE.format(_predict_sql("validation", [], "e"))})
+UNION ALL SELECT '{METHOD_LABELS[1]}', rmse FROM ({_RMSE.format(_predict_sql("validation", ["movieId"], "e"))})
+UNION ALL SELECT '{METHOD_LABELS[2]}', rmse FROM ({_RMSE.format(_predict_sql("validation", _TWO, "e"))})
+UNION ALL SELECT '{METHOD_LABELS[3]}', rmse FROM ({_RMSE.format(_predict_sql("validation", _TWO, "r"))})
+UNION ALL SELECT '{METHOD_LABELS[4]}', rmse FROM ({_RMSE.format(_predict_sql("validation_x", _FULL, "b"))})
+"""

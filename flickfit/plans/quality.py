@@ -104,3 +104,43 @@ def catalog_issues(spark, folder):
     no_genres = cat.where(F.col("genres").isNull() | F.col("genres").isin(NO_GENRES)).select(
         "movieId", F.lit("no_genres").alias("issue"), "title", "genres")
     return no_year.unionByName(no_genres)
+
+
+# ------------------------------------------------------- reference SQL
+
+LATEST_RATINGS_SQL = """
+SELECT userId, movieId, rating, "timestamp" FROM (
+  SELECT *, row_number() OVER (PARTITION BY userId, movieId
+    ORDER BY ("timestamp" IS NOT NULL) DESC, "timestamp" DESC, received_at DESC, rating DESC) AS rn
+  FROM movie_ratings
+  WHERE rating IS NOT NULL AND NOT isnan(rating) AND movieId IS NOT NULL)
+WHERE rn = 1
+"""
+ORPHAN_RATINGS_SQL = """
+SELECT * FROM movie_ratings r
+WHERE r.movieId IS NOT NULL AND NOT EXISTS (SELECT 1 FROM movie_catalog c WHERE c.movieId = r.movieId)
+"""
+CATALOG_ISSUES_SQL = """
+SELECT movieId, 'no_year' AS issue, title, genres FROM movie_catalog
+WHERE NOT (coalesce(length(title) >= 5
+               AND regexp_full_match(substr(title, length(title) - 4, 4), '[0-9]{4}'), false))
+UNION ALL
+SELECT movieId, 'no_genres', title, genres FROM movie_catalog
+WHERE genres IS NULL OR genres IN ('', '(no genres listed)')
+"""
+RATING_QUALITY_REPORT_SQL = """
+WITH r AS (SELECT * FROM movie_ratings)
+SELECT 'null_rating' AS rule, count(*) FILTER (WHERE rating IS NULL) AS n_rows FROM r
+UNION ALL SELECT 'nan_rating', count(*) FILTER (WHERE isnan(rating)) FROM r
+UNION ALL SELECT 'off_grid_rating', count(*) FILTER (WHERE rating IS NOT NULL AND NOT isnan(rating)
+  AND rating NOT IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)) FROM r
+UNION ALL SELECT 'null_movie', count(*) FILTER (WHERE movieId IS NULL) FROM r
+UNION ALL SELECT 'orphan_movie', count(*) FILTER (WHERE movieId IS NOT NULL
+  AND movieId NOT IN (SELECT movieId FROM movie_catalog)) FROM r
+UNION ALL SELECT 'bad_timestamp', count(*) FILTER (WHERE "timestamp" IS NULL OR "timestamp" <= 0
+  OR "timestamp" > epoch(received_at)) FROM r
+UNION ALL SELECT 'exact_duplicate', coalesce(sum(c - 1), 0) FROM (
+  SELECT count(*) AS c FROM r GROUP BY userId, movieId, rating, "timestamp", received_at)
+UNION ALL SELECT 'repeated_pair', coalesce(sum(c - 1), 0) FROM (
+  SELECT count(*) AS c FROM r GROUP BY userId, movieId)
+"""

@@ -172,3 +172,20 @@ def stream_score_requests(spark, folder):
 
 
 
+
+
+# ------------------------------------------------------- reference SQL
+# A stream's final result equals the batch aggregate over the whole table.
+
+MOVIE_STATS_SQL = """
+SELECT movieId, count(*) AS n, avg(rating) AS avg_rating FROM movie_ratings
+WHERE rating IS NOT NULL AND NOT isnan(rating) GROUP BY movieId
+"""
+DAILY_RATINGS_SQL = """
+SELECT DATE '1970-01-01' + CAST(floor("timestamp" / 86400) AS INTEGER) AS day, count(*) AS n,
+       avg(rating) AS avg_rating
+FROM movie_ratings
+WHERE rating IS NOT NULL AND NOT isnan(rating) AND "timestamp" IS NOT NULL
+  AND "timestamp" BETWEEN 0 AND 253402300799
+GROUP BY 1
+"""
