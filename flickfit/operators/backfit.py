@@ -1,79 +1,139 @@
-"""Jointly penalised effects.
+"""Jointly penalised movie, user, release-year and genre effects.
 
 The sequential pass fits each effect once, given the earlier ones.  The
 joint fit minimises
 
-    sum over rows (rating - mu - sum_k b_k)^2 + L * sum over all effects b^2
+    sum over rows (rating - mu - b_movie - b_user - b_year - b_genre)^2
+        + L * (sum of all squared effects)
 
-with mu fixed: a ridge regression on one-hot encoded levels without an
-intercept.  Cycling through the keys (backfitting) converges very slowly
-here, because a movie's effect and its release year's effect explain the
-same rows; MLlib's L-BFGS solver handles that conditioning and needs one
-distributed pass over the rows per iteration.
+with mu fixed.  Plain backfitting (refit one key at a time) converges very
+slowly because a movie and its release year explain the same rows.  Here
+the parameters form two blocks, each solved exactly given the other:
 
-MLlib standardises the label internally and scales the penalty with it
-(as glmnet does): its objective is sum(...)^2 / (2n) + regParam / (2 s) *
-||b||^2 for n rows and label standard deviation s, so regParam = L * s / n
-gives the same minimiser.  NULL key values are levels of
-their own.  Level texts are prefixed before indexing (``v:`` for a value,
-``n`` for NULL) because MLlib does not accept an empty label.
+* users: b_u = sum over the user's rows of the residual / (n_u + L), one
+  grouped aggregate;
+* movies, years and genres together: the rows collapse to (movie, year,
+  genre) cells; eliminating the movie effects leaves a dense system over
+  the year and genre levels only (a few hundred unknowns, since release
+  years and genre names do not grow with the data), solved on the driver;
+  the movie effects then follow per movie.
+
+Alternating the two exact block solves converges geometrically (block
+Gauss-Seidel on a strictly convex quadratic).  Each sweep is two passes over
+the rows; the cell table and the user table are written to keep plans flat.
+NULL key values are levels of their own.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-NULL_LEVEL = "n"
+from flickfit.operators.effects import lookup
 
 
-def _level(key: str):
-    return F.coalesce(F.concat(F.lit("v:"), F.col(key).cast("string")), F.lit(NULL_LEVEL))
+def _level(prefix: str, c: str):
+    return F.concat(F.lit(prefix), F.coalesce(F.concat(F.lit(":"), F.col(c).cast("string")), F.lit("")))
 
 
 def joint_effects(rows: DataFrame, keys: list[str], labels: list[str], penalty: float,
-                  mu: float, target: str = "rating", max_iter: int = 1000,
-                  tol: float = 1e-12) -> DataFrame:
-    """``(effect, level, b, n)`` of the jointly penalised fit.
-
-    ``level`` is the key value as text (NULL for the NULL level) and ``n``
-    the number of rows at that level.
-    """
-    texts = [f"_t{i}" for i in range(len(keys))]
-    data = rows.select(*[_level(k).alias(t) for k, t in zip(keys, texts)],
-                       (F.col(target) - F.lit(mu)).alias("_y"))
-    stats = data.agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("_y").alias("s"),
-                     F.avg("_y").alias("m")).first()
-    n_rows = stats["n"]
-    scale = stats["s"] if stats["s"] else abs(stats["m"] or 0.0)
-    indexers = StringIndexer(inputCols=texts, outputCols=[f"_i{i}" for i in range(len(keys))],
-                             stringOrderType="alphabetAsc")
-    encoder = OneHotEncoder(inputCols=[f"_i{i}" for i in range(len(keys))],
-                            outputCols=[f"_v{i}" for i in range(len(keys))], dropLast=False)
-    assembler = VectorAssembler(inputCols=[f"_v{i}" for i in range(len(keys))], outputCol="_x")
-    features = Pipeline(stages=[indexers, encoder, assembler]).fit(data)
-    ridge = LinearRegression(featuresCol="_x", labelCol="_y", fitIntercept=False,
-                             standardization=False, elasticNetParam=0.0,
-                             regParam=penalty * scale / n_rows, solver="l-bfgs",
-                             maxIter=max_iter, tol=tol)
-    model = ridge.fit(features.transform(data))
-    coef = model.coefficients.toArray()
+                  mu: float, ws, target: str = "rating", tol: float = 1e-8,
+                  max_sweeps: int = 500) -> DataFrame:
+    """``(effect, level, b, n)`` of the joint fit for keys (movie, user, year,
+    genre) in that order; ``level`` is the key as text, NULL for NULL."""
+    movie, user, year, genre = keys
+    lam = float(penalty)
     spark = rows.sparkSession
-    out = []
-    offset = 0
-    for label, levels in zip(labels, features.stages[0].labelsArray):
-        for j, level in enumerate(levels):
-            out.append((label, None if level == NULL_LEVEL else level[2:], float(coef[offset + j])))
-        offset += len(levels)
-    # one coefficient per level: the model's parameter vector
-    coefs = spark.createDataFrame(out, "effect string, level string, b double")
-    counts = None
-    for key, label in zip(keys, labels):
-        c = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit(label).alias("effect"), F.col(key).cast("string").alias("level"), "n")
-        counts = c if counts is None else counts.unionByName(c)
-    return coefs.join(counts, (coefs.effect == counts.effect) & coefs.level.eqNullSafe(counts.level)) \
-        .select(coefs.effect, coefs.level, "b", "n")
+    base = ws.write(rows.select(movie, user, year, genre, (F.col(target) - F.lit(mu)).alias("_y"))
+                    .withColumn("_j_year", _level("y", year)).withColumn("_j_genre", _level("g", genre)),
+                    "joint_rows")
+
+    # constant part of the reduced year/genre system
+    cells_n = base.groupBy(movie, "_j_year", "_j_genre").agg(F.count(F.lit(1)).alias("c"))
+    cells_n = ws.write(cells_n, "joint_cells")
+    per_movie = cells_n.groupBy(movie).agg(F.sum("c").alias("n_m"))
+    entries = (cells_n.groupBy(movie, "_j_year").agg(F.sum("c").alias("v")).select(movie, F.col("_j_year").alias("j"), "v")
+               .unionByName(cells_n.groupBy(movie, "_j_genre").agg(F.sum("c").alias("v"))
+                            .select(movie, F.col("_j_genre").alias("j"), "v")))
+    entries = lookup(entries, per_movie, movie, ["n_m"])
+    # pairs of one movie's year/genre entries: at most (genres + 1)^2 per movie
+    a = entries.select(movie, F.col("j").alias("j1"), F.col("v").alias("v1"), "n_m")
+    b = entries.select(F.col(movie).alias("_m2"), F.col("j").alias("j2"), F.col("v").alias("v2"))
+    elim = (a.join(b, a[movie].eqNullSafe(b["_m2"]))
+            .groupBy("j1", "j2").agg(F.sum(F.col("v1") * F.col("v2") / (F.col("n_m") + lam)).alias("s"))
+            .collect())
+    co = (base.groupBy("_j_year", "_j_genre").agg(F.count(F.lit(1)).alias("c")).collect())
+    levels = sorted({r["_j_year"] for r in co} | {r["_j_genre"] for r in co})
+    pos = {j: i for i, j in enumerate(levels)}
+    K = np.zeros((len(levels), len(levels)))
+    for r in co:
+        y, g, c = pos[r["_j_year"]], pos[r["_j_genre"]], float(r["c"])
+        K[y, y] += c
+        K[g, g] += c
+        K[y, g] += c
+        K[g, y] += c
+    K[np.diag_indices(len(levels))] += lam
+    for r in elim:
+        K[pos[r["j1"]], pos[r["j2"]]] -= r["s"]
+
+    users = base.groupBy(user).agg(F.count(F.lit(1)).alias("n")).withColumn("effect", F.lit(0.0))
+    users = ws.write(users, "joint_users")
+    b_yg = np.zeros(len(levels))
+    movies = None
+    for _ in range(max_sweeps):
+        # movies, years and genres given the users
+        with_u = lookup(base, users.withColumnRenamed("effect", "_bu"), user, ["_bu"])
+        cells = (with_u.groupBy(movie, "_j_year", "_j_genre")
+                 .agg(F.count(F.lit(1)).alias("c"), F.sum(F.col("_y") - F.col("_bu")).alias("e")))
+        cells = ws.write(cells, "joint_cell_sums")
+        m_sums = cells.groupBy(movie).agg(F.sum("c").alias("n_m"), F.sum("e").alias("e_m"))
+        cf = lookup(cells, m_sums, movie, ["n_m", "e_m"]).withColumn(
+            "_cf", F.col("c") * F.col("e_m") / (F.col("n_m") + lam))
+        rhs_rows = (cf.select(F.col("_j_year").alias("j"), "e", "_cf")
+                    .unionByName(cf.select(F.col("_j_genre").alias("j"), "e", "_cf"))
+                    .groupBy("j").agg(F.sum("e").alias("e"), F.sum("_cf").alias("cf")).collect())
+        rhs = np.zeros(len(levels))
+        for r in rhs_rows:
+            rhs[pos[r["j"]]] = r["e"] - r["cf"]
+        new_yg = np.linalg.solve(K, rhs)
+        yg_table = spark.createDataFrame([(j, float(new_yg[pos[j]])) for j in levels], "j string, bj double")
+        shared = (cells.join(F.broadcast(yg_table.withColumnRenamed("j", "_j_year").withColumnRenamed("bj", "_by")),
+                             "_j_year", "left")
+                  .join(F.broadcast(yg_table.withColumnRenamed("j", "_j_genre").withColumnRenamed("bj", "_bg")),
+                        "_j_genre", "left"))
+        movies = (shared.groupBy(movie).agg(
+            F.sum("c").alias("n"),
+            ((F.sum("e") - F.sum(F.col("c") * (F.col("_by") + F.col("_bg")))) / (F.sum("c") + lam)).alias("effect")))
+        movies = ws.write(movies, "joint_movies")
+        # users given movies, years and genres
+        fitted = lookup(base, movies.select(movie, F.col("effect").alias("_bm")), movie, ["_bm"])
+        fitted = fitted.join(F.broadcast(yg_table.withColumnRenamed("j", "_j_year").withColumnRenamed("bj", "_by")),
+                             "_j_year", "left") \
+            .join(F.broadcast(yg_table.withColumnRenamed("j", "_j_genre").withColumnRenamed("bj", "_bg")),
+                  "_j_genre", "left")
+        new_users = fitted.groupBy(user).agg(
+            F.count(F.lit(1)).alias("n"),
+            (F.sum(F.col("_y") - F.col("_bm") - F.col("_by") - F.col("_bg")) / (F.count(F.lit(1)) + lam)).alias("effect"))
+        new_users = ws.write(new_users, "joint_users")
+        old = users.select(F.col(user).alias("_ou"), F.col("effect").alias("_old"))
+        change_u = new_users.join(old, new_users[user].eqNullSafe(old["_ou"]), "left").agg(
+            F.max(F.abs(F.col("effect") - F.coalesce("_old", F.lit(0.0))))).first()[0] or 0.0
+        change = max(change_u, float(np.abs(new_yg - b_yg).max()) if len(levels) else 0.0)
+        users, b_yg = new_users, new_yg
+        if change < tol:
+            break
+
+    n_levels = (base.groupBy(F.col("_j_year").alias("j")).agg(F.count(F.lit(1)).alias("n"))
+                .unionByName(base.groupBy(F.col("_j_genre").alias("j")).agg(F.count(F.lit(1)).alias("n"))))
+    yg_out = spark.createDataFrame([(j, float(b_yg[pos[j]])) for j in levels], "j string, b double")
+    yg_out = yg_out.join(n_levels, "j")
+    yg_out = yg_out.select(
+        F.when(F.col("j").startswith("y"), F.lit(labels[2])).otherwise(F.lit(labels[3])).alias("effect"),
+        F.when(F.length("j") > 1, F.expr("substring(j, 3)")).alias("level"), "b", "n")
+    out = (movies.select(F.lit(labels[0]).alias("effect"), F.col(movie).cast("string").alias("level"),
+                         F.col("effect").alias("b"), "n")
+           .unionByName(users.select(F.lit(labels[1]).alias("effect"), F.col(user).cast("string").alias("level"),
+                                     F.col("effect").alias("b"), "n"))
+           .unionByName(yg_out))
+    return out

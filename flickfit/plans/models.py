@@ -342,7 +342,7 @@ def backfit_effects(spark, folder):
     st = split_for(spark, folder)
 
     def build():
-        fit = joint_effects(st.train_exploded, FULL, BACKFIT_LABELS, FINAL_PENALTY, st.mu)
+        fit = joint_effects(st.train_exploded, FULL, BACKFIT_LABELS, FINAL_PENALTY, st.mu, _ws(spark))
         return _ws(spark).write(fit, "backfit_effects")
     return _memo(st, ("table", "backfit"), build)
 
