@@ -20,6 +20,14 @@ def _sum(arr: Column, fn) -> Column:
     return F.aggregate(F.transform(arr, fn), F.lit(0.0), lambda a, b: a + b)
 
 
+def _moment(k: int, with_y: bool):
+    """w * (x - x0)^k, times y when ``with_y``, for one zipped point."""
+    def term(e):
+        t = e["w"] * F.pow(e["p"]["px"] - F.col("ex"), F.lit(float(k)))
+        return t * e["p"]["py"] if with_y else t
+    return term
+
+
 def _local_fits(points: DataFrame, x: str, y: str, span: float) -> DataFrame:
     pts = points.select(F.col(x).cast("double").alias("px"), F.col(y).cast("double").alias("py"),
                         F.col(x).alias("_x")).where(F.col("px").isNotNull())
@@ -41,9 +49,9 @@ def _local_fits(points: DataFrame, x: str, y: str, span: float) -> DataFrame:
     zipped = F.arrays_zip(F.col("pts").alias("p"), F.col("w").alias("w"))
     rows = rows.withColumn("z", zipped)
     for k in range(5):
-        rows = rows.withColumn(f"S{k}", _sum("z", lambda e, k=k: e["w"] * F.pow(e["p"]["px"] - F.col("ex"), k)))
+        rows = rows.withColumn(f"S{k}", _sum("z", _moment(k, False)))
     for k in range(3):
-        rows = rows.withColumn(f"T{k}", _sum("z", lambda e, k=k: e["w"] * F.pow(e["p"]["px"] - F.col("ex"), k) * e["p"]["py"]))
+        rows = rows.withColumn(f"T{k}", _sum("z", _moment(k, True)))
     S = [F.col(f"S{k}") for k in range(5)]
     c00 = S[2] * S[4] - S[3] * S[3]
     c01 = S[2] * S[3] - S[1] * S[4]
