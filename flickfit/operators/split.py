@@ -94,35 +94,45 @@ def stratified_holdout(df: DataFrame, target: str = "rating",
              .withColumn("_h", holdout_hash(seed, keys)))
     keyed = keyed.withColumn("_key", _null_free_key("_h", order_cols, keyed))
 
-    sizes = {r["stratum"]: r["count"] for r in keyed.groupBy("stratum").count().collect()}
-    need = {s: _quota(n, frac) for s, n in sizes.items()}
-    prefix = {s: "" for s in sizes}
-    final: dict[int, tuple[str, int]] = {}   # stratum -> (prefix, rows still needed)
-
-    # 1. narrow each stratum's cut to one hash-prefix bucket
-    pending = {s for s in sizes if need[s] > 0}
-    while pending:
-        length = len(prefix[next(iter(pending))]) + PREFIX
-        cond = None
-        for s in pending:
-            c = (F.col("stratum") == s)
-            if prefix[s]:
-                c = c & (F.substring("_h", 1, len(prefix[s])) == prefix[s])
-            cond = c if cond is None else (cond | c)
-        hist = (keyed.where(cond)
-                .groupBy("stratum", F.substring("_h", 1, length).alias("bucket"))
-                .count())
+    sizes: dict[int, int] = {}
+    need: dict[int, int] = {}
+    prefix: dict[int, str] = {}
+    final: dict[int, tuple[str, int, int]] = {}   # stratum -> (prefix, rows needed, bucket rows)
+
+    # 1. narrow each stratum's cut to one hash-prefix bucket; the first
+    #    round's histogram also gives the stratum sizes
+    pending = None
+    length = 0
+    while pending is None or pending:
+        length += PREFIX
+        scope = keyed
+        if pending is not None:
+            cond = None
+            for s in pending:
+                c = (F.col("stratum") == s) & (F.substring("_h", 1, len(prefix[s])) == prefix[s])
+                cond = c if cond is None else (cond | c)
+            scope = keyed.where(cond)
+        hist = (scope.groupBy("stratum", F.substring("_h", 1, length).alias("bucket"))
+                .agg(F.count(F.lit(1)).alias("count")))
         w = Window.partitionBy("stratum").orderBy("bucket")
         hist = hist.withColumn("_cum", F.sum("count").over(w))
+        if pending is None:
+            totals = hist.groupBy("stratum").agg(F.max("_cum").alias("n")).collect()
+            sizes = {r["stratum"]: r["n"] for r in totals}
+            need = {st: _quota(n, frac) for st, n in sizes.items()}
+            prefix = {st: "" for st in sizes}
+            pending = {st for st in sizes if need[st] > 0}
+            if not pending:
+                break
         bounds = _boundaries(hist, need, pending)
         nxt = set()
-        for s, (bucket, before, cnt) in bounds.items():
-            need[s] -= before
-            prefix[s] = bucket
+        for st, (bucket, before, cnt) in bounds.items():
+            need[st] -= before
+            prefix[st] = bucket
             if cnt <= max_exact_rows or len(bucket) + PREFIX > HASH_DIGITS:
-                final[s] = (bucket, need[s])
+                final[st] = (bucket, need[st], cnt)
             else:
-                nxt.add(s)
+                nxt.add(st)
         pending = nxt
 
     if not final:
@@ -131,11 +141,11 @@ def stratified_holdout(df: DataFrame, target: str = "rating",
 
     # 2. inside the final buckets, take whole keys in order
     edge_cond = None
-    for s, (bucket, _) in final.items():
+    for s, (bucket, _, _) in final.items():
         c = (F.col("stratum") == s) & (F.substring("_h", 1, len(bucket)) == bucket)
         edge_cond = c if edge_cond is None else (edge_cond | c)
     quota_rows = spark.createDataFrame(
-        [(int(s), int(n)) for s, (_, n) in final.items()], "stratum long, _need long")
+        [(int(s), int(n)) for s, (_, n, _) in final.items()], "stratum long, _need long")
     w = (Window.partitionBy("stratum").orderBy("_key")
          .rowsBetween(Window.unboundedPreceding, -1))
     decided = (keyed.where(edge_cond).groupBy("stratum", "_key").agg(F.count("*").alias("_m"))
@@ -143,13 +153,12 @@ def stratified_holdout(df: DataFrame, target: str = "rating",
                .withColumn("_before", F.coalesce(F.sum("_m").over(w), F.lit(0)))
                .withColumn("_take", F.greatest(F.lit(0), F.least("_m", F.col("_need") - F.col("_before"))))
                .select("stratum", "_key", "_m", "_take"))
-    # bounded by strata x max_exact_rows, unless one full hash holds more keys
-    n_decided = decided.count()
-    if n_decided <= BROADCAST_ROWS:
+    # at most one row per key of the final buckets, whose sizes are known
+    if sum(cnt for _, _, cnt in final.values()) <= BROADCAST_ROWS:
         decided = F.broadcast(decided)
 
     cut = spark.createDataFrame(
-        [(int(s), b, len(b)) for s, (b, _) in final.items()],
+        [(int(s), b, len(b)) for s, (b, _, _) in final.items()],
         "stratum long, _cut string, _len int")
     flagged = keyed.join(F.broadcast(cut), "stratum", "left")
     pre = F.expr("substring(_h, 1, _len)")
