@@ -4,7 +4,6 @@ All delivery lines and ratings below are made up for the tests.
 """
 
 import datetime as dt
-import os
 import uuid
 
 from pyspark.sql import functions as F

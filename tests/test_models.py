@@ -7,7 +7,6 @@ from fractions import Fraction as Fr
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from flickfit.operators.backfit import joint_effects
 from flickfit.operators.effects import fit_effects

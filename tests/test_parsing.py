@@ -4,7 +4,6 @@ All lines and titles below are made up for the tests.
 """
 
 import pytest
-from pyspark.sql import functions as F
 
 from flickfit.functions.parsing import release_year
 from flickfit.functions.rounding import clamp_stars, round_to_step

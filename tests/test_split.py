@@ -5,7 +5,6 @@ import hashlib
 import math
 import random
 
-from pyspark.sql import functions as F
 
 from flickfit.operators.split import cold_start_repair, quartile_breaks, stratified_holdout
 
