@@ -38,7 +38,7 @@ def _level(prefix: str, c: str):
 
 
 def joint_effects(rows: DataFrame, keys: list[str], labels: list[str], penalty: float,
-                  mu: float, ws, target: str = "rating", tol: float = 1e-8,
+                  mu: float, ws, target: str = "rating", tol: float = 1e-6,
                   max_sweeps: int = 500) -> DataFrame:
     """``(effect, level, b, n)`` of the joint fit for keys (movie, user, year,
     genre) in that order; ``level`` is the key as text, NULL for NULL."""

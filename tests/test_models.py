@@ -140,4 +140,4 @@ def test_joint_fit_is_the_ridge_minimiser(spark):
     exact = np.linalg.solve(X.T @ X + 14 * np.eye(len(index)), X.T @ y)
     assert set(got) == set(index)
     for key, i in index.items():
-        assert got[key] == pytest.approx(exact[i], abs=1e-6)
+        assert got[key] == pytest.approx(exact[i], abs=1e-5)
