@@ -363,13 +363,20 @@ def cross_validated_lambda(spark, folder, folds: int = CV_FOLDS):
         train = st.train.withColumn(
             "_fold", F.pmod(F.xxhash64(F.lit("fold"), "userId", "movieId"), F.lit(folds)))
         train = ws.write(train, "cv_folds")
+        # every fold's training mean from one aggregate over the folds
+        per_fold = {r["_fold"]: (r["s"], r["n"]) for r in
+                    train.groupBy("_fold").agg(F.sum("rating").alias("s"), F.count(F.lit(1)).alias("n")).collect()}
+        total_s = sum(v[0] for v in per_fold.values())
+        total_n = sum(v[1] for v in per_fold.values())
         curves = None
         for k in range(folds):
             fit_rows = train.where(F.col("_fold") != k)
             tune_rows = train.where(F.col("_fold") == k)
-            mu_k = fit_rows.agg(F.avg("rating")).first()[0]
-            c = sweep(fit_rows, tune_rows, mu_k, MOVIE_USER, TWO_EFFECT_GRID, ws=ws,
-                      name=f"cv_sweep_{k}").withColumn("fold", F.lit(k))
+            s_k, n_k = per_fold.get(k, (0.0, 0))
+            if total_n - n_k == 0:
+                continue
+            mu_k = (total_s - s_k) / (total_n - n_k)
+            c = sweep(fit_rows, tune_rows, mu_k, MOVIE_USER, TWO_EFFECT_GRID).withColumn("fold", F.lit(k))
             curves = c if curves is None else curves.unionByName(c)
         curves = ws.write(curves, "cv_curves")
         mean = curves.groupBy("lambda").agg(F.avg("rmse").alias("rmse"),

@@ -6,6 +6,7 @@ The ratings are made up; expected values are exact fractions.
 from fractions import Fraction as Fr
 
 import numpy as np
+from pyspark.sql import functions as F
 import pytest
 
 from flickfit.operators.backfit import joint_effects
@@ -141,3 +142,24 @@ def test_joint_fit_is_the_ridge_minimiser(spark):
     assert set(got) == set(index)
     for key, i in index.items():
         assert got[key] == pytest.approx(exact[i], abs=1e-5)
+
+
+def test_cross_validation_matches_separate_fold_fits(spark):
+    from flickfit.plans.models import cross_validated_lambda
+    from flickfit.plans.dataset import split_for
+    from tests.conftest import data_dir
+    folder = data_dir("sf0.001")
+    out = cross_validated_lambda(spark, folder).collect()
+    assert len(out) == 41 and sum(r["chosen"] for r in out) == 1
+    best = min(out, key=lambda r: (r["rmse"], r["lambda"]))
+    assert best["chosen"]
+    train = split_for(spark, folder).train.withColumn(
+        "_fold", F.pmod(F.xxhash64(F.lit("fold"), "userId", "movieId"), F.lit(5)))
+    scores = []
+    for k in range(5):
+        fit_rows, tune_rows = train.where(F.col("_fold") != k), train.where(F.col("_fold") == k)
+        mu_k = fit_rows.agg(F.avg("rating")).first()[0]
+        model = fit_effects(fit_rows, ["movieId", "userId"], 2.0, mu_k)
+        scores.append(rmse(model.predict(tune_rows)).first()["rmse"])
+    row = next(r for r in out if r["lambda"] == 2.0)
+    assert row["rmse"] == pytest.approx(sum(scores) / 5, rel=1e-9)
