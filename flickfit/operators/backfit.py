@@ -27,6 +27,7 @@ NULL key values are levels of their own.
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,9 +46,14 @@ def joint_effects(rows: DataFrame, keys: list[str], labels: list[str], penalty:
     movie, user, year, genre = keys
     lam = float(penalty)
     spark = rows.sparkSession
-    base = ws.write(rows.select(movie, user, year, genre, (F.col(target) - F.lit(mu)).alias("_y"))
-                    .withColumn("_j_year", _level("y", year)).withColumn("_j_genre", _level("g", genre)),
-                    "joint_rows")
+    written = ws.write(rows.select(movie, user, year, genre, (F.col(target) - F.lit(mu)).alias("_y"))
+                       .withColumn("_j_year", _level("y", year)).withColumn("_j_genre", _level("g", genre)),
+                       "joint_rows")
+    # every sweep groups by user: hash-partition the rows by user once and
+    # keep them, so the user aggregates need no shuffle; lost blocks are
+    # recomputed from the written table
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    base = written.repartition(parts, user).persist(StorageLevel.MEMORY_AND_DISK)
 
     # constant part of the reduced year/genre system
     cells_n = base.groupBy(movie, "_j_year", "_j_genre").agg(F.count(F.lit(1)).alias("c"))
@@ -136,4 +142,6 @@ def joint_effects(rows: DataFrame, keys: list[str], labels: list[str], penalty:
            .unionByName(users.select(F.lit(labels[1]).alias("effect"), F.col(user).cast("string").alias("level"),
                                      F.col("effect").alias("b"), "n"))
            .unionByName(yg_out))
+    out = ws.write(out, "joint_effects")
+    base.unpersist()
     return out
