@@ -382,3 +382,32 @@ COLUMN_SUMMARY_SQL = TRAINING_SPLIT_SQL + """
     for c in ("userId", "movieId", "rating", "timestamp", "year")) + "\nUNION ALL\n" + "\nUNION ALL\n".join(
     f"""SELECT '{c}', count(*), count(*) - count({c}), NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE,
   NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE FROM t""" for c in ("title", "genres"))
+
+
+def _histogram_sql(values_cte: str, bins: int) -> str:
+    """Equal-width bins centred on multiples of w over the values ``x`` of
+    the CTE ``vals``; empty bins between the lowest and highest included."""
+    return values_cte + f"""
+, st AS (SELECT min(x) AS lo, max(x) AS hi FROM vals)
+, wd AS (SELECT lo, hi, CASE WHEN hi = lo THEN 0.1 ELSE (hi - lo) / {bins - 1} END AS w FROM st)
+, kk AS (SELECT w, CAST(floor(lo / w + 0.5) AS BIGINT) AS k0,
+                CAST(greatest(ceil(hi / w - 0.5), floor(lo / w + 0.5)) AS BIGINT) AS kmax FROM wd)
+, binned AS (SELECT CAST(greatest(ceil(x / w - 0.5), k0) AS BIGINT) AS bin FROM vals CROSS JOIN kk)
+, spine AS (SELECT unnest(range(k0, kmax + 1)) AS bin, w FROM kk)
+SELECT spine.bin, (spine.bin - 0.5) * spine.w AS lower, (spine.bin + 0.5) * spine.w AS upper,
+       count(binned.bin) AS n
+FROM spine LEFT JOIN binned ON spine.bin = binned.bin
+GROUP BY spine.bin, spine.w
+"""
+
+
+MOVIE_ACTIVITY_HISTOGRAM_SQL = TRAINING_SPLIT_SQL + _histogram_sql(
+    ", vals AS (SELECT log10(count(*)) AS x FROM train GROUP BY movieId)", 30)
+USER_ACTIVITY_HISTOGRAM_SQL = TRAINING_SPLIT_SQL + _histogram_sql(
+    ", vals AS (SELECT log10(count(*)) AS x FROM train GROUP BY userId)", 30)
+MOVIE_EFFECT_HISTOGRAM_SQL = TRAINING_SPLIT_SQL + _histogram_sql("""
+, vals AS (SELECT avg(t.rating - mu.mu) AS x FROM train t CROSS JOIN mu GROUP BY t.movieId)""", 20)
+USER_EFFECT_HISTOGRAM_SQL = TRAINING_SPLIT_SQL + _histogram_sql("""
+, me AS (SELECT t.movieId, sum(t.rating - mu.mu) / count(*) AS b FROM train t CROSS JOIN mu GROUP BY t.movieId)
+, vals AS (SELECT sum(t.rating - mu.mu - me.b) / count(*) AS x FROM train t CROSS JOIN mu
+           JOIN me ON t.movieId IS NOT DISTINCT FROM me.movieId GROUP BY t.userId)""", 30)

@@ -22,6 +22,10 @@ def statements() -> dict[str, str]:
         "full_user_effects": models.FULL_USER_EFFECTS_SQL,
         "year_effects": models.YEAR_EFFECTS_SQL,
         "genre_effects": models.GENRE_EFFECTS_SQL,
+        "movie_activity_histogram": exploration.MOVIE_ACTIVITY_HISTOGRAM_SQL,
+        "user_activity_histogram": exploration.USER_ACTIVITY_HISTOGRAM_SQL,
+        "movie_effect_histogram": exploration.MOVIE_EFFECT_HISTOGRAM_SQL,
+        "user_effect_histogram": exploration.USER_EFFECT_HISTOGRAM_SQL,
         "genre_year_counts": exploration.GENRE_YEAR_COUNTS_SQL,
         "genre_levels": exploration.GENRE_LEVELS_SQL,
         "genre_year_dense": exploration.GENRE_YEAR_DENSE_SQL,
