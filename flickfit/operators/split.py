@@ -112,19 +112,20 @@ def stratified_holdout(df: DataFrame, target: str = "rating",
                 c = (F.col("stratum") == s) & (F.substring("_h", 1, len(prefix[s])) == prefix[s])
                 cond = c if cond is None else (cond | c)
             scope = keyed.where(cond)
+        # at most strata x 16**length buckets: a bounded table
         hist = (scope.groupBy("stratum", F.substring("_h", 1, length).alias("bucket"))
-                .agg(F.count(F.lit(1)).alias("count")))
-        w = Window.partitionBy("stratum").orderBy("bucket")
-        hist = hist.withColumn("_cum", F.sum("count").over(w))
+                .agg(F.count(F.lit(1)).alias("count")).collect())
+        per_stratum: dict[int, list] = {}
+        for row in hist:
+            per_stratum.setdefault(row["stratum"], []).append((row["bucket"], row["count"]))
         if pending is None:
-            totals = hist.groupBy("stratum").agg(F.max("_cum").alias("n")).collect()
-            sizes = {r["stratum"]: r["n"] for r in totals}
+            sizes = {st: sum(c for _, c in rows) for st, rows in per_stratum.items()}
             need = {st: _quota(n, frac) for st, n in sizes.items()}
             prefix = {st: "" for st in sizes}
             pending = {st for st in sizes if need[st] > 0}
             if not pending:
                 break
-        bounds = _boundaries(hist, need, pending)
+        bounds = _boundaries(per_stratum, need, pending)
         nxt = set()
         for st, (bucket, before, cnt) in bounds.items():
             need[st] -= before
@@ -153,7 +154,10 @@ def stratified_holdout(df: DataFrame, target: str = "rating",
                .withColumn("_before", F.coalesce(F.sum("_m").over(w), F.lit(0)))
                .withColumn("_take", F.greatest(F.lit(0), F.least("_m", F.col("_need") - F.col("_before"))))
                .select("stratum", "_key", "_m", "_take"))
-    # at most one row per key of the final buckets, whose sizes are known
+    # at most one row per key of the final buckets, whose sizes are known;
+    # kept, because it is read twice (straddle test and the final flags)
+    decided = decided.persist()
+    has_straddle = decided.where((F.col("_take") > 0) & (F.col("_take") < F.col("_m"))).limit(1).count() > 0
     if sum(cnt for _, _, cnt in final.values()) <= BROADCAST_ROWS:
         decided = F.broadcast(decided)
 
@@ -174,6 +178,9 @@ def stratified_holdout(df: DataFrame, target: str = "rating",
             .otherwise(F.col("_take") == F.col("_m")))
     plain = (flagged.where(~straddle | straddle.isNull())
              .withColumn("held_out", held))
+    cols = df.columns + ["stratum", "held_out"]
+    if not has_straddle:
+        return plain.select(*cols)
 
     # 3. number the copies of a straddling key without gathering them
     split = flagged.where(straddle).withColumn("_pid", F.spark_partition_id())
@@ -186,7 +193,6 @@ def stratified_holdout(df: DataFrame, target: str = "rating",
     numbered = (numbered.join(F.broadcast(per_part.select("stratum", "_pid", "_off")),
                               ["stratum", "_pid"])
                 .withColumn("held_out", (F.col("_off") + F.col("_local")) <= F.col("_take")))
-    cols = df.columns + ["stratum", "held_out"]
     return plain.select(*cols).unionByName(numbered.select(*cols))
 
 
@@ -202,17 +208,18 @@ def _null_free_key(hash_col: str, order_cols: list[str], df: DataFrame) -> Colum
     return F.struct(*fields)
 
 
-def _boundaries(hist: DataFrame, need: dict, pending: set) -> dict:
+def _boundaries(per_stratum: dict, need: dict, pending: set) -> dict:
     """For each stratum: the bucket where its quota ends, rows before it and
     rows in it."""
-    rows = (hist.withColumn("_before", F.col("_cum") - F.col("count"))
-            .select("stratum", "bucket", "_before", "count", "_cum"))
-    quota = rows.sparkSession.createDataFrame(
-        [(int(s), int(need[s])) for s in pending], "stratum long, _need long")
-    hit = (rows.join(F.broadcast(quota), "stratum")
-           .where((F.col("_before") < F.col("_need")) & (F.col("_cum") >= F.col("_need")))
-           .collect())
-    return {r["stratum"]: (r["bucket"], r["_before"], r["count"]) for r in hit}
+    out = {}
+    for st in pending:
+        before = 0
+        for bucket, count in sorted(per_stratum.get(st, [])):
+            if before + count >= need[st]:
+                out[st] = (bucket, before, count)
+                break
+            before += count
+    return out
 
 
 def cold_start_repair(rows: DataFrame, keys: tuple[str, ...] = ("movieId", "userId"),

@@ -87,7 +87,8 @@ def build_split(spark: SparkSession, ratings: DataFrame, catalog: DataFrame,
     valid = valid_ratings(ratings).select("userId", "movieId", "rating", "timestamp")
     breaks = quartile_breaks(valid)
     enriched = enrich(valid, with_release_year(catalog), attributes=("title", "genres", "year"))
-    flagged = stratified_holdout(enriched, p=p, seed=seed, breaks=breaks)
+    # written once: the repair reads the flags several times
+    flagged = ws.write(stratified_holdout(enriched, p=p, seed=seed, breaks=breaks), "holdout_rows")
     repaired = cold_start_repair(flagged)
     rows = repaired.withColumn(
         "split", F.when(F.col("warm"), F.lit("validation")).otherwise(F.lit("train"))
