@@ -30,7 +30,7 @@ def read_text_delivery(spark: SparkSession, path: str) -> DataFrame:
     task (``wholetext``); deliveries are increments and stay small per file.
     A trailing newline does not make an extra line.
     """
-    raw = (spark.read.option("wholetext", "true").text(path)
+    raw = (spark.read.text(path, wholetext=True)
            .select(F.input_file_name().alias("source_file"), "value"))
     body = F.regexp_replace("value", r"\n$", "")
     return (raw.select("source_file", F.posexplode(F.split(body, "\n", -1)))

@@ -86,3 +86,15 @@ def test_round_then_clamp(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "i int, x double")
     got = [r[0] for r in df.orderBy("i").select(clamp_stars(round_to_step("x"))).collect()]
     assert got == [0.5, 0.5, 1.0, 3.0, 4.0, 5.0, 5.0, None]
+
+
+def test_text_delivery_lines_are_numbered(spark, tmp_path):
+    from flickfit.sources.lines import read_text_delivery
+    # a made-up delivery file
+    path = tmp_path / "ratings_delta.dat"
+    path.write_text("1::2::4::100\n\n3::4::3.5::200\n")
+    rows = read_text_delivery(spark, str(path)).orderBy("line_no").collect()
+    assert [(r["line_no"], r["line"]) for r in rows] == [(1, "1::2::4::100"), (2, ""), (3, "3::4::3.5::200")]
+    assert rows[0]["source_file"].endswith("ratings_delta.dat")
+    parsed = parse_rating_lines(read_text_delivery(spark, str(path))).count()
+    assert parsed == 2
