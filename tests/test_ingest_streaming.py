@@ -102,3 +102,32 @@ def test_running_aggregates_equal_batch_results_with_late_rows(spark, tmp_path):
     daily = {r["day"]: r["n"] for r in spark.read.parquet(f"{roots['daily']}/updates")
              .groupBy("day").agg(F.max("n").alias("n")).collect()}
     assert daily[dt.date(2008, 1, 1)] == 3 and daily[dt.date(1970, 1, 1)] == 1
+
+
+def test_scoring_stream_answers_each_request_once(spark, tmp_path):
+    from flickfit.operators.effects import fit_effects
+    from flickfit.operators.enrich import explode_genres
+    from flickfit.operators.scoring import score_requests
+    from flickfit.sources.tables import REQUESTS_SCHEMA
+    from flickfit.streaming.jobs import run_scoring_stream
+    # made-up catalogue, training rows and requests
+    catalog = spark.createDataFrame([(10, "A (1995)", "Drama|War"), (20, "B (1998)", None)],
+                                    "movieId bigint, title string, genres string")
+    train = spark.createDataFrame([(1, 10, 4.0, 1995, "Drama|War"), (2, 20, 3.0, 1998, None),
+                                   (2, 10, 5.0, 1995, "Drama|War")],
+                                  "userId bigint, movieId bigint, rating double, year int, genres string")
+    model = fit_effects(explode_genres(train), ["movieId", "userId", "year", "genres"], 14.0, 4.0)
+    t = dt.datetime(2009, 1, 5)
+    first = [(1, 1, 10, t), (2, 2, 20, t), (3, 9, 10, t)]
+    later = [(4, 1, None, t), (5, 2, 10, t), (6, 1, 30, t)]
+    landing, root = _fresh(tmp_path), _fresh(tmp_path)
+    for batch in (first, later):
+        spark.createDataFrame(batch, REQUESTS_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(REQUESTS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+        _run(run_scoring_stream(spark, stream, catalog, model, root))
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/out").collect())
+    expected = sorted(tuple(r) for r in score_requests(
+        spark.createDataFrame(first + later, REQUESTS_SCHEMA), catalog, model).collect())
+    assert got == expected and len(got) == 6
+    answered = {r[0]: r[3] for r in got}
+    assert answered[3] is None and answered[4] is None and answered[6] is None and answered[1] is not None
