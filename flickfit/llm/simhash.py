@@ -190,11 +190,11 @@ def _links(radius: int):
 def segment_masks(distinct: int, radius: int) -> list[int]:
     """Masks of the segment sets on one of which close fingerprints agree.
 
-    Takes the fewest segments whose agreeing bits leave about eight of
-    ``distinct`` fingerprints in a bucket by chance.
+    Takes the fewest segments, of which two at least agree, whose agreeing
+    bits leave about eight of ``distinct`` fingerprints in a bucket by chance.
     """
     wanted = math.log2(max(distinct, 2)) - 3
-    count = next(m for m in range(radius + 1, BITS + 1)
+    count = next(m for m in range(min(radius + 2, BITS), BITS + 1)
                  if (m - radius) * BITS / m >= wanted or m == BITS)
     edges = [BITS * i // count for i in range(count + 1)]
     parts = [(1 << hi) - (1 << lo) for lo, hi in zip(edges, edges[1:])]
