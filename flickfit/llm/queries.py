@@ -9,13 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flickfit.llm import repeats, simhash
+from flickfit.llm import language, packing, private, quality, repeats, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret behind all pseudonyms: the setting spark.flickfit.pseudonymKey.
+
+    Without it a fixed word serves, which hides values from readers but not
+    from those who know this library."""
+    return spark.conf.get("spark.flickfit.pseudonymKey", "flickfit")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(_table(spark, folder, "documents"), shingle=4, radius=4)
@@ -26,3 +34,26 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     with a digest of what remains."""
     found = repeats.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"), length=100)
     return found.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens placed in sequences of up to 2048."""
+    return packing.pack_documents(_table(spark, folder, "documents"), packing.tokenizer_file(), capacity=2048)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main language of every document, learned from two thirds of them."""
+    docs = _table(spark, folder, "documents").withColumn("held_out", language.held_out())
+    found = language.identify(docs, language.learn(docs.where("not held_out")), keep=["doc_id", "held_out"])
+    return found.select("row.doc_id", "row.held_out", "lang_pred", "score", "languages")
+
+
+def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced by pseudonyms."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return private.pseudonymize(docs, pseudonym_key(spark), count_col="n_replaced")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document and whether its group's limits let it stay."""
+    return quality.judge(_table(spark, folder, "documents"))
