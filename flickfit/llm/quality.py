@@ -16,7 +16,7 @@ from flickfit.plans.workspace import Workspace
 SPACE = r"[\x20\x09-\x0D]+"
 #: Signals that mark poor text when high, each with the distance above its
 #: group's usual range that is still taken for chance.
-SIGNALS = {"symbol_share": 0.2, "duplicate_line_share": 0.4, "repeat_word_share": 0.3}
+SIGNALS = {"symbol_share": 0.05, "duplicate_line_share": 0.4, "repeat_word_share": 0.3}
 ACCURACY = 1000
 
 
