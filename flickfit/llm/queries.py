@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flickfit.llm import language, packing, private, quality, repeats, simhash
+from flickfit.llm import (language, licenses, neighbours, packing, pages, pieces, private, quality, repeats,
+                          simhash)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +58,32 @@ def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of every document and whether its group's limits let it stay."""
     return quality.judge(_table(spark, folder, "documents"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices found in the documents."""
+    return licenses.find_notices(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest codes of every hundredth embedding, among all."""
+    codes = _table(spark, folder, "embeddings").select(
+        F.col("vec_id").alias("id"), neighbours.sign_code(F.col("embedding")).alias("code"))
+    return neighbours.nearest_codes(codes, codes.where("id % 100 = 0"), k=10)
+
+
+def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to its
+    text (a null text to an empty one; the space mark reads as a space)."""
+    path = packing.tokenizer_file("piece_bpe_32k.model")
+    docs = _table(spark, folder, "documents").select("doc_id", "text", F.xxhash64(
+        F.translate(F.coalesce("text", F.lit("")), pieces.SPACE, " ")).alias("digest"))
+    encoded = pieces.encode(docs, path).select("row.*", "ids")
+    return pieces.decode(encoded, path).select(
+        "doc_id", "ids", F.size("ids").alias("n_pieces"), (F.xxhash64("text") == F.col("digest")).alias("round_trip"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    found = pages.extract(_table(spark, folder, "pages"), keep=["page_id", "url"])
+    return found.select("row.page_id", "row.url", "text", "n_chars")
