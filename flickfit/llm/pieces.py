@@ -1,7 +1,7 @@
 """SentencePiece encoding through a suffix array of the batch's words.
 
-Merges never cross the space that begins a word, so each different word of a
-batch is encoded once.  The words are joined into one text whose suffixes are
+Merges never cross the space that begins a word, so each different word is
+encoded once and remembered.  The new words of a batch are joined into one text whose suffixes are
 sorted; a binary search for every piece of the vocabulary gives the range of
 suffixes that begin with it, that is, all places where it could stand.  Sorted
 by place, these edges are relaxed in the order of the model: in every word the
@@ -23,8 +23,8 @@ from pyspark.sql import types as T
 
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Characters of words in one suffix array.
-UNIT = 1 << 18
+#: Characters of words in one suffix array, texts encoded together, and words whose ids are remembered.
+UNIT, SLICE, REMEMBERED = 1 << 18, 512, 500_000
 
 
 class Model:
@@ -33,6 +33,7 @@ class Model:
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
         self.processor = SentencePieceProcessor(model_file=path)
+        self.known: dict[str, bytes] = {}
         p, n = self.processor, self.processor.get_piece_size()
         self.byte = np.array([p.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int64)
         plain = [i for i in range(n) if not (p.is_control(i) or p.is_unknown(i) or p.is_byte(i) or p.is_unused(i))]
@@ -106,6 +107,22 @@ class Model:
         return ids, np.bincount(owner, count, len(words)).astype(np.int64)
 
 
+    def learn(self, words: set[str]) -> None:
+        """Encode the words that are not in ``known`` yet, part by part."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        part, length = [], 0
+        for word in [*(words - self.known.keys()), None]:
+            if part and (word is None or length > UNIT):
+                ids, sizes = self.encode_words(part)
+                data, ends = ids.astype(np.int32).tobytes(), (4 * np.cumsum(sizes)).tolist()
+                self.known.update(zip(part, (data[a:b] for a, b in zip([0, *ends], ends))))
+                part, length = [], 0
+            if word is not None:
+                part.append(word)
+                length += len(word)
+
+
 @lru_cache(1)
 def model(path: str) -> Model:
     """The model of this worker process."""
@@ -124,26 +141,13 @@ def encode(docs: DataFrame, path: str, text_col: str = "text", keep: list[str] |
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = model(path)
         for batch in batches:
-            number: dict[str, int] = {}
-            texts = [[number.setdefault(w, len(number)) for w in split_words(t or "")] for t in batch.column(1).to_pylist()]
-            known, ids, sizes, part, length = list(number), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [], 0
-            for word in [*known, None]:
-                if part and (word is None or length > UNIT):
-                    for held, new in zip((ids, sizes), pieces.encode_words(part)):
-                        held.append(new)
-                    part, length = [], 0
-                if word is not None:
-                    part.append(word)
-                    length += len(word)
-            ids, sizes = np.concatenate(ids).astype(np.int32), np.concatenate(sizes)
-            begin = np.cumsum(sizes) - sizes
-            for at in range(0, len(texts), 256):
-                words = np.fromiter((w for t in texts[at:at + 256] for w in t), np.int64)
-                size = sizes[words]
-                within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-                ends = np.r_[0, np.cumsum(size)][np.r_[0, np.cumsum([len(t) for t in texts[at:at + 256]])]]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, 256), pa.ListArray.from_arrays(
-                    pa.array(ends, pa.int32()), pa.array(ids[np.repeat(begin[words], size) + within]))], ["row", "ids"])
+            for at in range(0, batch.num_rows, SLICE):
+                texts = [split_words(t or "") for t in batch.column(1).slice(at, SLICE).to_pylist()]
+                pieces.learn({w for t in texts for w in t})
+                found = [b"".join(map(pieces.known.__getitem__, t)) for t in texts]
+                ends = np.cumsum([0, *(len(f) // 4 for f in found)])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, SLICE), pa.ListArray.from_arrays(
+                    pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))], ["row", "ids"])
 
     rows = docs.select(F.struct(*[docs[c] for c in keep or docs.columns if c != text_col]).alias("row"),
                        docs[text_col].alias("text"))
