@@ -18,9 +18,12 @@ the parameters form two blocks, each solved exactly given the other:
   years and genre names do not grow with the data), solved on the driver;
   the movie effects then follow per movie.
 
-Alternating the two exact block solves converges geometrically (block
-Gauss-Seidel on a strictly convex quadratic).  Each sweep is two passes over
-the rows; the cell table and the user table are written to keep plans flat.
+Alternating the two block solves slows down as users gain ratings, so they
+serve as one step of conjugate gradients on the user effects, which needs few
+steps for users of any activity.  The residual bounds the distance to the
+minimiser; a fit that does not get within the bound raises an error.  Each
+step is two passes over the rows; the cell table and the user table are
+written to keep plans flat.
 NULL key values are levels of their own.
 """
 
@@ -39,10 +42,13 @@ def _level(prefix: str, c: str):
 
 
 def joint_effects(rows: DataFrame, keys: list[str], labels: list[str], penalty: float,
-                  mu: float, ws, target: str = "rating", tol: float = 1e-6,
-                  max_sweeps: int = 500) -> DataFrame:
+                  mu: float, ws, target: str = "rating", tol: float = 1e-5,
+                  max_steps: int = 300) -> DataFrame:
     """``(effect, level, b, n)`` of the joint fit for keys (movie, user, year,
-    genre) in that order; ``level`` is the key as text, NULL for NULL."""
+    genre) in that order; ``level`` is the key as text, NULL for NULL.
+
+    User effects are within ``tol`` of the minimiser.  ``penalty`` must be
+    positive."""
     movie, user, year, genre = keys
     lam = float(penalty)
     spark = rows.sparkSession
@@ -85,13 +91,13 @@ def joint_effects(rows: DataFrame, keys: list[str], labels: list[str], penalty:
 
     users = base.groupBy(user).agg(F.count(F.lit(1)).alias("n")).withColumn("effect", F.lit(0.0))
     users = ws.write(users, "joint_users")
-    b_yg = np.zeros(len(levels))
-    movies = None
-    for _ in range(max_sweeps):
-        # movies, years and genres given the users
+
+    def solve(users: DataFrame, y):
+        """Movies, years and genres given the users, then the users given
+        those, for the target ``y``."""
         with_u = lookup(base, users.withColumnRenamed("effect", "_bu"), user, ["_bu"])
         cells = (with_u.groupBy(movie, "_j_year", "_j_genre")
-                 .agg(F.count(F.lit(1)).alias("c"), F.sum(F.col("_y") - F.col("_bu")).alias("e")))
+                 .agg(F.count(F.lit(1)).alias("c"), F.sum(y - F.col("_bu")).alias("e")))
         cells = ws.write(cells, "joint_cell_sums")
         m_sums = cells.groupBy(movie).agg(F.sum("c").alias("n_m"), F.sum("e").alias("e_m"))
         cf = lookup(cells, m_sums, movie, ["n_m", "e_m"]).withColumn(
@@ -120,15 +126,33 @@ def joint_effects(rows: DataFrame, keys: list[str], labels: list[str], penalty:
                   "_j_genre", "left")
         new_users = fitted.groupBy(user).agg(
             F.count(F.lit(1)).alias("n"),
-            (F.sum(F.col("_y") - F.col("_bm") - F.col("_by") - F.col("_bg")) / (F.count(F.lit(1)) + lam)).alias("effect"))
+            (F.sum(y - F.col("_bm") - F.col("_by") - F.col("_bg")) / (F.count(F.lit(1)) + lam)).alias("effect"))
         new_users = ws.write(new_users, "joint_users")
-        old = users.select(F.col(user).alias("_ou"), F.col("effect").alias("_old"))
-        change_u = new_users.join(old, new_users[user].eqNullSafe(old["_ou"]), "left").agg(
-            F.max(F.abs(F.col("effect") - F.coalesce("_old", F.lit(0.0))))).first()[0] or 0.0
-        change = max(change_u, float(np.abs(new_yg - b_yg).max()) if len(levels) else 0.0)
-        users, b_yg = new_users, new_yg
-        if change < tol:
-            break
+        return new_users, movies, new_yg
+
+    # x: user effects; z: the change that one more solve would make; p: search direction
+    target_y, weight = F.col("_y"), F.col("n") + lam
+    first, movies, b_yg = solve(users, target_y)
+    state = first.select(user, "n", F.lit(0.0).alias("x"), F.col("effect").alias("z"), F.col("effect").alias("p"))
+    size, error = state.agg(F.sum(weight * F.col("z") ** 2), F.sqrt(F.sum((weight * F.col("z")) ** 2)) / lam).first()
+    steps = 0
+    while error is not None and error > tol:
+        if steps == max_steps:
+            raise RuntimeError(f"the joint fit is within {error:.2g} of the minimiser after {steps} steps, not {tol:.2g}")
+        steps += 1
+        moved = solve(state.select(user, "n", F.col("p").alias("effect")), F.lit(0.0))[0]
+        state = ws.write(lookup(state, moved.select(user, F.col("effect").alias("_moved")), user, ["_moved"])
+                         .withColumn("q", F.col("p") - F.col("_moved")).drop("_moved"), "joint_steps")
+        length = size / state.agg(F.sum(weight * F.col("p") * F.col("q"))).first()[0]
+        state = state.select(user, "n", (F.col("x") + length * F.col("p")).alias("x"),
+                             (F.col("z") - length * F.col("q")).alias("z"), "p")
+        before, (size, error) = size, state.agg(
+            F.sum(weight * F.col("z") ** 2), F.sqrt(F.sum((weight * F.col("z")) ** 2)) / lam).first()
+        state = state.withColumn("p", F.col("z") + size / before * F.col("p"))
+    if steps:
+        users, movies, b_yg = solve(state.select(user, "n", F.col("x").alias("effect")), target_y)
+    else:
+        users = first
 
     n_levels = (base.groupBy(F.col("_j_year").alias("j")).agg(F.count(F.lit(1)).alias("n"))
                 .unionByName(base.groupBy(F.col("_j_genre").alias("j")).agg(F.count(F.lit(1)).alias("n"))))

@@ -111,15 +111,15 @@ def build_split(spark: SparkSession, ratings: DataFrame, catalog: DataFrame,
 _SPLITS: dict = {}
 
 
-def _fingerprint(folder: str) -> tuple:
+def _fingerprint(spark: SparkSession, folder: str) -> tuple:
+    """Size, number of files and time of the input tables, as the file system
+    that holds them tells."""
     parts = []
     for name in ("movie_ratings", "movie_catalog"):
-        path = table_path(folder, name)
-        try:
-            st = os.stat(path)
-            parts.append((path, st.st_size, st.st_mtime_ns))
-        except OSError:
-            parts.append((path, None, None))
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        held = fs.getContentSummary(path)
+        parts.append((path.toString(), held.getLength(), held.getFileCount(), fs.getFileStatus(path).getModificationTime()))
     return tuple(parts)
 
 
@@ -129,7 +129,7 @@ def split_for(spark: SparkSession, folder: str, p="0.1", seed=1) -> SplitTables:
     Later calls with the same inputs reuse the written tables.
     """
     ws = Workspace(spark)
-    key = (id(spark), ws.root, os.path.abspath(folder), _fingerprint(folder), str(p), str(seed))
+    key = (id(spark), ws.root, os.path.abspath(folder), _fingerprint(spark, folder), str(p), str(seed))
     if key not in _SPLITS:
         _SPLITS[key] = build_split(spark, read_ratings(spark, folder),
                                    read_catalog(spark, folder), ws, p=p, seed=seed)

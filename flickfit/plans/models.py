@@ -327,7 +327,7 @@ def score_request_predictions(spark, folder):
     st = split_for(spark, folder)
     model = fitted(spark, st, "final")
     answered = score_requests(read_requests(spark, folder), read_catalog(spark, folder), model)
-    return _memo(st, ("table", "requests"), lambda: _ws(spark).write(answered, "answered_requests"))
+    return _ws(spark).write(answered, "answered_requests")
 
 
 # ------------------------------------------------------ further models

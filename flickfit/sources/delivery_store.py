@@ -1,13 +1,15 @@
 """An append-only store of loaded deliveries.
 
-Each load writes the checked lines of the new delivery files to a fresh
-batch folder (partitioned into ``status=valid`` and ``status=rejected``)
-and only then appends one manifest row per file.  Readers see a batch only
-once its manifest rows exist, so
+Each load writes the new checked lines to a fresh batch folder (partitioned
+into ``status=valid`` and ``status=rejected``) and only then appends its
+manifest rows.  Readers see a batch only once its manifest rows exist, so
 
 * a load that stops half-way leaves an unlisted folder that nobody reads,
-  and the rerun loads those files again (nothing lost);
-* files already listed are skipped (nothing loaded twice).
+  and the rerun loads those lines again (nothing lost);
+* lines already stored, known by file and line number, are skipped (nothing
+  loaded twice), however a file's lines are spread over loads;
+* a stream names each load after its micro-batch, which a restart repeats
+  with the same lines, so a listed load is skipped as a whole.
 
 Nothing is ever overwritten or deleted.  A store has one writer at a time.
 """
@@ -24,6 +26,7 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("batch", T.StringType()),
     T.StructField("source_file", T.StringType()),
     T.StructField("n_lines", T.LongType()),
+    T.StructField("load", T.StringType()),
 ])
 
 
@@ -51,11 +54,7 @@ class DeliveryStore:
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
         return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
 
-    def loaded_files(self) -> DataFrame:
-        return self.manifest().select("source_file").distinct()
-
     def _batches(self) -> list[str]:
-        # one manifest row per delivered file: a small table
         return sorted({r["batch"] for r in self.manifest().select("batch").distinct().collect()})
 
     def lines(self) -> DataFrame:
@@ -64,29 +63,32 @@ class DeliveryStore:
         batches = self._batches()
         if not batches:
             return self.spark.createDataFrame([], full)
-        paths = [f"{self.root}/batches/{b}" for b in batches]
-        frames = [self.spark.read.schema(full).parquet(p) for p in paths]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        paths = [f"{self.root}/batches/batch={b}" for b in batches]
+        stored = T.StructType([*full.fields, T.StructField("batch", T.StringType())])
+        return (self.spark.read.schema(stored).option("basePath", f"{self.root}/batches")
+                .parquet(*paths).select(*full.fieldNames()))
 
-    def load(self, checked: DataFrame) -> int:
-        """Commit the lines of files not loaded yet; returns the files added.
+    def load(self, checked: DataFrame, name: str | None = None) -> int:
+        """Commit the lines not stored yet; returns the number of files that
+        they come from.
 
-        ``checked`` carries the store's columns plus ``status``.
+        ``checked`` carries the store's columns plus ``status``.  With a
+        ``name``, all lines are committed unless a load of that name was.
         """
-        # the manifest has one row per file, so it is broadcast
-        new = checked.join(F.broadcast(self.loaded_files()), "source_file", "left_anti")
-        if new.limit(1).count() == 0:
+        if name is None:
+            new = checked.join(self.lines().select("source_file", "line_no"), ["source_file", "line_no"], "left_anti")
+        elif self.manifest().where(F.col("load") == name).limit(1).count():
             return 0
+        else:
+            new = checked
         batch = uuid.uuid4().hex
-        path = f"{self.root}/batches/{batch}"
+        path = f"{self.root}/batches/batch={batch}"
         new.select(*self.schema.fieldNames(), "status").write.mode("errorifexists") \
             .partitionBy("status").parquet(path)
-        written = self.spark.read.parquet(path)
-        files = (written.groupBy("source_file").agg(F.count(F.lit(1)).alias("n_lines"))
-                 .select(F.lit(batch).alias("batch"), "source_file", "n_lines"))
+        full = T.StructType([*self.schema.fields, T.StructField("status", T.StringType())])
+        files = (self.spark.read.schema(full).parquet(path).groupBy("source_file").agg(F.count(F.lit(1)).alias("n_lines"))
+                 .select(F.lit(batch).alias("batch"), "source_file", "n_lines", F.lit(name).cast("string").alias("load")))
         n_files = files.count()
-        files.coalesce(1).write.mode("append").parquet(self.manifest_path)
+        if n_files:
+            files.coalesce(1).write.mode("append").parquet(self.manifest_path)
         return n_files

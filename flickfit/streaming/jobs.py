@@ -6,14 +6,15 @@ schedule, or with a processing-time trigger) it continues from its
 checkpoint.  Progress lives in the checkpoint folder and results in sinks
 that a restarted query can neither lose nor double:
 
-* ingest goes through the delivery store, which skips files already loaded;
+* ingest goes through the delivery store, which skips micro-batches already loaded;
 * running aggregates keep their state in the checkpoint and write an
   update log (see :mod:`flickfit.streaming.upsert_log`);
 * request scoring is stateless and uses Spark's exactly-once file sink.
 
 The per-movie and per-day state is bounded by the catalogue and the
 calendar; the per-pair state of the current ratings grows with the data and
-should run on the RocksDB state store provider.
+should run on the RocksDB state store provider, which sessions made by
+:func:`flickfit.session.build_session` use.
 """
 
 from __future__ import annotations
@@ -62,7 +63,7 @@ def run_ingest_stream(spark: SparkSession, lines: DataFrame, root: str, trigger=
     store = rating_store(spark, f"{root}/store")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        store.load(checked_rating_lines(batch))
+        store.load(checked_rating_lines(batch), name=f"micro-batch {batch_id}")
 
     writer = (lines.writeStream.foreachBatch(load)
               .option("checkpointLocation", f"{root}/checkpoint"))
@@ -73,7 +74,7 @@ def run_ingest_stream(spark: SparkSession, lines: DataFrame, root: str, trigger=
 def stream_ingest_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the rating deliveries as a stream; returns the stored valid lines."""
     root = stream_root(spark, folder, "ingest_ratings")
-    query, store = run_ingest_stream(spark, stream_table(spark, folder, "rating_lines", 1), root)
+    query, store = run_ingest_stream(spark, stream_table(spark, folder, "rating_lines"), root)
     _run(query)
     return stored_valid(store)
 
@@ -129,7 +130,7 @@ def daily_stream(ratings: DataFrame) -> DataFrame:
 def stream_movie_stats(spark, folder):
     """Running rating count and mean per movie over the ratings stream."""
     root = stream_root(spark, folder, "movie_stats")
-    _run(_run_update(spark, movie_stats_stream(stream_table(spark, folder, "movie_ratings", 1)), root))
+    _run(_run_update(spark, movie_stats_stream(stream_table(spark, folder, "movie_ratings")), root))
     view = current_view(spark, f"{root}/updates", ["movieId"], MOVIE_STATS_SCHEMA)
     return view.select("movieId", "n", (F.col("_sum") / F.col("n")).alias("avg_rating"))
 
@@ -137,14 +138,14 @@ def stream_movie_stats(spark, folder):
 def stream_latest_ratings(spark, folder):
     """Current rating per (user, movie) maintained over the ratings stream."""
     root = stream_root(spark, folder, "latest_ratings")
-    _run(_run_update(spark, latest_stream(stream_table(spark, folder, "movie_ratings", 1)), root))
+    _run(_run_update(spark, latest_stream(stream_table(spark, folder, "movie_ratings")), root))
     return current_view(spark, f"{root}/updates", ["userId", "movieId"], LATEST_SCHEMA)
 
 
 def windowed_daily_ratings(spark, folder):
     """Ratings and mean rating per calendar day; late rows update their day."""
     root = stream_root(spark, folder, "daily_ratings")
-    _run(_run_update(spark, daily_stream(stream_table(spark, folder, "movie_ratings", 1)), root))
+    _run(_run_update(spark, daily_stream(stream_table(spark, folder, "movie_ratings")), root))
     view = current_view(spark, f"{root}/updates", ["day"], DAILY_SCHEMA)
     return view.select("day", "n", (F.col("_sum") / F.col("n")).alias("avg_rating"))
 
@@ -166,7 +167,7 @@ def stream_score_requests(spark, folder):
     st = split_for(spark, folder)
     model = models.fitted(spark, st, "final")
     root = stream_root(spark, folder, "score_requests")
-    requests = stream_table(spark, folder, "score_requests", 1)
+    requests = stream_table(spark, folder, "score_requests")
     _run(run_scoring_stream(spark, requests, read_catalog(spark, folder), model, root))
     return spark.read.parquet(f"{root}/out")
 

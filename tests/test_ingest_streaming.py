@@ -76,6 +76,30 @@ def test_stream_ingest_restarts_without_loss_or_duplicates(spark, tmp_path):
     assert stored_rejected(store).count() == 1
 
 
+def test_a_file_spread_over_many_parts_and_loads_keeps_every_line(spark, tmp_path):
+    texts = [f"{i}::2::4::{100 + i}" if i % 5 else "bad" for i in range(60)]
+    lines = _delivery(spark, "d1", texts).unionByName(_delivery(spark, "d2", texts[:20]))
+    landing, stream_root, batch_root = _fresh(tmp_path), _fresh(tmp_path), _fresh(tmp_path)
+    for part in lines.randomSplit([1.0, 1.0, 1.0], seed=4):
+        part.repartition(3).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", 2).parquet(landing)
+        query, streamed = run_ingest_stream(spark, stream, stream_root)
+        _run(query)
+        loaded = ingest_rating_lines(spark, part, batch_root)
+    loaded = ingest_rating_lines(spark, lines, batch_root)
+    for store in (streamed, loaded):
+        found = sorted((r.source_file, r.line_no) for r in stored_valid(store).unionByName(
+            stored_rejected(store), allowMissingColumns=True).collect())
+        assert found == sorted((r.source_file, r.line_no) for r in lines.collect())
+
+
+def test_a_repeated_micro_batch_is_loaded_once(spark, tmp_path):
+    store = rating_store(spark, _fresh(tmp_path))
+    lines = checked_rating_lines(_delivery(spark, "d1", ["1::2::4::100", "x"]))
+    assert [store.load(lines, name="micro-batch 0") for _ in range(2)] == [1, 0]
+    assert store.lines().count() == 2
+
+
 def _ratings(spark, rows):
     return spark.createDataFrame(rows, RATINGS_SCHEMA)
 

@@ -144,6 +144,25 @@ def test_joint_fit_is_the_ridge_minimiser(spark):
         assert got[key] == pytest.approx(exact[i], abs=1e-5)
 
 
+def test_joint_fit_with_very_active_users(spark):
+    rng = np.random.default_rng(6)
+    users, movies = rng.integers(0, 4, 20_000), rng.integers(0, 30, 20_000)
+    rows = [(int(u), int(m), float(rng.integers(1, 11) / 2 + u / 2), 1980 + int(m) % 4, "Drama" if m % 3 else "War")
+            for u, m in zip(users, movies)]
+    df = spark.createDataFrame(rows, "userId bigint, movieId bigint, rating double, year int, genres string")
+    keys = ["movieId", "userId", "year", "genres"]
+    found = {(r["effect"], r["level"]): r["b"] for r in joint_effects(df, keys, keys, 14.0, 3.0, Workspace(spark)).collect()}
+    index = {key: i for i, key in enumerate(found)}
+    X = np.zeros((len(rows), len(index)))
+    for k, r in enumerate(rows):
+        for name, value in zip(("userId", "movieId", "year", "genres"), (r[0], r[1], r[3], r[4])):
+            X[k, index[name, str(value)]] += 1
+    exact = np.linalg.solve(X.T @ X + 14 * np.eye(len(index)), X.T @ (np.array([r[2] for r in rows]) - 3.0))
+    assert max(abs(found[key] - exact[i]) for key, i in index.items()) < 1e-4
+    with pytest.raises(RuntimeError):
+        joint_effects(df, keys, keys, 14.0, 3.0, Workspace(spark), tol=1e-9, max_steps=1)
+
+
 def test_cross_validation_matches_separate_fold_fits(spark):
     from flickfit.plans.models import cross_validated_lambda
     from flickfit.plans.dataset import split_for
