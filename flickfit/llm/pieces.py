@@ -12,7 +12,8 @@ left.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import types as T
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Characters of words in one suffix array, texts encoded together, and words whose ids are remembered.
-UNIT, SLICE, REMEMBERED = 1 << 18, 512, 500_000
+UNIT, SLICE, REMEMBERED = 1 << 17, 512, 250_000
 
 
 class Model:
@@ -32,15 +33,19 @@ class Model:
 
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
-        self.processor = SentencePieceProcessor(model_file=path)
         self.known: dict[str, bytes] = {}
-        p, n = self.processor, self.processor.get_piece_size()
+        p = SentencePieceProcessor(model_file=path)
+        n = p.get_piece_size()
         self.byte = np.array([p.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int64)
         plain = [i for i in range(n) if not (p.is_control(i) or p.is_unknown(i) or p.is_byte(i) or p.is_unused(i))]
         texts = [p.id_to_piece(i) for i in plain]
         self.longest = max(map(len, texts))
         self.score = np.full(n, -np.inf)
         self.score[plain] = [p.get_score(i) for i in plain]
+        self.spelling = [b"" if p.is_control(i) else " ⁇ ".encode() if p.is_unknown(i)
+                         else p.id_to_piece(i).replace(SPACE, " ").encode() for i in range(n)]
+        for value, i in enumerate(self.byte.tolist()):
+            self.spelling[i] = bytes([value])
         order = sorted(range(len(plain)), key=texts.__getitem__)
         self.ids = np.array(plain)[order]
         self.texts = [texts[k] for k in order]
@@ -107,6 +112,11 @@ class Model:
         return ids, np.bincount(owner, count, len(words)).astype(np.int64)
 
 
+    def decode(self, ids: Iterable[int]) -> str:
+        """The text of piece ids, without the space put before it; bytes that
+        form no character read as U+FFFD."""
+        return b"".join(map(self.spelling.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
+
     def learn(self, words: set[str]) -> None:
         """Encode the words that are not in ``known`` yet, part by part."""
         if len(self.known) > REMEMBERED:
@@ -137,30 +147,38 @@ def split_words(text: str) -> list[str]:
 
 def encode(docs: DataFrame, path: str, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Piece ids of every text: ``row`` (a struct of the columns ``keep``, by
-    default all others) and ids.  Null and empty texts have no ids."""
+    default all others), ids and round_trip, whether the ids decode to the text
+    (a null text to an empty one; the space mark reads as a space).  Null and
+    empty texts have no ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = model(path)
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE):
-                texts = [split_words(t or "") for t in batch.column(1).slice(at, SLICE).to_pylist()]
-                pieces.learn({w for t in texts for w in t})
-                found = [b"".join(map(pieces.known.__getitem__, t)) for t in texts]
+                texts = [t or "" for t in batch.column(1).slice(at, SLICE).to_pylist()]
+                words = [split_words(t) for t in texts]
+                pieces.learn({w for t in words for w in t})
+                found = [b"".join(map(pieces.known.__getitem__, t)) for t in words]
+                same = [pieces.decode(array("i", f)) == t.replace(SPACE, " ") for f, t in zip(found, texts)]
                 ends = np.cumsum([0, *(len(f) // 4 for f in found)])
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, SLICE), pa.ListArray.from_arrays(
-                    pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))], ["row", "ids"])
+                    pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32))), pa.array(same, pa.bool_())],
+                    ["row", "ids", "round_trip"])
 
     rows = docs.select(F.struct(*[docs[c] for c in keep or docs.columns if c != text_col]).alias("row"),
                        docs[text_col].alias("text"))
-    return rows.mapInArrow(run, T.StructType([rows.schema["row"], T.StructField("ids", T.ArrayType(T.IntegerType()))]))
+    return rows.mapInArrow(run, T.StructType([rows.schema["row"], T.StructField("ids", T.ArrayType(T.IntegerType())),
+                                              T.StructField("round_trip", T.BooleanType())]))
 
 
 def decode(encoded: DataFrame, path: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
     """Add the text that the piece ids stand for; null ids give a null text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = model(path).processor
+        text = model(path).decode
         for batch in batches:
-            texts = [None if ids is None else processor.decode(ids) if ids else "" for ids in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["row", "text"])
+            for at in range(0, batch.num_rows, SLICE):
+                part = batch.slice(at, SLICE)
+                texts = [None if ids is None else text(ids) for ids in part.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.string())], ["row", "text"])
 
     rows = encoded.select(F.struct("*").alias("row"), F.col(ids_col).alias("ids"))
     out = rows.mapInArrow(run, T.StructType([rows.schema["row"], T.StructField("text", T.StringType())]))

@@ -73,14 +73,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
-    """SentencePiece ids of every document, and whether they decode to its
-    text (a null text to an empty one; the space mark reads as a space)."""
-    path = packing.tokenizer_file("piece_bpe_32k.model")
-    docs = _table(spark, folder, "documents").select("doc_id", "text", F.xxhash64(
-        F.translate(F.coalesce("text", F.lit("")), pieces.SPACE, " ")).alias("digest"))
-    encoded = pieces.encode(docs, path).select("row.*", "ids")
-    return pieces.decode(encoded, path).select(
-        "doc_id", "ids", F.size("ids").alias("n_pieces"), (F.xxhash64("text") == F.col("digest")).alias("round_trip"))
+    """SentencePiece ids of every document, and whether they decode to its text."""
+    encoded = pieces.encode(_table(spark, folder, "documents"), packing.tokenizer_file("piece_bpe_32k.model"), keep=["doc_id"])
+    return encoded.select("row.doc_id", "ids", F.size("ids").alias("n_pieces"), "round_trip")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

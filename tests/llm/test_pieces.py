@@ -18,7 +18,9 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
     texts += [r.text for r in docs.select("text").collect()]
     table = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id int, text string, ids string")
-    encoded = pieces.encode(table, PATH(), keep=["doc_id"]).select("row.doc_id", "ids")
+    encoded = pieces.encode(table, PATH(), keep=["doc_id"])
+    assert encoded.where("not round_trip").count() == 0
+    encoded = encoded.select("row.doc_id", "ids")
     library = SentencePieceProcessor(model_file=PATH())
     wrong = [(texts[r.doc_id], r.text, r.ids) for r in pieces.decode(encoded, PATH()).collect()
              if r.ids != library.encode(texts[r.doc_id] or "") or r.text != (texts[r.doc_id] or "").replace("▁", " ")]
