@@ -199,6 +199,12 @@ WITH valid AS (
 STRATIFIED_HOLDOUT_SQL = TRAINING_SPLIT_SQL + """
 SELECT userId, movieId, rating, "timestamp", stratum, held_out FROM ranked
 """
+HOLDOUT_STRATA_SQL = TRAINING_SPLIT_SQL + """
+SELECT stratum, (SELECT max(v) FROM inner_breaks WHERE v < least) AS lower,
+       (SELECT min(v) FROM inner_breaks WHERE v >= most) AS upper, n, (n + 9) // 10 AS quota, n_held_out
+FROM (SELECT stratum, min(rating) AS least, max(rating) AS most, count(*) AS n,
+             count(*) FILTER (WHERE held_out) AS n_held_out FROM ranked GROUP BY stratum)
+"""
 WARM_VALIDATION_SQL = TRAINING_SPLIT_SQL + """
 SELECT userId, movieId, rating, "timestamp" FROM split_rows WHERE held_out AND split = 'validation'
 """

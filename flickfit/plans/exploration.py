@@ -75,6 +75,18 @@ def stratified_holdout(spark, folder):
         "userId", "movieId", "rating", "timestamp", "stratum", "held_out")
 
 
+def holdout_strata(spark, folder):
+    """Audit of the holdout: per stratum its rating bounds, its rows, how many
+    of them should be held out and how many are."""
+    st = split_for(spark, folder)
+    interior = F.array(*[F.lit(float(b)) for b in sorted(set(st.breaks))[1:-1]]).cast("array<double>")
+    counts = st.rows.groupBy("stratum").agg(F.count("*").alias("n"), F.count_if("held_out").alias("n_held_out"))
+    place = F.col("stratum").cast("int")
+    return counts.select(
+        F.col("stratum").cast("bigint").alias("stratum"), F.get(interior, place - 1).alias("lower"),
+        F.get(interior, place).alias("upper"), "n", F.expr("(n + 9) div 10").alias("quota"), "n_held_out")
+
+
 def warm_validation(spark, folder):
     """Held-out ratings whose movie and user both occur in the first-draw
     training rows."""

@@ -7,7 +7,7 @@ The statements live beside the jobs; this module only gathers them.
 
 from __future__ import annotations
 
-from flickfit.plans import dataset, delivery, exploration, models, quality
+from flickfit.plans import dataset, delivery, exploration, models, quality, service, validation
 from flickfit.streaming import jobs as streaming
 
 
@@ -77,6 +77,11 @@ def statements() -> dict[str, str]:
         "explode_genres": exploration.EXPLODE_GENRES_SQL,
         "rating_quartile_breaks": dataset.RATING_QUARTILE_BREAKS_SQL,
         "stratified_holdout": dataset.STRATIFIED_HOLDOUT_SQL,
+        "holdout_strata": dataset.HOLDOUT_STRATA_SQL,
+        "sweep_cross_validated": validation.SWEEP_CROSS_VALIDATED_SQL,
+        "backtest_by_year": validation.BACKTEST_BY_YEAR_SQL,
+        "recommend_movies": service.RECOMMEND_MOVIES_SQL,
+        "refresh_model": service.REFRESH_MODEL_SQL,
         "warm_validation": dataset.WARM_VALIDATION_SQL,
         "cold_start_rows": dataset.COLD_START_ROWS_SQL,
         "train_validation_split": dataset.TRAIN_VALIDATION_SPLIT_SQL,
