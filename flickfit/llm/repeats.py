@@ -3,10 +3,11 @@
 Every window of ``length`` bytes is keyed by the least hash of the short
 grams within it, so equal windows share a key wherever they stand.  Windows
 next to each other mostly share one too and travel as one segment.  Only the
-segments of keys with differing texts need their bytes compared: these are
-joined into one string whose suffixes are sorted in two stages, and adjacent
-suffixes with a common prefix of ``length`` bytes are repeats.  Segments that
-repeat as a whole are settled by their first occurrence.
+segments of keys with differing texts, and those that may repeat a window of
+their own, need their bytes compared: these are joined into one string whose
+suffixes are sorted in two stages, and adjacent suffixes with a common prefix
+of ``length`` bytes are repeats.  Segments that repeat as a whole are settled
+by their first occurrence.
 """
 
 from __future__ import annotations
@@ -49,7 +50,9 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int):
     """Runs of windows with one key in texts that lie one after another.
 
     Returns arrays (text number, start in the text, windows, key, hash of all
-    bytes that the windows cover).
+    bytes that the windows cover, whether two of the windows may be equal).
+    Equal windows have the gram of their key at the same place, so a segment
+    that holds it once has none.
     """
     gram = min(32, length // 3)
     reach = length - gram + 1
@@ -82,8 +85,12 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int):
         cover = size.astype(np.uint64)
         for k in range(0, reach + length - 1, gram):
             cover = _mix(cover + h[start + np.minimum(k, size + length - 1 - gram)], k % 4)
-        found.append((text, start + at - offsets[text], size, key[start], cover))
-    return [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 5
+        grams = np.sort(h)
+        inner = np.isin(key[start], grams[1:][grams[1:] == grams[:-1]])
+        for k in np.flatnonzero(inner):
+            inner[k] = np.count_nonzero(h[start[k]:start[k] + size[k] + reach - 1] == key[start[k]]) > 1
+        found.append((text, start + at - offsets[text], size, key[start], cover, inner))
+    return [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 6
 
 
 def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -97,7 +104,7 @@ def _batch(names: str, *columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names.split())
 
 
-SEGMENT = "key bigint, cover bigint, id bigint, start bigint, windows bigint, again boolean"
+SEGMENT = "key bigint, cover bigint, id bigint, start bigint, windows bigint, again boolean, inner boolean"
 
 
 def _find_segments(length: int):
@@ -105,7 +112,7 @@ def _find_segments(length: int):
     the same batch are settled here (``again``) and get scattered keys."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text, start, size, key, cover = segments(*_buffers(batch.column(1)), length)
+            text, start, size, key, cover, inner = segments(*_buffers(batch.column(1)), length)
             if not len(text):
                 continue
             ids = batch.column(0).to_numpy(zero_copy_only=False)[text]
@@ -114,8 +121,8 @@ def _find_segments(length: int):
             head = np.maximum.accumulate(np.where(np.r_[True, c[1:] != c[:-1]], np.arange(len(c)), 0))
             again = (i != i[head]) | (s != s[head])
             k = np.where(again, _mix(i.astype(np.uint64) * MIX[0] + s.astype(np.uint64), 1), key[order])
-            yield _batch("key cover id start windows again", k.view(np.int64), c.view(np.int64), i,
-                         s.astype(np.int64), size[order].astype(np.int64), again)
+            yield _batch("key cover id start windows again inner", k.view(np.int64), c.view(np.int64), i,
+                         s.astype(np.int64), size[order].astype(np.int64), again, inner[order])
 
     return find
 
@@ -123,10 +130,10 @@ def _find_segments(length: int):
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows sorted by (key, cover, id, start) in; out come the segments that
     repeat an earlier one as a whole (null key), and the first of each text
-    where a key has several texts."""
+    where a key has several texts or the text may repeat a window of its own."""
     last = first = held = None  # the row before; the first row of its text; a key's first row until a second text comes
     for batch in batches:
-        key, cover, ids, start, size, again = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+        key, cover, ids, start, size, again, inner = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
         n = len(key)
         if not n:
             continue
@@ -138,17 +145,17 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeat = again | ~new_text & ((ids != first_id) | (start != first_start))
         heads = np.flatnonzero(new_text & ~again)
         follows = ~new_key[heads]  # another text of the key stands before
-        several = follows | np.r_[follows[1:], False]
-        out = np.r_[heads[several], np.flatnonzero(repeat)]
-        keys = pa.array(np.r_[key[heads[several]], np.zeros(repeat.sum(), np.int64)],
-                        mask=np.r_[np.zeros(several.sum(), bool), np.ones(repeat.sum(), bool)])
+        compared = follows | np.r_[follows[1:], False] | inner[heads]
+        out = np.r_[heads[compared], np.flatnonzero(repeat)]
+        keys = pa.array(np.r_[key[heads[compared]], np.zeros(repeat.sum(), np.int64)],
+                        mask=np.r_[np.zeros(compared.sum(), bool), np.ones(repeat.sum(), bool)])
         yield _batch("key id start windows", keys, ids[out], start[out], size[out])
         if held and len(heads) and follows[0] and not new_key[:heads[0] + 1].any():
             yield _batch("key id start windows", *([x] for x in held))
             held = None
         if new_key.any():
             held = None
-            if len(heads) and not several[-1]:
+            if len(heads) and not compared[-1]:
                 j = heads[-1]
                 held = tuple(int(c[j]) for c in (key, ids, start, size))
         last, first = (key[-1], cover[-1]), (first_id[-1], first_start[-1])

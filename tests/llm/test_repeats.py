@@ -44,6 +44,14 @@ def test_matches_a_lookup_of_all_windows(spark):
         check(spark, sample(random.Random(seed), length), length)
 
 
+def test_short_runs_repeat_themselves(spark):
+    rng = random.Random(9)
+    check(spark, {1: "-" * 150}, 100)
+    # made-up words, one for each run, so that no run shares a window with another
+    words = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(4 + k % 70)) for k in range(140)]
+    check(spark, {k: (w * 60)[:101 + k] for k, w in enumerate(words)} | {200 + k: chr(600 + k) * (51 + k) for k in range(70)}, 100)
+
+
 def test_wide_keys_and_small_steps_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(repeats, "WIDE", 1)
     check(spark, sample(random.Random(4), 30), 30)
@@ -54,7 +62,7 @@ def test_segments_do_not_depend_on_the_step(monkeypatch):
     offsets = np.array([0, 0, 40, 1200, 1290, 3000])
 
     def keys():
-        text, start, size, key, _ = repeats.segments(data, offsets, 100)
+        text, start, size, key, *_ = repeats.segments(data, offsets, 100)
         return {(int(t), int(s) + k): int(h) for t, s, n, h in zip(text, start, size, key) for k in range(n)}
 
     whole = keys()
