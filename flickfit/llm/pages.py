@@ -2,8 +2,8 @@
 
 A page's markup tells most of its furniture.  What it does not tell shows by
 comparison: each page is aligned, line by line, with the page of the same
-host whose path is nearest, and lines that both have outside an article
-element belong to the site, not to the page.
+host whose path is nearest and which is no copy of it, and lines that both
+have belong to the site, not to the page.
 """
 
 from __future__ import annotations
@@ -103,17 +103,26 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
     return found
 
 
-def main_text(lines: list[tuple[str, bool]], other: list[tuple[str, bool]] | None) -> str:
-    """Text of a page's article, or of all lines that ``other`` lacks.
+def body(lines: list[tuple[str, bool]]) -> list[str]:
+    """The lines of a page's article elements, or all if it has none."""
+    return [text for text, article in lines if article] or [text for text, _ in lines]
 
-    A page that agrees with ``other`` in over half its text is a copy of it,
-    which tells nothing about the site."""
-    if any(article for _, article in lines):
-        return " ".join(text for text, article in lines if article)
-    shared = shared_lines([t for t, _ in lines], [t for t, _ in other]) if other else set()
-    if 2 * sum(len(lines[i][0]) for i in shared) > sum(len(t) for t, _ in lines):
-        shared = set()
-    return " ".join(text for i, (text, _) in enumerate(lines) if i not in shared)
+
+def is_copy(lines: list[str], shared: set[int]) -> bool:
+    """Whether the shared places make a page a copy of another, which tells
+    nothing about the site: over half its text, and its longest line."""
+    return (2 * sum(len(lines[i]) for i in shared) > sum(map(len, lines))
+            and max(range(len(lines)), key=lambda i: len(lines[i])) in shared)
+
+
+def main_text(lines: list[str], others: list[list[str]]) -> str:
+    """Text of the lines that the first of ``others`` lacks of which the page
+    is no copy; all text if there is none."""
+    for other in others:
+        shared = shared_lines(lines, other)
+        if not is_copy(lines, shared):
+            return " ".join(text for i, text in enumerate(lines) if i not in shared)
+    return " ".join(lines)
 
 
 def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html", keep: list[str] | None = None) -> DataFrame:
@@ -134,24 +143,29 @@ def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html", keep
         def near(a, b):
             return -1 if a is None or b is None or a[1] != b[1] else len(os.path.commonprefix([a[2], b[2]]))
 
-        def finish(left, page, right):
-            other = right if near(page, right) > near(left, page) else left
-            return page[0], main_text(page[3], other[3] if near(page, other) >= 0 else None)
+        def alike(a, b):
+            return a[1] == b[1] and (a[3] == b[3] or is_copy(a[3], shared_lines(a[3], b[3]))
+                                     or is_copy(b[3], shared_lines(b[3], a[3])))
+
+        def finish(left, copies, right):
+            for page in copies:
+                others = sorted((o for o in (left, right) if near(page, o) >= 0), key=lambda o: -near(page, o))
+                yield page[0], main_text(page[3], [o[3] for o in others])
 
-        left = page = None
-        done = []
+        left, copies, done = None, [], []  # the page before a run of copies, the run, and what is finished
         for batch in batches:
             rows = batch.column(0)
             for k, (host, path, html) in enumerate(zip(*(c.to_pylist() for c in batch.columns[1:]))):
-                right = rows.slice(k, 1), host, path, Lines(html or "").lines
-                if page:
-                    done.append(finish(left, page, right))
-                left, page = page, right
+                page = rows.take(pa.array([k])), host, path, body(Lines(html or "").lines)
+                if copies and not alike(copies[-1], page):
+                    done.extend(finish(left, copies, page))
+                    left, copies = copies[-1], []
+                copies.append(page)
             if done:
                 yield result(done)
                 done = []
-        if page:
-            yield result([finish(left, page, None)])
+        if copies:
+            yield result(list(finish(left, copies, None)))
 
     url = F.coalesce(pages[url_col], F.lit(""))
     keep = keep or [c for c in pages.columns if c != html_col]

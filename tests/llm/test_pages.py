@@ -30,6 +30,18 @@ def test_article_markup_and_shared_lines(spark):
     assert pages.extract(table.limit(0)).count() == 0
 
 
+def test_comparison_decides_in_articles_beside_copies_and_on_short_pages(spark):
+    article = lambda k: f"<article><p>Read us daily<p>Report {k} is told here at some length<p>More reports</article>"
+    short = lambda k: f"<div>Home</div><div>Contact</div><p>Short {k} tale<div>Imprint</div>"
+    rows = [(f"https://f.org/{k}", article(k)) for k in range(3)] + [(f"https://g.org/{k}", short(k)) for k in range(3)]
+    rows += [plain("h.org", 1)] * 3 + [plain("h.org", 2)]
+    table = spark.createDataFrame([(i, u, h) for i, (u, h) in enumerate(rows)], "page_id int, url string, html string")
+    out = {r.row.page_id: r.text for r in pages.extract(table.coalesce(1)).collect()}
+    assert [out[k] for k in range(6)] == [f"Report {k} is told here at some length" for k in range(3)] + [
+        f"Short {k} tale" for k in range(3)]
+    assert [out[k] for k in range(6, 10)] == [f"Story {k} of h.org, told at some length Story {k} ends" for k in (1, 1, 1, 2)]
+
+
 def test_common_subsequence_is_longest():
     rng = random.Random(13)
     for _ in range(200):
