@@ -31,13 +31,33 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the least id of each near-duplicate group.
 
-    Of rows that repeat an id one stays; rows without an id all stay."""
-    groups = Workspace(spark).write(simhash.near_duplicates(docs, shingle=4, radius=4), "near_duplicates")
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    docs = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    once = docs.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
-    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
+    Rows are told apart by id and text, so different texts may share an id or
+    have none; one without comes last in its group."""
+    names = docs.columns
+    docs = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = Workspace(spark).write(
+        simhash.near_duplicates(docs, id_col="_row", shingle=4, radius=4), "near_duplicates")
+    members = groups.groupBy("_row").agg(F.min("component_id").alias("component_id"), F.count("*").alias("copies"))
+    least = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row", "copies")
+    kept = docs.select("doc_id", "_row").join(members, "_row").groupBy("component_id").agg(F.min(least).alias("least"))
+    kept = Workspace(spark).write(kept.select("least._row", "least.copies"), "kept_documents")
+    single = docs.join(kept.where("copies = 1"), "_row", "left_semi")
+    once = docs.join(kept.where("copies > 1"), "_row", "left_semi").dropDuplicates(["_row"])
+    return single.unionByName(once).select(names)
+
+
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Add ``_id``, which no two texts share: doc_id, or a number beyond all
+    doc_ids for texts without one and for further texts of the same one."""
+    docs = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    first = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min("_row").alias("first"), F.max("_row").alias("last"))
+    later = docs.join(first.where("first <> last"), "doc_id").where("_row <> first").select("_row").unionByName(
+        docs.where("doc_id is null").select("_row")).distinct()
+    later = Workspace(spark).write(later.select("_row", F.monotonically_increasing_id().alias("number")), "further_texts")
+    if later.isEmpty():
+        return docs.withColumn("_id", F.col("doc_id"))
+    beyond = (docs.agg(F.max("doc_id")).first()[0] or 0) + 1
+    return docs.join(later, "_row", "left").withColumn("_id", F.coalesce(F.col("number") + beyond, "doc_id"))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,7 +65,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
     Characters of which only a part is left go too.  A document that holds
     nothing else stays with an empty text."""
-    found = repeats.remove_repeats(docs, length=100)
+    found = repeats.remove_repeats(_numbered(spark, docs), id_col="_id", length=100)
     text = F.when(F.col("n_removed") > 0, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))) \
         .otherwise(F.col("kept").cast("string"))
     others = [F.col("row")[c].alias(c) for c in docs.columns if c != "text"]

@@ -46,6 +46,26 @@ def test_run_and_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_near_duplicates_are_told_apart_by_id_and_text(spark):
+    rng = random.Random(12)
+    a, b, c, d = (" ".join(f"word{rng.randrange(10 ** 6)}" for _ in range(150)) for _ in range(4))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, d), (3, d), (None, c), (None, "lone " + b[::-1]), (None, "lone " + b[::-1])]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows],
+                                 "doc_id bigint, text string, lang string, source string, n_chars int")
+    out = [(r.doc_id, r.text) for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()]
+    assert sorted(out, key=str) == sorted([(1, a), (2, b), (3, c), (3, d), (None, "lone " + b[::-1])], key=str)
+
+
+def test_texts_that_share_an_id_lose_only_their_own_repeats(spark):
+    rng = random.Random(14)
+    a, b, c, d = ("".join(rng.choice("abcdefgh ") for _ in range(300)) for _ in range(4))
+    rows = [(1, a), (2, a + b), (2, c), (None, d + a), (None, c + "end")]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows],
+                                 "doc_id bigint, text string, lang string, source string, n_chars int")
+    out = [(r.doc_id, r.text) for r in corpus_pipeline.without_repeats(spark, docs, "").collect()]
+    assert sorted(out, key=str) == sorted([(1, a), (2, b), (2, c), (None, d), (None, "end")], key=str)
+
+
 def test_half_characters_are_dropped(spark):
     text = "é" * 30 + "".join(chr(300 + k) for k in range(200))
     docs = spark.createDataFrame([(1, text, "fr", "s", 0), (2, "\u0129" + text[1:], "fr", "s", 0)],
