@@ -65,11 +65,9 @@ def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
     Characters of which only a part is left go too.  A document that holds
     nothing else stays with an empty text."""
-    found = repeats.remove_repeats(_numbered(spark, docs), id_col="_id", length=100)
-    text = F.when(F.col("n_removed") > 0, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))) \
-        .otherwise(F.col("kept").cast("string"))
+    found = repeats.remove_repeats(_numbered(spark, docs), id_col="_id", length=100, whole_characters=True)
     others = [F.col("row")[c].alias(c) for c in docs.columns if c != "text"]
-    return _measured(found.select(text.alias("text"), *others)).select(docs.columns)
+    return _measured(found.select(F.col("kept").cast("string").alias("text"), *others)).select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -282,7 +282,12 @@ def _match(length: int):
     return match
 
 
-def _keep(length: int):
+def _whole(piece: bytes) -> bytes:
+    """A piece of UTF-8 text without the parts of characters at its ends."""
+    return piece.decode("utf-8", "ignore").encode()
+
+
+def _keep(length: int, whole_characters: bool):
     """What is left of each row (text, list of runs, ...) and how much went."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -297,7 +302,10 @@ def _keep(length: int):
                         end = start
                     removed += max(0, stop - end)
                     end = max(end, stop)
-                rows.append((len(text), removed, spans, b"".join([*kept, text[end:]])))
+                kept.append(text[end:])
+                if whole_characters and spans:
+                    kept = map(_whole, kept)
+                rows.append((len(text), removed, spans, b"".join(kept)))
             size, removed, spans, kept = zip(*rows) if rows else [()] * 4
             yield _batch(" ".join(["n_bytes n_removed n_spans kept", *batch.schema.names[2:]]),
                          pa.array(size, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()),
@@ -306,7 +314,8 @@ def _keep(length: int):
     return keep
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100,
+                   whole_characters: bool = False) -> DataFrame:
     """Cut from each text every byte of a ``length``-byte string that also
     starts earlier: in a row with a smaller id, or before it in the same row.
 
@@ -316,6 +325,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     columns of ``docs``.  A null text counts as empty.  Rows that share an id
     count as one row, so repeated rows do not remove each other.  A row with
     a null id stays whole and removes nothing.  ``length`` is 24 at least.
+    With ``whole_characters``, ``kept`` also lacks the bytes of characters of
+    which a cut took a part; n_removed does not count these.
     """
     if length < 24:
         raise ValueError("length must be 24 or more")
@@ -341,4 +352,4 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     joined = whole.join(runs, "id", "left").select("text", "runs", "row")
     schema = T.StructType([T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")]
                           + [T.StructField("kept", T.BinaryType()), joined.schema["row"]])
-    return joined.mapInArrow(_keep(length), schema)
+    return joined.mapInArrow(_keep(length, whole_characters), schema)

@@ -59,7 +59,7 @@ def test_near_duplicates_are_told_apart_by_id_and_text(spark):
 def test_texts_that_share_an_id_lose_only_their_own_repeats(spark):
     rng = random.Random(14)
     a, b, c, d = ("".join(rng.choice("abcdefgh ") for _ in range(300)) for _ in range(4))
-    rows = [(1, a), (2, a + b), (2, c), (None, d + a), (None, c + "end")]
+    rows = [(1, a), (2, a + b), (2, c), (None, d + a), (None, "end" + a)]
     docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows],
                                  "doc_id bigint, text string, lang string, source string, n_chars int")
     out = [(r.doc_id, r.text) for r in corpus_pipeline.without_repeats(spark, docs, "").collect()]
@@ -73,3 +73,11 @@ def test_half_characters_are_dropped(spark):
     out = {r.doc_id: r.text for r in corpus_pipeline.without_repeats(spark, docs, "").collect()}
     assert out == {1: text, 2: ""}  # both first letters end in one byte
     assert repeats.remove_repeats(docs).count() == 2
+
+
+def test_replacement_characters_of_the_text_stay(spark):
+    shared = "".join(chr(300 + k) for k in range(200))
+    docs = spark.createDataFrame([(1, shared, "fr", "s", 0), (2, "a\ufffdb" + shared + "c\ufffd", "fr", "s", 0)],
+                                 "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    out = {r.doc_id: r.text for r in corpus_pipeline.without_repeats(spark, docs, "").collect()}
+    assert out == {1: shared, 2: "a\ufffdbc\ufffd"}
