@@ -14,6 +14,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import chain, combinations_with_replacement
 from functools import lru_cache
 
 import numpy as np
@@ -153,6 +154,21 @@ def _empty_bins(lengths: np.ndarray, place: np.ndarray, bins: list[set[int]], ca
             bins[target].add(i)
             fill[target] += lengths[i]
 
+    def pairs(own, source):
+        """One pair of ``own`` for each sum that an exchange with a loose item can take."""
+        least = size + np.maximum(0, fill[source] - fill[place[loose]])
+        open_ = least < size + room
+        taken = np.cumsum(np.bincount(least[open_] + 1, minlength=2 * capacity + 2)
+                          - np.bincount((size + room)[open_] + 1, minlength=2 * capacity + 2)) > 0
+        alike: dict[int, list[int]] = {}
+        for i in own:
+            alike.setdefault(int(lengths[i]), []).append(i)
+        found = {}
+        for a, b in combinations_with_replacement(alike, 2):
+            if taken[a + b] and (a != b or len(alike[a]) > 1):
+                found.setdefault(a + b, (alike[a][0], alike[b][-1]))
+        yield from found.values()
+
     while count > fewest:
         before = count
         for source in np.argsort(fill, kind="stable").tolist():
@@ -164,7 +180,7 @@ def _empty_bins(lengths: np.ndarray, place: np.ndarray, bins: list[set[int]], ca
             while moved and bins[source]:
                 moved = False
                 own = sorted(bins[source], key=lambda i: -lengths[i])
-                for items in [(i,) for i in own] + [(a, b) for k, a in enumerate(own[:8]) for b in own[k + 1:8]]:
+                for items in chain([(i,) for i in own], pairs(own, source)):
                     given = sum(int(lengths[i]) for i in items)
                     whole = np.flatnonzero(room >= given)
                     if len(whole):  # a plain move, where least room stays
@@ -172,9 +188,9 @@ def _empty_bins(lengths: np.ndarray, place: np.ndarray, bins: list[set[int]], ca
                         shift(items, target)
                     else:
                         gain = given - size
-                        gain[(gain > room) | (gain <= 0)] = 0
+                        gain[(gain > room) | (gain <= 0) | (fill[place[loose]] + gain <= fill[source])] = 0
                         best = int(np.argmax(gain)) if len(gain) else 0
-                        if not len(gain) or not gain[best] or fill[place[loose[best]]] + gain[best] <= fill[source]:
+                        if not len(gain) or not gain[best]:
                             continue
                         target = int(place[loose[best]])
                         shift(items, target)

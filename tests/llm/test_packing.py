@@ -57,6 +57,15 @@ def test_local_search_empties_a_bin():
     assert np.bincount(found, lengths, 3).tolist() == [10, 10, 0]
 
 
+def test_local_search_exchanges_short_pairs_of_a_full_bin():
+    lengths = np.array([5] * 8 + [2, 2] + [3, 96] * 44)
+    place = np.array([0] * 10 + [k for k in range(1, 45) for _ in range(2)])
+    bins = [set(np.flatnonzero(place == k).tolist()) for k in range(45)]
+    found = packing._empty_bins(lengths, place, bins, 100)
+    assert found[8] == found[9] != 0  # only both twos for a three fill a bin
+    assert np.bincount(found, lengths).max() == 100
+
+
 def test_packs_within_capacity_and_near_the_bound():
     rng = np.random.default_rng(5)
     for low, high in ((1, 100), (20, 50), (26, 60), (51, 100), (30, 36)):
