@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flickfit.llm import (language, licenses, neighbours, packing, pages, pieces, private, quality, repeats,
-                          simhash)
+from flickfit.llm import (boilerplate, divergence, filter_audit, language, licenses, neighbours, packing, pages,
+                          pieces, private, quality, repeats, simhash)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,3 +82,19 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     found = pages.extract(_table(spark, folder, "pages"), keep=["page_id", "url"])
     return found.select("row.page_id", "row.url", "text", "n_chars")
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What each quality filter removes in every order of the filters."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart, and by which words."""
+    return divergence.diverging_sources(_table(spark, folder, "documents"))
+
+
+def shared_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of every document many documents share, with a digest of the rest."""
+    found = boilerplate.drop_shared_lines(_table(spark, folder, "documents"))
+    return found.select("row.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
