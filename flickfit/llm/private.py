@@ -110,17 +110,20 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", count_col: s
     all other columns.  ``count_col`` names a column to hold the number of
     replaced values (null for a null text).
     """
+    own = "__private"
+    while own in docs.columns:
+        own += "_"
     text = F.col(text_col)
     some = text.rlike("[0-9@]")
     found = F.when(some, F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
     new = F.transform(found, lambda m: _pseudonym(m, key))
     parts = docs.select("*", F.struct(
-        found.alias("old"), new.alias("new"), F.when(some, F.split(text, ANY)).alias("gaps")).alias("__private"))
-    pieces = F.col("__private")
+        found.alias("old"), new.alias("new"), F.when(some, F.split(text, ANY)).alias("gaps")).alias(own))
+    pieces = F.col(own)
     joined = F.array_join(F.flatten(F.zip_with(
         pieces.gaps, pieces.new, lambda gap, value: F.array(gap, F.coalesce(value, F.lit(""))))), "")
     changed = F.size(F.filter(F.zip_with(pieces.old, pieces.new, lambda a, b: a != b), lambda x: x))
     out = parts.withColumn(text_col, F.when(F.size(pieces.old) > 0, joined).otherwise(text))
     if count_col:
         out = out.withColumn(count_col, F.when(text.isNotNull(), F.when(pieces.old.isNull(), 0).otherwise(changed)))
-    return out.drop("__private")
+    return out.drop(own)

@@ -14,8 +14,8 @@ def corpus(spark, tmp_path):
     rows = [(i, text(150)) for i in range(30)]
     rows += [(40, rows[3][1]), (41, rows[4][1] + " end"), (42, text(90) + " " + shared), (43, shared + " " + text(90)),
              (44, None), (45, ""), (46, "12 34"), (47, text(80) + " mail jo.doe@mail.example.com " + text(20)), (47, text(9))]
-    docs = spark.createDataFrame([(i, t, None if i == 5 else "en", "s", len(t or ""), 7) for i, t in rows],
-                                 "doc_id bigint, text string, lang string, source string, n_chars int, id int")
+    docs = spark.createDataFrame([(i, t, None if i == 5 else "en", "s", len(t or ""), 7, 8, 9) for i, t in rows],
+                                 "doc_id bigint, text string, lang string, source string, n_chars int, id int, _row int, _id int")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     return docs
 
@@ -30,7 +30,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
         if name != "packing":
             assert docs.schema.names == before.schema.names
             seen.append({r.doc_id: r for r in docs.collect()})
-            assert all(r.n_chars == len(r.text) for r in seen[-1].values())
+            assert all(r.n_chars == len(r.text) and (r.id, r._row, r._id) == (7, 8, 9) for r in seen[-1].values())
     everyone = set(range(30)) | {40, 41, 42, 43, 47}
     assert set(seen[0]) == everyone and seen[0][5].lang == "en"
     assert set(seen[1]) == everyone - {40, 41} == set(seen[2]) == set(seen[3])
