@@ -6,166 +6,169 @@ joint fit minimises
     sum over rows (rating - mu - b_movie - b_user - b_year - b_genre)^2
         + L * (sum of all squared effects)
 
-with mu fixed.  Plain backfitting (refit one key at a time) converges very
-slowly because a movie and its release year explain the same rows.  Here
-the parameters form two blocks, each solved exactly given the other:
-
-* users: b_u = sum over the user's rows of the residual / (n_u + L), one
-  grouped aggregate;
-* movies, years and genres together: the rows collapse to (movie, year,
-  genre) cells; eliminating the movie effects leaves a dense system over
-  the year and genre levels only (a few hundred unknowns, since release
-  years and genre names do not grow with the data), solved on the driver;
-  the movie effects then follow per movie.
-
-Alternating the two block solves slows down as users gain ratings, so they
-serve as one step of conjugate gradients on the user effects, which needs few
-steps for users of any activity.  The residual bounds the distance to the
-minimiser; a fit that does not get within the bound raises an error.  Each
-step is two passes over the rows; the cell table and the user table are
-written to keep plans flat.
+with mu fixed, one row standing for each genre of a rating.  Conjugate
+gradients with a diagonal preconditioner solve it, in few steps because of
+two changes to the unknowns:
+
+* users are eliminated: given the rest, a user's effect is the sum of the
+  residuals over (n + L), so a step needs one aggregate by user and one back;
+* instead of its own effect a movie has its whole level ``a``, which includes
+  the mean year and genre effects of its ratings.  A movie and its release
+  year explain the same rows, which makes the plain problem slow to solve;
+  ``a`` is settled by the ratings alone, and years and genres meet it only in
+  the penalty.
+
+Every vector and matrix is a table: ratings collapse to (user, cell) pairs, a
+cell being a movie with its year and genres, and the matrix over movies, years
+and genres has a few entries for each movie.  The sums by user are written
+before they are joined back, so Spark can split the rows of a very active user.
+Genre texts are packed (``Drama|War``); exploded rows give the same effects.
 NULL key values are levels of their own.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from flickfit.operators.effects import lookup
-
-
-def _level(prefix: str, c: str):
-    return F.concat(F.lit(prefix), F.coalesce(F.concat(F.lit(":"), F.col(c).cast("string")), F.lit("")))
+from flickfit.operators.packed import SEPARATOR, attach
+
+#: Levels of up to so many cells are broadcast to the pairs; larger tables are joined by a shuffle.
+BROADCAST_CELLS = 1_000_000
+#: Smaller coefficients are rounding errors of a difference that is zero.
+NOTHING = 1e-12
+
+
+def _level(kind: str, value: Column) -> Column:
+    """The name of an unknown: its kind, and the key as text unless NULL."""
+    return F.concat(F.lit(kind), F.coalesce(F.concat(F.lit(":"), value.cast("string")), F.lit("")))
+
+
+def _entry(level: Column, coef) -> Column:
+    return F.struct(level.alias("j"), coef.cast("double").alias("coef"))
+
+
+def _system(cells: DataFrame, penalty: float, ws) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The parts of the problem that the ratings' values do not touch.
+
+    ``cells`` has (c, movie, year, genres, pieces, n).  Returns
+    centre (movie, j, share): the mean year and genre effects in a movie's level,
+    shape (c, j, coef): a cell's level as a sum over unknowns,
+    normal (i, j, s): the matrix over movies, years and genres, users left out,
+    and counts (j, n): the exploded rows of each year and genre.
+    """
+    total, lam = (F.size("pieces") * F.col("n")).alias("total"), F.lit(float(penalty))
+    genre_share = 1 / F.size("pieces")
+    items = F.concat(F.array(_entry(_level("y", F.col("year")), F.lit(1))),
+                     F.transform("pieces", lambda g: _entry(_level("g", g), genre_share)))
+    movies = cells.select("c", _level("m", F.col("movie")).alias("movie"), total)
+    parts = cells.select("c", _level("m", F.col("movie")).alias("movie"), total, F.inline(items))
+    per_movie = movies.groupBy("movie").agg(F.sum("total").alias("rows"))
+    centre = ws.write(parts.groupBy("movie", "j").agg(F.sum(F.col("total") * F.col("coef")).alias("s"))
+                      .join(per_movie, "movie").select("movie", "j", (F.col("s") / F.col("rows")).alias("share")), "joint_centres")
+
+    apart = parts.select("c", "j", "coef").unionByName(
+        movies.join(centre, "movie").select("c", "j", (-F.col("share")).alias("coef")))
+    apart = apart.groupBy("c", "j").agg(F.sum("coef").alias("coef")).where(F.abs("coef") > NOTHING)
+    shape = ws.write(movies.select("c", F.col("movie").alias("j"), F.lit(1.0).alias("coef")).unionByName(apart), "joint_shapes")
+
+    # squares of sums over unknowns, each with its weight, make up the matrix
+    entries = F.collect_list(F.struct("j", "coef")).alias("entries")
+    levels = shape.groupBy("c").agg(entries).join(movies, "c").select(F.col("total").cast("double").alias("weight"), "entries")
+    shrunk = centre.select("movie", "j", (-F.col("share")).alias("coef")).groupBy("movie").agg(entries).select(
+        lam.alias("weight"), F.concat("entries", F.array(_entry(F.col("movie"), F.lit(1)))).alias("entries"))
+    counts = ws.write(parts.groupBy("j").agg(F.round(F.sum(F.col("total") * F.col("coef"))).cast("bigint").alias("n")), "joint_counts")
+    own = counts.select(lam.alias("weight"), F.array(_entry(F.col("j"), F.lit(1))).alias("entries"))
+    texts = cells.where(F.size("pieces") > 1).groupBy("pieces").agg(F.sum("n").alias("n"))
+    genres = texts.select("pieces", "n", F.posexplode("pieces").alias("at", "piece")).select(
+        F.col("n").cast("double").alias("weight"), F.transform("pieces", lambda g, i: _entry(
+            _level("g", g), (i == F.col("at")).cast("int") - genre_share)).alias("entries"))
+    squares = levels.unionByName(shrunk).unionByName(own).unionByName(genres)
+    pairs = squares.select("weight", "entries", F.inline("entries").alias("i", "one")).select(
+        "weight", "i", "one", F.inline("entries").alias("j", "other"))
+    normal = ws.write(pairs.groupBy("i", "j").agg(F.sum(F.col("weight") * F.col("one") * F.col("other")).alias("s")), "joint_matrix")
+    return centre, shape, normal, counts
 
 
 def joint_effects(rows: DataFrame, keys: list[str], labels: list[str], penalty: float,
-                  mu: float, ws, target: str = "rating", tol: float = 1e-5,
+                  mu: float, ws, target: str = "rating", tol: float = 3e-4,
                   max_steps: int = 300) -> DataFrame:
     """``(effect, level, b, n)`` of the joint fit for keys (movie, user, year,
-    genre) in that order; ``level`` is the key as text, NULL for NULL.
+    genre) in that order; ``level`` is the key as text, NULL for NULL, and
+    ``n`` counts the level's exploded rows.
 
-    User effects are within ``tol`` of the minimiser.  ``penalty`` must be
+    Steps end when the last three have moved all effects together by less than
+    ``tol`` (root of the sum of squares, at most), which leaves errors far below
+    it; a fit that does not get there raises an error.  ``penalty`` must be
     positive."""
     movie, user, year, genre = keys
-    lam = float(penalty)
-    spark = rows.sparkSession
-    written = ws.write(rows.select(movie, user, year, genre, (F.col(target) - F.lit(mu)).alias("_y"))
-                       .withColumn("_j_year", _level("y", year)).withColumn("_j_genre", _level("g", genre)),
-                       "joint_rows")
-    # every sweep groups by user: hash-partition the rows by user once and
-    # keep them, so the user aggregates need no shuffle; lost blocks are
-    # recomputed from the written table
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    base = written.repartition(parts, user).persist(StorageLevel.MEMORY_AND_DISK)
-
-    # constant part of the reduced year/genre system
-    cells_n = base.groupBy(movie, "_j_year", "_j_genre").agg(F.count(F.lit(1)).alias("c"))
-    cells_n = ws.write(cells_n, "joint_cells")
-    per_movie = cells_n.groupBy(movie).agg(F.sum("c").alias("n_m"))
-    entries = (cells_n.groupBy(movie, "_j_year").agg(F.sum("c").alias("v")).select(movie, F.col("_j_year").alias("j"), "v")
-               .unionByName(cells_n.groupBy(movie, "_j_genre").agg(F.sum("c").alias("v"))
-                            .select(movie, F.col("_j_genre").alias("j"), "v")))
-    entries = lookup(entries, per_movie, movie, ["n_m"])
-    # pairs of one movie's year/genre entries: at most (genres + 1)^2 per movie
-    a = entries.select(movie, F.col("j").alias("j1"), F.col("v").alias("v1"), "n_m")
-    b = entries.select(F.col(movie).alias("_m2"), F.col("j").alias("j2"), F.col("v").alias("v2"))
-    elim = (a.join(b, a[movie].eqNullSafe(b["_m2"]))
-            .groupBy("j1", "j2").agg(F.sum(F.col("v1") * F.col("v2") / (F.col("n_m") + lam)).alias("s"))
-            .collect())
-    co = (base.groupBy("_j_year", "_j_genre").agg(F.count(F.lit(1)).alias("c")).collect())
-    levels = sorted({r["_j_year"] for r in co} | {r["_j_genre"] for r in co})
-    pos = {j: i for i, j in enumerate(levels)}
-    K = np.zeros((len(levels), len(levels)))
-    for r in co:
-        y, g, c = pos[r["_j_year"]], pos[r["_j_genre"]], float(r["c"])
-        K[y, y] += c
-        K[g, g] += c
-        K[y, g] += c
-        K[g, y] += c
-    K[np.diag_indices(len(levels))] += lam
-    for r in elim:
-        K[pos[r["j1"]], pos[r["j2"]]] -= r["s"]
-
-    users = base.groupBy(user).agg(F.count(F.lit(1)).alias("n")).withColumn("effect", F.lit(0.0))
-    users = ws.write(users, "joint_users")
-
-    def solve(users: DataFrame, y):
-        """Movies, years and genres given the users, then the users given
-        those, for the target ``y``."""
-        with_u = lookup(base, users.withColumnRenamed("effect", "_bu"), user, ["_bu"])
-        cells = (with_u.groupBy(movie, "_j_year", "_j_genre")
-                 .agg(F.count(F.lit(1)).alias("c"), F.sum(y - F.col("_bu")).alias("e")))
-        cells = ws.write(cells, "joint_cell_sums")
-        m_sums = cells.groupBy(movie).agg(F.sum("c").alias("n_m"), F.sum("e").alias("e_m"))
-        cf = lookup(cells, m_sums, movie, ["n_m", "e_m"]).withColumn(
-            "_cf", F.col("c") * F.col("e_m") / (F.col("n_m") + lam))
-        rhs_rows = (cf.select(F.col("_j_year").alias("j"), "e", "_cf")
-                    .unionByName(cf.select(F.col("_j_genre").alias("j"), "e", "_cf"))
-                    .groupBy("j").agg(F.sum("e").alias("e"), F.sum("_cf").alias("cf")).collect())
-        rhs = np.zeros(len(levels))
-        for r in rhs_rows:
-            rhs[pos[r["j"]]] = r["e"] - r["cf"]
-        new_yg = np.linalg.solve(K, rhs)
-        yg_table = spark.createDataFrame([(j, float(new_yg[pos[j]])) for j in levels], "j string, bj double")
-        shared = (cells.join(F.broadcast(yg_table.withColumnRenamed("j", "_j_year").withColumnRenamed("bj", "_by")),
-                             "_j_year", "left")
-                  .join(F.broadcast(yg_table.withColumnRenamed("j", "_j_genre").withColumnRenamed("bj", "_bg")),
-                        "_j_genre", "left"))
-        movies = (shared.groupBy(movie).agg(
-            F.sum("c").alias("n"),
-            ((F.sum("e") - F.sum(F.col("c") * (F.col("_by") + F.col("_bg")))) / (F.sum("c") + lam)).alias("effect")))
-        movies = ws.write(movies, "joint_movies")
-        # users given movies, years and genres
-        fitted = lookup(base, movies.select(movie, F.col("effect").alias("_bm")), movie, ["_bm"])
-        fitted = fitted.join(F.broadcast(yg_table.withColumnRenamed("j", "_j_year").withColumnRenamed("bj", "_by")),
-                             "_j_year", "left") \
-            .join(F.broadcast(yg_table.withColumnRenamed("j", "_j_genre").withColumnRenamed("bj", "_bg")),
-                  "_j_genre", "left")
-        new_users = fitted.groupBy(user).agg(
-            F.count(F.lit(1)).alias("n"),
-            (F.sum(y - F.col("_bm") - F.col("_by") - F.col("_bg")) / (F.count(F.lit(1)) + lam)).alias("effect"))
-        new_users = ws.write(new_users, "joint_users")
-        return new_users, movies, new_yg
-
-    # x: user effects; z: the change that one more solve would make; p: search direction
-    target_y, weight = F.col("_y"), F.col("n") + lam
-    first, movies, b_yg = solve(users, target_y)
-    state = first.select(user, "n", F.lit(0.0).alias("x"), F.col("effect").alias("z"), F.col("effect").alias("p"))
-    size, error = state.agg(F.sum(weight * F.col("z") ** 2), F.sqrt(F.sum((weight * F.col("z")) ** 2)) / lam).first()
-    steps = 0
-    while error is not None and error > tol:
-        if steps == max_steps:
-            raise RuntimeError(f"the joint fit is within {error:.2g} of the minimiser after {steps} steps, not {tol:.2g}")
-        steps += 1
-        moved = solve(state.select(user, "n", F.col("p").alias("effect")), F.lit(0.0))[0]
-        state = ws.write(lookup(state, moved.select(user, F.col("effect").alias("_moved")), user, ["_moved"])
-                         .withColumn("q", F.col("p") - F.col("_moved")).drop("_moved"), "joint_steps")
-        length = size / state.agg(F.sum(weight * F.col("p") * F.col("q"))).first()[0]
-        state = state.select(user, "n", (F.col("x") + length * F.col("p")).alias("x"),
-                             (F.col("z") - length * F.col("q")).alias("z"), "p")
-        before, (size, error) = size, state.agg(
-            F.sum(weight * F.col("z") ** 2), F.sqrt(F.sum((weight * F.col("z")) ** 2)) / lam).first()
-        state = state.withColumn("p", F.col("z") + size / before * F.col("p"))
-    if steps:
-        users, movies, b_yg = solve(state.select(user, "n", F.col("x").alias("effect")), target_y)
-    else:
-        users = first
-
-    n_levels = (base.groupBy(F.col("_j_year").alias("j")).agg(F.count(F.lit(1)).alias("n"))
-                .unionByName(base.groupBy(F.col("_j_genre").alias("j")).agg(F.count(F.lit(1)).alias("n"))))
-    yg_out = spark.createDataFrame([(j, float(b_yg[pos[j]])) for j in levels], "j string, b double")
-    yg_out = yg_out.join(n_levels, "j")
-    yg_out = yg_out.select(
-        F.when(F.col("j").startswith("y"), F.lit(labels[2])).otherwise(F.lit(labels[3])).alias("effect"),
-        F.when(F.length("j") > 1, F.expr("substring(j, 3)")).alias("level"), "b", "n")
-    out = (movies.select(F.lit(labels[0]).alias("effect"), F.col(movie).cast("string").alias("level"),
-                         F.col("effect").alias("b"), "n")
-           .unionByName(users.select(F.lit(labels[1]).alias("effect"), F.col(user).cast("string").alias("level"),
-                                     F.col("effect").alias("b"), "n"))
-           .unionByName(yg_out))
-    out = ws.write(out, "joint_effects")
-    base.unpersist()
-    return out
+    lam = F.lit(float(penalty))
+    rows = rows.select(*[F.col(k).alias(n) for k, n in zip(keys, ("movie", "user", "year", "genres"))],
+                       (F.col(target) - F.lit(mu)).alias("e"))
+    pieces = F.coalesce(F.split("genres", SEPARATOR, -1), F.array(F.lit(None).cast("string")))
+    cells = ws.write(rows.groupBy("movie", "year", "genres").agg(F.count("*").alias("n"))
+                     .select(F.monotonically_increasing_id().alias("c"), "*", pieces.alias("pieces")), "joint_cells")
+    placed = attach(rows, cells.withColumn("cell", F.struct("c", F.size("pieces").alias("w"))),
+                    ["movie", "year", "genres"], "cell", "cell")
+    # by range, the pairs of a user lie together and are summed before a shuffle, but those of a very active one
+    # still spread over several tasks
+    pairs = ws.write(placed.groupBy("user", F.col("cell.c").alias("c")).agg(
+        F.sum("cell.w").alias("w"), F.sum(F.col("cell.w") * F.col("e")).alias("e")).repartitionByRange("user", "c"), "joint_pairs")
+    centre, shape, normal, counts = _system(cells, penalty, ws)
+    few = cells.count() <= BROADCAST_CELLS
+
+    def with_levels(values: DataFrame, name: str) -> DataFrame:
+        """The pairs with ``v``, the level of their cell under the unknowns (j, ``name``)."""
+        found = shape.join(values.select("j", name), "j").groupBy("c").agg(F.sum(F.col("coef") * F.col(name)).alias("v"))
+        return pairs.join(F.broadcast(found) if few else found, "c")
+
+    def by_user(left: Column, found: DataFrame = pairs) -> DataFrame:
+        return ws.write(found.groupBy("user").agg((F.sum(left) / (F.sum("w") + lam)).alias("b"), F.sum("w").alias("n")), "joint_users")
+
+    def by_cell(users: DataFrame, left: Column) -> DataFrame:
+        return lookup(pairs, users, "user", ["b"]).groupBy("c").agg(F.sum(left).alias("v"))
+
+    def by_unknown(found: DataFrame) -> DataFrame:
+        return shape.join(found, "c").select("j", (F.col("coef") * F.col("v")).alias("v"))
+
+    # r: what is left of the right side; p: search direction; d: the matrix's diagonal
+    start = by_unknown(by_cell(by_user(F.col("e")), F.col("e") - F.col("w") * F.col("b"))).groupBy("j").agg(F.sum("v").alias("r"))
+    state = normal.where("i = j").select("j", F.col("s").alias("d")).join(start, "j", "left").select(
+        "j", "d", F.lit(0.0).alias("x"), F.coalesce("r", F.lit(0.0)).alias("r"))
+    state = ws.write(state.withColumn("p", F.col("r") / F.col("d")), "joint_steps")
+    size = state.agg(F.sum(F.col("r") ** 2 / F.col("d"))).first()[0] or 0.0
+    moved = []
+    while size > penalty * (tol / 1000) ** 2 and (len(moved) < 3 or sum(moved[-3:]) > penalty * tol ** 2):
+        if len(moved) == max_steps:
+            raise RuntimeError(f"the joint fit still moved by {math.sqrt(sum(moved[-3:]) / penalty):.2g} after {max_steps} steps")
+        users = by_user(F.col("w") * F.col("v"), with_levels(state, "p"))
+        product = normal.join(state.select(F.col("j").alias("i"), "p"), "i").select("j", (F.col("s") * F.col("p")).alias("v")) \
+            .unionByName(by_unknown(by_cell(users, -F.col("w") * F.col("b")))).groupBy("j").agg(F.sum("v").alias("q"))
+        sums = {"size": F.col("r") ** 2 / F.col("d"), "pq": F.col("p") * F.col("q"),
+                "rq": F.col("r") * F.col("q") / F.col("d"), "qq": F.col("q") ** 2 / F.col("d")}
+        seen = Observation()
+        state = ws.write(state.join(product, "j").observe(seen, *[F.sum(x).alias(n) for n, x in sums.items()]), "joint_steps")
+        size, pq, rq, qq = (seen.get[n] for n in sums)
+        length = size / pq
+        moved.append(length * size)
+        before, size = size, max(0.0, size - 2 * length * rq + length ** 2 * qq)
+        left = F.col("r") - length * F.col("q")
+        state = state.select("j", "d", (F.col("x") + length * F.col("p")).alias("x"), left.alias("r"),
+                             (left / F.col("d") + size / before * F.col("p")).alias("p"))
+
+    state = ws.write(state.select("j", "x"), "joint_unknowns")
+    users = by_user(F.col("e") - F.col("w") * F.col("v"), with_levels(state, "x"))
+    inner = centre.join(state, "j").groupBy("movie").agg(F.sum(F.col("share") * F.col("x")).alias("inner"))
+    sizes = cells.groupBy(_level("m", F.col("movie")).alias("movie")).agg(F.sum(F.size("pieces") * F.col("n")).alias("n"))
+    movies = state.join(inner, F.col("j") == F.col("movie")).drop("movie").join(sizes, F.col("j") == F.col("movie")).select(
+        "j", (F.col("x") - F.col("inner")).alias("b"), "n")
+    found = movies.unionByName(state.join(counts, "j").select("j", F.col("x").alias("b"), "n"))
+    kind = F.left("j", F.lit(1))
+    return ws.write(found.select(
+        F.when(kind == "m", labels[0]).when(kind == "y", labels[2]).otherwise(labels[3]).alias("effect"),
+        F.when(F.length("j") > 1, F.substring("j", F.lit(3), F.length("j"))).alias("level"), "b", "n")
+        .unionByName(users.select(F.lit(labels[1]).alias("effect"), F.col("user").cast("string").alias("level"), "b", "n")),
+        "joint_effects")

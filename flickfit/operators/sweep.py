@@ -1,11 +1,15 @@
 """Penalty sweeps in one plan.
 
 Fitting each penalty separately repeats every aggregate and join per grid
-value.  Here a chunk of the grid is carried as columns: the first key's sum
-and count do not depend on the penalty and are aggregated once; each later
-key aggregates one residual sum per grid value in the same grouped
-aggregate, and validation is scored for all values in one pass.  Chunks
-keep the number of aggregate columns below the code generator's field limit.
+value.  Here the whole grid is carried as columns: the first key's sum and
+count do not depend on the penalty and are aggregated once; each later key
+aggregates one residual sum per grid value in the same grouped aggregate, and
+validation is scored for all values in one pass.
+
+A last key may be packed (``Drama|War``).  Its model is defined on one row for
+each piece, but up to that key all pieces of a row have the same residual, so
+the row counts once for each piece; for the key itself, residuals are summed by
+text and only that small table is exploded.
 """
 
 from __future__ import annotations
@@ -13,27 +17,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flickfit.operators.effects import BOUNDED_KEYS, lookup
+from flickfit.operators.packed import SEPARATOR, attach
 
-CHUNK = 40
-
-
-def _penalty_grid(values, fixed: dict, key: str) -> list[float]:
-    return [float(fixed[key]) if key in fixed else float(v) for v in values]
+#: Penalties of one pass.  Residuals and effects lie side by side in its rows,
+#: and Spark compiles rows of up to 100 columns.
+CHUNK = 45
 
 
 def sweep(train: DataFrame, validation: DataFrame, mu: float, keys: list[str],
           grid, fixed: dict | None = None, target: str = "rating", ws=None,
-          name: str = "sweep") -> DataFrame:
+          name: str = "sweep", packed: bool = False) -> DataFrame:
     """``(lambda, rmse)`` for every penalty of ``grid``.
 
     Every key uses the swept penalty unless ``fixed`` pins it to a value.
     Each row equals a separate :func:`fit_effects` at that penalty, scored on
-    ``validation`` with NULL predictions skipped.
+    ``validation`` with NULL predictions skipped.  With ``packed``, the last key
+    is packed text and each row equals a fit and score on exploded rows.
     """
-    fixed = fixed or {}
     grid = [float(v) for v in grid]
-    parts = [_sweep_chunk(train, validation, mu, keys, grid[i:i + CHUNK], fixed, target, ws, name)
+    parts = [_sweep_chunk(train, validation, mu, keys, grid[i:i + CHUNK], fixed or {}, target, ws, name, packed)
              for i in range(0, len(grid), CHUNK)]
     out = parts[0]
     for p in parts[1:]:
@@ -41,39 +43,96 @@ def sweep(train: DataFrame, validation: DataFrame, mu: float, keys: list[str],
     return out
 
 
-def _sweep_chunk(train, validation, mu, keys, values, fixed, target, ws, name):
-    J = len(values)
-    cur = train.select(*dict.fromkeys(keys + [target]))
-    base = F.col(target) - F.lit(mu)
-    residuals = [base for _ in range(J)]
-    tables = []
-    for i, key in enumerate(keys):
-        pen = _penalty_grid(values, fixed, key)
-        cols = [f"_b{i}_{j}" for j in range(J)]
-        if i == 0:
-            agg = cur.groupBy(key).agg(F.sum(base).alias("_s"), F.count(F.lit(1)).alias("_n"))
-            table = agg.select(key, *[(F.col("_s") / (F.col("_n") + F.lit(pen[j]))).alias(cols[j])
-                                      for j in range(J)])
+def _sweep_chunk(train, validation, mu, keys, values, fixed, target, ws, name, packed):
+    each = range(len(values))
+    penalties = {key: [float(fixed.get(key, v)) for v in values] for key in keys}
+    write = (lambda table, key: ws.write(table, f"{name}_{key}")) if ws is not None else (lambda table, key: table)
+    pieces = F.when(F.col(keys[-1]).isNull(), 1).otherwise(F.size(F.split(F.col(keys[-1]).cast("string"), SEPARATOR, -1)))
+    weight = pieces if packed else F.lit(1)
+    row_keys = keys[:-1] if packed else keys
+    left = [F.col(f"_left{j}") for j in each]
+
+    def after(rows: DataFrame, key: str, table: DataFrame) -> DataFrame:
+        """The rows with the effects of ``key`` taken from their residuals."""
+        rows = attach(rows, table, [key], "effect", "_b")
+        if key == keys[0]:  # one sum and count serve all penalties
+            return rows.select(*keys, "_w", *[
+                (F.col("_left") - F.col("_b.s") / (F.col("_b.n") + lam)).alias(f"_left{j}") for j, lam in enumerate(penalties[key])])
+        return rows.select(*keys, "_w", *[(left[j] - F.col(f"_b.b{j}")).alias(f"_left{j}") for j in each])
+
+    def shrunk(sums: DataFrame, key: str) -> DataFrame:
+        return sums.select(key, F.struct(*[
+            (F.col(f"s{j}") / (F.col("n") + lam)).alias(f"b{j}") for j, lam in enumerate(penalties[key])]).alias("effect"))
+
+    rows, held = (df.select(*keys, weight.alias("_w"), (F.col(target) - F.lit(mu)).alias("_left")) for df in (train, validation))
+    for key in row_keys:
+        if key == keys[0]:
+            table = rows.groupBy(key).agg(F.struct(F.sum(F.col("_w") * F.col("_left")).alias("s"), F.sum("_w").alias("n")).alias("effect"))
         else:
-            agg = cur.groupBy(key).agg(F.count(F.lit(1)).alias("_n"),
-                                       *[F.sum(residuals[j]).alias(f"_s{j}") for j in range(J)])
-            table = agg.select(key, *[(F.col(f"_s{j}") / (F.col("_n") + F.lit(pen[j]))).alias(cols[j])
-                                      for j in range(J)])
-        if ws is not None:
-            table = ws.write(table, f"{name}_{key}")
-        tables.append((key, table, cols))
-        if i + 1 < len(keys):
-            cur = lookup(cur, table, key, cols, broadcast=key in BOUNDED_KEYS)
-            residuals = [residuals[j] - F.col(cols[j]) for j in range(J)]
-    scored = validation.select(*dict.fromkeys(keys + [target]))
-    preds = [F.lit(mu) for _ in range(J)]
-    for key, table, cols in tables:
-        scored = lookup(scored, table, key, cols, broadcast=key in BOUNDED_KEYS)
-        preds = [preds[j] + F.col(cols[j]) for j in range(J)]
-    row = scored.agg(*[F.sqrt(F.avg(F.pow(F.col(target) - preds[j], 2))).alias(f"_r{j}")
-                       for j in range(J)])
-    stack = ", ".join(f"CAST({values[j]!r} AS DOUBLE), _r{j}" for j in range(J))
-    return row.selectExpr(f"stack({J}, {stack}) AS (`lambda`, rmse)")
+            table = shrunk(rows.groupBy(key).agg(F.sum("_w").alias("n"), *[F.sum(F.col("_w") * left[j]).alias(f"s{j}") for j in each]), key)
+        table = write(table, key)
+        held = after(held, key, table)
+        if key != keys[-1]:
+            rows = after(rows, key, table)
+
+    if packed:
+        tag = keys[-1]
+        piece = F.explode_outer(F.split(tag, SEPARATOR, -1)).alias(tag)
+        sums = rows.groupBy(tag).agg(F.count("*").alias("n"), *[F.sum(left[j]).alias(f"s{j}") for j in each])
+        sums = sums.select(piece, "n", *[f"s{j}" for j in each]).groupBy(tag).agg(
+            F.sum("n").alias("n"), *[F.sum(f"s{j}").alias(f"s{j}") for j in each])
+        table = write(shrunk(sums, tag), tag)
+        # the squares of (residual - effect) over all rows of a text, from the sums of its residuals and their squares
+        texts = held.groupBy(tag).agg(F.count(left[0]).alias("n"), *[
+            F.struct(F.sum(left[j]).alias("s"), F.sum(left[j] ** 2).alias("q")).alias(f"t{j}") for j in each])
+        texts = attach(texts.select(piece, "n", *[f"t{j}" for j in each]), table, [tag], "effect", "_b")
+        b = [F.col(f"_b.b{j}") for j in each]
+        scored = F.sum(F.when(F.col("_b").isNotNull(), F.col("n")))
+        errors = [F.sqrt(F.sum(F.col(f"t{j}.q") - 2 * b[j] * F.col(f"t{j}.s") + F.col("n") * b[j] ** 2) / F.nullif(scored, F.lit(0)))
+                  for j in each]
+        row = texts.agg(*[e.alias(f"r{j}") for j, e in enumerate(errors)])
+    else:
+        row = held.agg(*[F.sqrt(F.avg(left[j] ** 2)).alias(f"r{j}") for j in each])
+    return row.select(F.inline(F.array(*[
+        F.struct(F.lit(lam).alias("lambda"), F.col(f"r{j}").alias("rmse")) for j, lam in enumerate(values)])))
+
+
+def cross_validate(rows: DataFrame, grid: list[float], ws, folds: int = 5) -> DataFrame:
+    """``(lambda, fold, rmse, n_scored)`` of the movie and user model.
+
+    ``rows`` has userId, movieId, rating and fold.  Every row serves the
+    models of all other folds, and the penalties are columns of one
+    aggregate, so the number of passes depends on neither.
+    """
+    spark = rows.sparkSession
+    per_fold = {r["fold"]: r for r in rows.groupBy("fold").agg(F.sum("rating").alias("s"), F.count("*").alias("n")).collect()}
+    means = {}
+    for k in range(1, folds + 1):
+        others = [r for fold, r in per_fold.items() if fold != k]
+        means[k] = sum(r["s"] for r in others) / sum(r["n"] for r in others) if others else None
+    models = F.array(*[F.struct(F.lit(k).cast("bigint").alias("model"), F.lit(mu).cast("double").alias("mu"))
+                       for k, mu in means.items()])
+    copies = rows.select("*", F.inline(models)).withColumn("left", F.col("rating") - F.col("mu"))
+    fit, held = copies.where("model <> fold"), copies.where("model = fold")
+
+    movies = ws.write(fit.groupBy("model", "movieId").agg(
+        F.struct(F.sum("left").alias("s"), F.count("*").alias("n")).alias("movie")), "fold_movies")
+    movie_effect = [F.col("movie.s") / (F.col("movie.n") + lam) for lam in grid]
+    fit = attach(fit, movies, ["model", "movieId"], "movie", "movie")
+    sums = fit.groupBy("model", "userId").agg(F.count("*").alias("n"), *[
+        F.sum(F.col("left") - b).alias(f"s{j}") for j, b in enumerate(movie_effect)])
+    users = ws.write(sums.select("model", "userId", F.struct(*[
+        (F.col(f"s{j}") / (F.col("n") + lam)).alias(f"b{j}") for j, lam in enumerate(grid)]).alias("user")), "fold_users")
+
+    held = attach(attach(held, movies, ["model", "movieId"], "movie", "movie"), users, ["model", "userId"], "user", "user")
+    scores = held.groupBy("fold").agg(
+        F.count(F.when(F.col("movie").isNotNull() & F.col("user").isNotNull(), 1)).alias("n_scored"),
+        *[F.sqrt(F.avg(F.pow(F.col("left") - b - F.col(f"user.b{j}"), 2))).alias(f"r{j}") for j, b in enumerate(movie_effect)])
+    points = F.array(*[F.struct(F.lit(lam).alias("lambda"), F.col(f"r{j}").alias("rmse")) for j, lam in enumerate(grid)])
+    scores = scores.select("fold", "n_scored", F.inline(points))
+    every = spark.createDataFrame([(lam, k) for k in means for lam in grid], "lambda double, fold bigint")
+    return every.join(scores, ["lambda", "fold"], "left").select(
+        "lambda", "fold", "rmse", F.coalesce("n_scored", F.lit(0).cast("bigint")).alias("n_scored"))
 
 
 def best_penalty(curve: DataFrame) -> tuple[float | None, float | None]:

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flickfit.operators.enrich import enrich
 from flickfit.operators.latest import latest_per_key
 from flickfit.plans.quality import current_ratings, merge_delivered
 from flickfit.plans.workspace import Workspace
 from flickfit.session import shared_dir
 from flickfit.sources.delivery_store import DeliveryStore
 from flickfit.sources.lines import (
-    parse_catalog_lines, parse_rating_lines, validate_catalog_lines, validate_rating_lines,
+    parse_catalog_lines, parse_rating_lines, read_text_delivery, validate_catalog_lines, validate_rating_lines,
 )
 from flickfit.sources.tables import read_catalog, read_ratings, read_table
 
@@ -68,6 +69,16 @@ def default_store_root(spark: SparkSession, folder: str, name: str) -> str:
     return f"{shared_dir(spark)}/flickfit/stores/{name}-{tag}"
 
 
+def load_rating_files(spark: SparkSession, path: str, catalog: DataFrame) -> DataFrame:
+    """Load raw ``::`` ratings files of any size; written as a table.
+
+    One row per line that is not blank, with its file and number, the fields as
+    :func:`parse_rating_lines` reads them, and the catalogue's title and genres
+    (NULL for an unknown movie)."""
+    rated = parse_rating_lines(read_text_delivery(spark, path))
+    return Workspace(spark).write(enrich(rated, catalog), "loaded_ratings")
+
+
 # ------------------------------------------------------------ query jobs
 
 def parse_ratings(spark: SparkSession, folder: str) -> DataFrame:

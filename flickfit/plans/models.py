@@ -28,7 +28,7 @@ from flickfit.operators.backfit import joint_effects
 from flickfit.operators.effects import EffectModel, constant_model, fit_effects
 from flickfit.operators.metrics import rmse
 from flickfit.operators.scoring import collapse_predictions, score_requests
-from flickfit.operators.sweep import best_penalty, penalty_grid, sweep
+from flickfit.operators.sweep import best_penalty, cross_validate, penalty_grid, sweep
 from flickfit.plans.dataset import TRAINING_SPLIT_SQL, SplitTables, split_for
 from flickfit.plans.workspace import Workspace
 from flickfit.sources.tables import read_catalog, read_requests
@@ -99,8 +99,8 @@ def curve(spark: SparkSession, st: SplitTables, which: str) -> DataFrame:
             if which == "full":
                 lam = best(spark, st, "movie_user")[0]
                 fixed = {"year": lam, "genres": lam}
-            c = sweep(st.train_exploded, st.validation_exploded, st.mu, FULL, FOUR_EFFECT_GRID,
-                      fixed=fixed, ws=ws, name=f"sweep_{which}")
+            c = sweep(st.train, st.validation, st.mu, FULL, FOUR_EFFECT_GRID,
+                      fixed=fixed, ws=ws, name=f"sweep_{which}", packed=True)
         else:
             raise KeyError(which)
         return ws.write(c, f"curve_{which}")
@@ -342,7 +342,7 @@ def backfit_effects(spark, folder):
     st = split_for(spark, folder)
 
     def build():
-        fit = joint_effects(st.train_exploded, FULL, BACKFIT_LABELS, FINAL_PENALTY, st.mu, _ws(spark))
+        fit = joint_effects(st.train, FULL, BACKFIT_LABELS, FINAL_PENALTY, st.mu, _ws(spark))
         return _ws(spark).write(fit, "backfit_effects")
     return _memo(st, ("table", "backfit"), build)
 
@@ -360,27 +360,10 @@ def cross_validated_lambda(spark, folder, folds: int = CV_FOLDS):
     ws = _ws(spark)
 
     def build():
-        train = st.train.withColumn(
-            "_fold", F.pmod(F.xxhash64(F.lit("fold"), "userId", "movieId"), F.lit(folds)))
-        train = ws.write(train, "cv_folds")
-        # every fold's training mean from one aggregate over the folds
-        per_fold = {r["_fold"]: (r["s"], r["n"]) for r in
-                    train.groupBy("_fold").agg(F.sum("rating").alias("s"), F.count(F.lit(1)).alias("n")).collect()}
-        total_s = sum(v[0] for v in per_fold.values())
-        total_n = sum(v[1] for v in per_fold.values())
-        curves = None
-        for k in range(folds):
-            fit_rows = train.where(F.col("_fold") != k)
-            tune_rows = train.where(F.col("_fold") == k)
-            s_k, n_k = per_fold.get(k, (0.0, 0))
-            if total_n - n_k == 0:
-                continue
-            mu_k = (total_s - s_k) / (total_n - n_k)
-            c = sweep(fit_rows, tune_rows, mu_k, MOVIE_USER, TWO_EFFECT_GRID).withColumn("fold", F.lit(k))
-            curves = c if curves is None else curves.unionByName(c)
-        curves = ws.write(curves, "cv_curves")
-        mean = curves.groupBy("lambda").agg(F.avg("rmse").alias("rmse"),
-                                            F.count(F.lit(1)).alias("folds"))
+        fold = F.pmod(F.xxhash64(F.lit("fold"), "userId", "movieId"), F.lit(folds)) + 1
+        rows = ws.write(st.train.select("userId", "movieId", "rating", fold.alias("fold")), "cv_folds")
+        curves = ws.write(cross_validate(rows, TWO_EFFECT_GRID, ws, folds), "cv_curves").where("n_scored > 0")
+        mean = curves.groupBy("lambda").agg(F.avg("rmse").alias("rmse"), F.count("*").alias("folds"))
         lam, _ = best_penalty(mean)
         return ws.write(mean.withColumn("chosen", F.col("lambda") == F.lit(lam)), "cv_lambda")
     return _memo(st, ("table", "cv"), build)

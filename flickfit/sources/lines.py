@@ -8,12 +8,13 @@ keeps the line's identity so that a rejected line can be traced to its file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flickfit.functions.parsing import (
     decimal_field, integer_field, is_blank, strip_blanks,
 )
+from flickfit.plans.workspace import Workspace
 
 # Rating fields are separated by "::" or by a tab.
 RATING_SEPARATOR = r"::|\t"
@@ -26,16 +27,21 @@ STAR_VALUES = [i / 2 for i in range(1, 11)]
 def read_text_delivery(spark: SparkSession, path: str) -> DataFrame:
     """Read raw delivery text files into ``(source_file, line_no, line)``.
 
-    Line numbers need the whole file in order, so each file is read by one
-    task (``wholetext``); deliveries are increments and stay small per file.
-    A trailing newline does not make an extra line.
+    Only a line feed ends a line, and one at the end of a file does not begin
+    another.  ``source_file`` is the file's name.  A large file is read by many
+    tasks, each taking a range of its bytes: a line's number is its place in its
+    range plus the lines of the ranges before.  The lines are written to the work
+    folder first, as a second reading could cut the files elsewhere.
     """
-    raw = (spark.read.text(path, wholetext=True)
-           .select(F.input_file_name().alias("source_file"), "value"))
-    body = F.regexp_replace("value", r"\n$", "")
-    return (raw.select("source_file", F.posexplode(F.split(body, "\n", -1)))
-            .select("source_file", (F.col("pos") + 1).cast("bigint").alias("line_no"),
-                    F.col("col").alias("line")))
+    raw = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("cut"), F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line"))
+    stored = Workspace(spark).write(raw, "delivered_lines")
+    ranges = stored.groupBy("path", "cut").agg(F.count("*").alias("n"), F.min("row").alias("first"))
+    earlier = Window.partitionBy("path").orderBy("cut").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = ranges.select("path", "cut", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) + 1 - F.col("first")).alias("shift"))
+    return stored.join(shifts, ["path", "cut"]).select("source_file", (F.col("row") + F.col("shift")).alias("line_no"), "line")
 
 
 def _rating_fields(line: Column) -> Column:

@@ -107,6 +107,22 @@ def test_sweep_equals_separate_fits(spark):
         assert abs(curve[lam] - rmse(model.predict(valid)).first()["rmse"]) < 1e-9
 
 
+@pytest.mark.parametrize("fixed", [{}, {"year": 3.0, "genres": 0.25}])
+def test_packed_sweep_equals_fits_on_exploded_rows(spark, fixed):
+    rng = np.random.default_rng(4)
+    texts = ["Drama|War", "Drama", None, "", "War|Drama|", "Drama|Drama", "Comedy"]
+    rows = [(int(rng.integers(1, 30)), int(m), float(rng.integers(1, 11)) / 2, None if m == 5 else 1990 + int(m) % 3, texts[m % 7])
+            for m in rng.integers(1, 15, 400)]
+    rows += [(1, None, 2.0, None, None), (77, 3, 1.0, 1990, "Western")]  # a user and a genre of the validation rows only
+    keys, grid = ["movieId", "userId", "year", "genres"], [i / 4 for i in range(41)]
+    train, valid = spark.createDataFrame(rows[:330], SCHEMA), spark.createDataFrame(rows[330:], SCHEMA)
+    curve = {r["lambda"]: r["rmse"] for r in sweep(train, valid, 3.1, keys, grid, fixed=fixed, packed=True).collect()}
+    assert len(curve) == 41
+    for lam in (0.0, 2.5, 10.0):
+        model = fit_effects(explode_genres(train), keys, [fixed.get(k, lam) for k in keys], 3.1)
+        assert curve[lam] == pytest.approx(rmse(model.predict(explode_genres(valid))).first()["rmse"], abs=1e-9)
+
+
 def test_best_penalty_prefers_smaller_on_ties(spark):
     curve = spark.createDataFrame([(0.0, 0.9), (0.5, 0.8), (1.0, 0.8), (2.0, None), (3.0, float("nan"))],
                                   "lambda double, rmse double")

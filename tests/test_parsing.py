@@ -98,3 +98,22 @@ def test_text_delivery_lines_are_numbered(spark, tmp_path):
     assert rows[0]["source_file"].endswith("ratings_delta.dat")
     parsed = parse_rating_lines(read_text_delivery(spark, str(path))).count()
     assert parsed == 2
+
+
+def test_numbers_do_not_depend_on_how_files_are_cut(spark, tmp_path):
+    from flickfit.sources.lines import read_text_delivery
+    # made-up files: long and blank lines, carriage returns, characters of several bytes
+    texts = {"a.dat": "".join(f"{k}::é{'x' * (k * 37 % 90)}::{k}\r\n" + "\n" * (k % 3) for k in range(60)),
+             "b.dat": "no line feed at the end\n\nlast", "c.dat": "", "d.dat": "\n", "e.dat": "\u2028\x0b\x85日本\n\r\n"}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    want = {(name, k, line) for name, text in texts.items()
+            for k, line in enumerate(text.removesuffix("\n").split("\n") if text else [], 1)}
+    key, before = "spark.sql.files.maxPartitionBytes", spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("61", "1000", "128m"):
+            spark.conf.set(key, size)
+            found = [tuple(r) for r in read_text_delivery(spark, str(tmp_path)).collect()]
+            assert len(found) == len(want) and set(found) == want
+    finally:
+        spark.conf.set(key, before)
