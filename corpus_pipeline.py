@@ -17,6 +17,17 @@ from flickfit.llm.queries import pseudonym_key
 from flickfit.plans.workspace import Workspace
 
 
+#: Up to so many rows to drop are sent to all tasks; more are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
+
+
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``docs`` has it."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in which no language can be told: null texts and texts
     without a letter.  A missing ``lang`` is filled in with the one found."""
@@ -33,31 +44,39 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
     Rows are told apart by id and text, so different texts may share an id or
     have none; one without comes last in its group."""
-    names = docs.columns
-    docs = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    groups = Workspace(spark).write(
-        simhash.near_duplicates(docs, id_col="_row", shingle=4, radius=4), "near_duplicates")
-    members = groups.groupBy("_row").agg(F.min("component_id").alias("component_id"), F.count("*").alias("copies"))
-    least = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row", "copies")
-    kept = docs.select("doc_id", "_row").join(members, "_row").groupBy("component_id").agg(F.min(least).alias("least"))
-    kept = Workspace(spark).write(kept.select("least._row", "least.copies"), "kept_documents")
-    single = docs.join(kept.where("copies = 1"), "_row", "left_semi")
-    once = docs.join(kept.where("copies > 1"), "_row", "left_semi").dropDuplicates(["_row"])
-    return single.unionByName(once).select(names)
-
-
-def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Add ``_id``, which no two texts share: doc_id, or a number beyond all
+    row, work = _unused(docs, "_row"), Workspace(spark)
+    marked = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    groups = work.write(simhash.near_duplicates(marked, id_col=row, shingle=4, radius=4), "near_duplicates")
+    members = groups.groupBy(row).agg(F.min("component_id").alias("component"), F.count("*").alias("copies"))
+    members = marked.select("doc_id", row).join(members, row)
+    least = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row"))
+    kept = members.groupBy("component").agg(F.min(least).alias("least")).select(F.col("least.row").alias(row), F.lit(True).alias("first"))
+    # the rows to drop are far fewer than those that stay; as long as they fit, no text is shuffled
+    found = members.select(row, "copies").distinct().join(kept, row, "left")
+    dropped = work.write(found.where("first is null or copies > 1"), "dropped_documents")
+    listed = dropped.select(row)
+    left = marked.join(F.broadcast(listed) if listed.count() <= BROADCAST_ROWS else listed, row, "left_anti")
+    repeated = dropped.where("first").select(row)
+    if not repeated.isEmpty():
+        left = left.unionByName(marked.join(repeated, row, "left_semi").dropDuplicates([row]))
+    return left.select(docs.columns)
+
+
+def _numbered(spark: SparkSession, docs: DataFrame, number: str) -> DataFrame:
+    """Add ``number``, which no two texts share: doc_id, or a number beyond all
     doc_ids for texts without one and for further texts of the same one."""
-    docs = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    first = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min("_row").alias("first"), F.max("_row").alias("last"))
-    later = docs.join(first.where("first <> last"), "doc_id").where("_row <> first").select("_row").unionByName(
-        docs.where("doc_id is null").select("_row")).distinct()
-    later = Workspace(spark).write(later.select("_row", F.monotonically_increasing_id().alias("number")), "further_texts")
+    row = _unused(docs, "_row")
+    marked = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    first = marked.where("doc_id is not null").groupBy("doc_id").agg(F.min(row).alias("first"), F.max(row).alias("last"))
+    later = marked.select("doc_id", row).join(first.where("first <> last"), "doc_id").where(F.col(row) != F.col("first")).select(row) \
+        .unionByName(marked.where("doc_id is null").select(row)).distinct()
+    later = Workspace(spark).write(later.select(row, F.monotonically_increasing_id().alias("place")), "further_texts")
     if later.isEmpty():
-        return docs.withColumn("_id", F.col("doc_id"))
+        return docs.withColumn(number, F.col("doc_id"))
     beyond = (docs.agg(F.max("doc_id")).first()[0] or 0) + 1
-    return docs.join(later, "_row", "left").withColumn("_id", F.coalesce(F.col("number") + beyond, "doc_id"))
+    other = later.select(F.col(row).alias("_further"), (F.col("place") + beyond).alias("_beyond"))
+    joined = marked.join(other, marked[row] == other["_further"], "left")
+    return joined.select(*[marked[c] for c in docs.columns], F.coalesce(other["_beyond"], marked["doc_id"]).alias(number))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -65,7 +84,8 @@ def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
     Characters of which only a part is left go too.  A document that holds
     nothing else stays with an empty text."""
-    found = repeats.remove_repeats(_numbered(spark, docs), id_col="_id", length=100, whole_characters=True)
+    number = _unused(docs, "_id")
+    found = repeats.remove_repeats(_numbered(spark, docs, number), id_col=number, length=100, whole_characters=True)
     others = [F.col("row")[c].alias(c) for c in docs.columns if c != "text"]
     return _measured(found.select(F.col("kept").cast("string").alias("text"), *others)).select(docs.columns)
 
