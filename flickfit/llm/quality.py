@@ -3,20 +3,26 @@
 Every text gets a few counts.  Texts that fail two base rules go at once; of
 the others, each language and source has its own limits, read from quantile
 sketches of its texts, so that no fixed cut-off fits one source and ruins the
-next.  Sketches merge, so a group of any size is summarised in parallel.
+next.  Sketches merge, so a group of any size is summarised in parallel, and a
+group of few texts takes the limits of its language or, failing that, of all.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flickfit.plans.workspace import Workspace
 
 SPACE = r"[\x20\x09-\x0D]+"
-#: Signals that mark poor text when high, each with the distance above its
-#: group's usual range that is still taken for chance.
-SIGNALS = {"symbol_share": 0.05, "duplicate_line_share": 0.4, "repeat_word_share": 0.3}
+#: Signals that mark poor text when high, each with the share of its group's
+#: texts that are taken as usual.  Repeated lines and phrases also occur in good
+#: texts now and then, so their usual range reaches further.
+SIGNALS = {"symbol_share": 0.75, "duplicate_line_share": 0.99, "repeat_word_share": 0.99}
+#: Texts that a group needs for limits of its own.
+ENOUGH = 30
 ACCURACY = 1000
 
 
@@ -79,14 +85,36 @@ def _share(part: str, whole: str) -> Column:
     return F.col(part) / F.greatest(F.col(whole), F.lit(1))
 
 
+def _limits(measured: DataFrame, names: list[str], spread: float, enough: int) -> DataFrame:
+    """Limits of each group of ``measured`` (the columns ``names``): those of
+    the longest prefix of its names that ``enough`` texts share, or of all."""
+    sketches = measured.rollup(*names).agg(F.grouping_id().alias("level"), F.count("*").alias("texts"), *[
+        F.percentile_approx(s, [0.5, usual], ACCURACY).alias(s) for s, usual in SIGNALS.items()])
+    limit = F.struct(*[(F.col(s)[0] + spread * (F.col(s)[1] - F.col(s)[0])).alias(s) for s in SIGNALS])
+    sketches = Workspace(measured.sparkSession).write(
+        sketches.select(*names, "level", "texts", limit.alias("limit")), "quality_limits")
+    found = sketches.where("level = 0").select(*names, F.when(F.col("texts") >= enough, F.col("limit")).alias("limit"))
+    for k in range(len(names) - 1, 0, -1):
+        wider = sketches.where((F.col("level") == (1 << len(names) - k) - 1) & (F.col("texts") >= enough)).select(
+            *[F.col(n).alias(f"{n}_wider") for n in names[:k]], F.col("limit").alias("wider"))
+        same = [F.col(n).eqNullSafe(F.col(f"{n}_wider")) for n in names[:k]]
+        found = found.join(wider, reduce(Column.__and__, same), "left").select(*names, F.coalesce("limit", "wider").alias("limit"))
+    whole = sketches.where(F.col("level") == (1 << len(names)) - 1).select("limit.*").first()
+    if whole is None:
+        return found
+    return found.withColumn("limit", F.coalesce("limit", F.struct(*[F.lit(whole[s]).alias(s) for s in SIGNALS])))
+
+
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          groups: tuple[str, ...] = ("lang", "source"), spread: float = 4.0) -> DataFrame:
+          groups: tuple[str, ...] = ("lang", "source"), spread: float = 4.0, enough: int = ENOUGH) -> DataFrame:
     """Decide for each text whether to keep it.
 
     A text fails the base rules if it has under 50 words or if over half of
     them lie in repeated runs.  Any other is kept unless one of its SIGNALS
-    exceeds the median of its group by ``spread`` times the distance from
-    the median to the upper quartile, and by the signal's own margin.  A null text has no
+    exceeds the median of its group by more than ``spread`` times the distance
+    from the median to the end of the usual range.  A group of fewer than
+    ``enough`` such texts is judged by the limits of the group that shares all
+    but its last name, and so on to those of all texts.  A null text has no
     words; null group values form groups of their own.  Returns id_col, the
     counts of ``measure``, base_failed and kept.
     """
@@ -99,17 +127,10 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         measured.select("*", failed.alias("base_failed"), _share("n_symbols", "word_chars").alias("symbol_share"),
                         _share("n_dup_lines", "n_lines").alias("duplicate_line_share"),
                         _share("n_repeat_words", "n_words").alias("repeat_word_share")), "quality_counts")
-    sketches = measured.where("not base_failed").groupBy(*names).agg(*[
-        F.percentile_approx(s, [0.5, 0.75], ACCURACY).alias(f"{s}_range") for s in SIGNALS])
-    limits = sketches.select(*[F.col(n).alias(f"{n}_limit") for n in names], *[
-        (F.col(f"{s}_range")[0] + F.greatest(spread * (F.col(f"{s}_range")[1] - F.col(f"{s}_range")[0]), F.lit(margin)))
-        .alias(f"{s}_limit") for s, margin in SIGNALS.items()])
-    same = F.lit(True)
-    for n in names:
-        same &= F.col(n).eqNullSafe(F.col(f"{n}_limit"))
-    poor = F.lit(False)
-    for s in SIGNALS:
-        poor |= F.coalesce(F.col(s) > F.col(f"{s}_limit"), F.lit(False))
+    limits = _limits(measured.where("not base_failed"), names, spread, enough).select(
+        *[F.col(n).alias(f"{n}_limit") for n in names], "limit")
+    same = reduce(Column.__and__, [F.col(n).eqNullSafe(F.col(f"{n}_limit")) for n in names])
+    poor = reduce(Column.__or__, [F.coalesce(F.col(s) > F.col("limit")[s], F.lit(False)) for s in SIGNALS])
     return measured.join(limits, same, "left").select(
         F.col("__id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words",
         "base_failed", (~F.col("base_failed") & ~poor).alias("kept"))
