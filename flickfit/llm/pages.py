@@ -1,16 +1,15 @@
 """Main text of web pages, without what pages of one host share.
 
 A page's markup tells most of its furniture.  What it does not tell shows by
-comparison: each page is aligned, line by line, with the page of the same
-host whose path is nearest and which is no copy of it, and lines that both
-have belong to the site, not to the page.
+comparison: pages of a host are paired by their paths, nearest first, and the
+two texts are aligned line by line.  Lines that both have may belong to the
+site; they do if most of its pages have them, and then go from all of these.
 """
 
 from __future__ import annotations
 
-import os.path
 import re
-from bisect import bisect_left
+from math import isqrt
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -19,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flickfit.plans.workspace import Workspace
+
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong "
              "sub sup time tt u var wbr".split())
@@ -78,28 +79,40 @@ class Lines(HTMLParser):
 
 
 def shared_lines(a: list[str], b: list[str]) -> set[int]:
-    """Places in ``a`` of a longest common subsequence of lines, where the
-    n-th copy of a line stands for the n-th copy in the other page."""
-    def numbered(lines):
-        count: dict[str, int] = {}
-        for line in lines:
-            count[line] = count.get(line, 0) + 1
-            yield line, count[line]
-
-    place = {line: j for j, line in enumerate(numbered(b))}
-    ends: list[int] = []
-    last: list[int] = []
-    before: dict[int, int] = {}
-    for i, line in enumerate(numbered(a)):
-        j = place.get(line)
-        if j is not None:
-            k = bisect_left(ends, j)
-            ends[k:k + 1], last[k:k + 1] = [j], [i]
-            before[i] = last[k - 1] if k else -1
-    found, i = set(), last[-1] if last else -1
-    while i >= 0:
-        found.add(i)
-        i = before[i]
+    """Places in ``a`` of a longest common subsequence of lines.
+
+    Row i has a bit for each line of ``b``, unset where one more line of b
+    lengthens the subsequence with the first i lines of a.  All bits of a row
+    follow from the row before in a few operations on whole numbers.  Only some
+    rows are kept; the others are made again on the way back.
+    """
+    if not a or not b:
+        return set()
+    whole, places = (1 << len(b)) - 1, {}
+    for j, line in enumerate(b):
+        places[line] = places.get(line, 0) | 1 << j
+
+    def rows(start: int, row: int, stop: int) -> Iterator[int]:
+        for line in a[start:stop]:
+            yield row
+            both = row & places.get(line, 0)
+            row = (row + both | row - both) & whole
+        yield row
+
+    step = isqrt(len(a)) + 1
+    kept = [row for i, row in enumerate(rows(0, whole, len(a))) if i % step == 0]
+    found, j = set(), len(b)
+    for start in range((len(a) - 1) // step * step, -1, -step):
+        block = list(rows(start, kept[start // step], min(len(a), start + step)))
+        i = len(block) - 1
+        while i and j:
+            if block[i] >> j - 1 & 1:
+                j -= 1
+            elif block[i - 1] >> j - 1 & 1:
+                i, j = i - 1, j - 1
+                found.add(start + i)
+            else:
+                i -= 1
     return found
 
 
@@ -115,14 +128,41 @@ def is_copy(lines: list[str], shared: set[int]) -> bool:
             and max(range(len(lines)), key=lambda i: len(lines[i])) in shared)
 
 
-def main_text(lines: list[str], others: list[list[str]]) -> str:
-    """Text of the lines that the first of ``others`` lacks of which the page
-    is no copy; all text if there is none."""
-    for other in others:
-        shared = shared_lines(lines, other)
-        if not is_copy(lines, shared):
-            return " ".join(text for i, text in enumerate(lines) if i not in shared)
-    return " ".join(lines)
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines of each page (row, host, html), sorted by host and path, and those
+    it shares with the page before if neither is a copy of the other."""
+    last = None
+    for batch in batches:
+        lines, shared = [], []
+        for host, html in zip(*(c.to_pylist() for c in batch.columns[1:])):
+            page = body(Lines(html or "").lines)
+            common = []
+            if last and last[0] == host and page and last[1] and page != last[1]:
+                places = shared_lines(page, last[1])
+                common = [page[i] for i in sorted(places)]
+                if is_copy(page, places) or is_copy(last[1], shared_lines(last[1], page)):
+                    common = []
+            last = host, page
+            lines.append(page)
+            shared.append(common)
+        texts = pa.list_(pa.string())
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(lines, texts), pa.array(shared, texts)],
+                                         ["row", "host", "lines", "shared"])
+
+
+def site_lines(pages: DataFrame) -> DataFrame:
+    """(host, line) of the lines that belong to a site, from pages (host, lines, shared).
+
+    Two pages next to each other share them, and they stand in over half of the
+    host's pages.  The same holds for all hosts that have the line, taken
+    together: a sentence that turns up in an article here and there is none.
+    """
+    shared = Workspace(pages.sparkSession).write(pages.select("host", F.explode("shared").alias("line")).distinct(), "shared_page_lines")
+    found = pages.select("host", F.explode(F.array_distinct("lines")).alias("line")).join(shared.select("line").distinct(), "line", "left_semi")
+    sizes = pages.where(F.size("lines") > 0).groupBy("host").agg(F.count("*").alias("all"))
+    holders = found.groupBy("line", "host").agg(F.count("*").alias("pages")).join(sizes, "host")
+    typical = holders.groupBy("line").agg(F.sum("pages").alias("p"), F.sum("all").alias("a")).where("2 * p > a").select("line")
+    return holders.where("2 * pages > all").join(typical, "line").join(shared, ["host", "line"], "left_semi").select("host", "line")
 
 
 def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html", keep: list[str] | None = None) -> DataFrame:
@@ -130,49 +170,28 @@ def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html", keep
     default all but the html), text (empty if none) and n_chars.
 
     Pages are dealt out in the order of host and path, so a large host spreads
-    over many tasks; the first and last page of a task have one neighbour
-    instead of two to choose from.  A null html counts as empty, a null url
-    as one of a host without name.
+    over many tasks, and a task holds two pages at a time.  A null html counts
+    as empty, a null url as one of a host without name.  Pages that are copies
+    of each other say nothing about their site.
     """
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def result(done):
-            row, text = [r for r, _ in done], [t for _, t in done]
-            return pa.RecordBatch.from_arrays([pa.concat_arrays(row), pa.array(text, pa.string()),
-                                               pa.array([len(t) for t in text], pa.int64())], ["row", "text", "n_chars"])
-
-        def near(a, b):
-            return -1 if a is None or b is None or a[1] != b[1] else len(os.path.commonprefix([a[2], b[2]]))
-
-        def alike(a, b):
-            return a[1] == b[1] and (a[3] == b[3] or is_copy(a[3], shared_lines(a[3], b[3]))
-                                     or is_copy(b[3], shared_lines(b[3], a[3])))
-
-        def finish(left, copies, right):
-            for page in copies:
-                others = sorted((o for o in (left, right) if near(page, o) >= 0), key=lambda o: -near(page, o))
-                yield page[0], main_text(page[3], [o[3] for o in others])
-
-        left, copies, done = None, [], []  # the page before a run of copies, the run, and what is finished
-        for batch in batches:
-            rows = batch.column(0)
-            for k, (host, path, html) in enumerate(zip(*(c.to_pylist() for c in batch.columns[1:]))):
-                page = rows.take(pa.array([k])), host, path, body(Lines(html or "").lines)
-                if copies and not alike(copies[-1], page):
-                    done.extend(finish(left, copies, page))
-                    left, copies = copies[-1], []
-                copies.append(page)
-            if done:
-                yield result(done)
-                done = []
-        if copies:
-            yield result(list(finish(left, copies, None)))
-
+    work = Workspace(pages.sparkSession)
     url = F.coalesce(pages[url_col], F.lit(""))
     keep = keep or [c for c in pages.columns if c != html_col]
     rows = pages.select(F.struct(*[pages[c] for c in keep]).alias("row"),
                         F.lower(F.regexp_extract(url, r"^[^:/?#]+://([^/?#]*)", 1)).alias("host"),
                         F.regexp_extract(url, r"^(?:[^:/?#]+://[^/?#]*)?([^?#]*)", 1).alias("path"),
                         pages[html_col].alias("html"))
-    schema = T.StructType([rows.schema["row"], T.StructField("text", T.StringType()), T.StructField("n_chars", T.LongType())])
+    texts = T.ArrayType(T.StringType())
+    schema = T.StructType([rows.schema["row"], rows.schema["host"], T.StructField("lines", texts), T.StructField("shared", texts)])
     order = ["host", "path", F.xxhash64("html")]
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, schema)
+    sorted_ = rows.repartitionByRange(*order).sortWithinPartitions(*order).select("row", "host", "html")
+    read = work.write(sorted_.mapInArrow(_compare, schema).withColumn("page", F.monotonically_increasing_id()), "page_lines")
+    site = work.write(site_lines(read), "site_lines")
+    if site.isEmpty():
+        left = read.select("row", F.array_join("lines", " ").alias("text"))
+    else:
+        places = read.select("page", "host", F.posexplode("lines").alias("place", "line")).join(site, ["host", "line"])
+        places = places.groupBy("page").agg(F.collect_set("place").alias("places"))
+        rest = F.filter("lines", lambda line, i: ~F.coalesce(F.array_contains("places", i), F.lit(False)))
+        left = read.join(places, "page", "left").select("row", F.array_join(rest, " ").alias("text"))
+    return left.withColumn("n_chars", F.length("text").cast("bigint"))

@@ -52,3 +52,30 @@ def test_common_subsequence_is_longest():
         it = iter(b)
         assert len(found) == best and all(a[i] in it for i in found)
     assert pages.shared_lines(["x"] * 3, ["x"] * 2) == {0, 1}
+
+
+def test_common_subsequence_with_repeated_lines():
+    rng = random.Random(16)
+    for _ in range(300):
+        a, b = (rng.choices("xyzAB", k=rng.randrange(14)) for _ in range(2))
+        length = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                length[i + 1][j + 1] = length[i][j] + 1 if x == y else max(length[i][j + 1], length[i + 1][j])
+        found = sorted(pages.shared_lines(a, b))
+        it = iter(b)
+        assert len(found) == length[-1][-1] and all(a[i] in it for i in found)
+    assert len(pages.shared_lines(list("xAxB"), list("AxB"))) == 3
+    assert len(pages.shared_lines(["same"] * 20_000, ["same", "other"] * 5_000)) == 5_000
+
+
+def test_sentences_that_articles_share_by_chance_stay(spark):
+    story = lambda host, k, *more: (f"https://{host}/{k:02}", "<p>Follow us<article>" + "".join(
+        f"<p>{x}" for x in (f"Report {k} of {host} is told at length", *more, "Write to the editor")) + "</article>")
+    quote = "The river rose by two metres."
+    rows = [story("i.org", k, *[quote] * (k in (3, 4))) for k in range(8)] + [story("j.org", k, *[quote] * (k < 2)) for k in range(5)]
+    table = spark.createDataFrame([(i, u, h) for i, (u, h) in enumerate(rows)], "page_id int, url string, html string")
+    out = {r.row.page_id: r.text for r in pages.extract(table.repartition(3)).collect()}
+    for i, (url, html) in enumerate(rows):
+        host, k = url[8:].split("/")
+        assert out[i] == f"Report {int(k)} of {host} is told at length" + f" {quote}" * (quote in html)
