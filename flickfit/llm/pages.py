@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,7 +79,7 @@ class Lines(HTMLParser):
             self.parts.append(data)
 
 
-def shared_lines(a: list[str], b: list[str]) -> set[int]:
+def shared_lines(a: list, b: list) -> set[int]:
     """Places in ``a`` of a longest common subsequence of lines.
 
     Row i has a bit for each line of ``b``, unset where one more line of b
@@ -121,33 +122,52 @@ def body(lines: list[tuple[str, bool]]) -> list[str]:
     return [text for text, article in lines if article] or [text for text, _ in lines]
 
 
-def is_copy(lines: list[str], shared: set[int]) -> bool:
+def is_copy(sizes: list[int], shared: set[int]) -> bool:
     """Whether the shared places make a page a copy of another, which tells
     nothing about the site: over half its text, and its longest line."""
-    return (2 * sum(len(lines[i]) for i in shared) > sum(map(len, lines))
-            and max(range(len(lines)), key=lambda i: len(lines[i])) in shared)
+    return 2 * sum(sizes[i] for i in shared) > sum(sizes) and max(range(len(sizes)), key=sizes.__getitem__) in shared
+
+
+def line_hash(line: str) -> int:
+    """What stands for a line in comparisons."""
+    return xxhash.xxh64_intdigest(line.encode("utf-8", "replace")) - (1 << 63)
+
+
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes and lengths of the lines of each page (host, path, html)."""
+    for batch in batches:
+        found = [body(Lines(html or "").lines) for html in batch.column(2).to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[:2], pa.array([[line_hash(x) for x in lines] for lines in found], pa.list_(pa.int64())),
+             pa.array([[len(x) for x in lines] for lines in found], pa.list_(pa.int32()))], ["host", "path", "lines", "sizes"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lines of each page (row, host, html), sorted by host and path, and those
-    it shares with the page before if neither is a copy of the other."""
+    """Adds to each page, sorted by host and path, the lines that it shares with
+    the page before if neither is a copy of the other."""
     last = None
     for batch in batches:
-        lines, shared = [], []
-        for host, html in zip(*(c.to_pylist() for c in batch.columns[1:])):
-            page = body(Lines(html or "").lines)
+        shared = []
+        for host, lines, sizes in zip(*(c.to_pylist() for c in batch.columns)):
             common = []
-            if last and last[0] == host and page and last[1] and page != last[1]:
-                places = shared_lines(page, last[1])
-                common = [page[i] for i in sorted(places)]
-                if is_copy(page, places) or is_copy(last[1], shared_lines(last[1], page)):
-                    common = []
-            last = host, page
-            lines.append(page)
+            if last and last[0] == host and lines and last[1] and lines != last[1]:
+                places = shared_lines(lines, last[1])
+                if not is_copy(sizes, places) and not is_copy(last[2], shared_lines(last[1], lines)):
+                    common = [lines[i] for i in places]
+            last = host, lines, sizes
             shared.append(common)
-        texts = pa.list_(pa.string())
-        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(lines, texts), pa.array(shared, texts)],
-                                         ["row", "host", "lines", "shared"])
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(shared, pa.list_(pa.int64()))], ["host", "lines", "shared"])
+
+
+def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Text of each page (row, html, site), without the lines of its site."""
+    for batch in batches:
+        texts = []
+        for html, site in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            lines, site = body(Lines(html or "").lines), set(site or ())
+            texts.append(" ".join(x for x in lines if line_hash(x) not in site) if site else " ".join(lines))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
+                                         ["row", "text", "n_chars"])
 
 
 def site_lines(pages: DataFrame) -> DataFrame:
@@ -169,8 +189,8 @@ def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html", keep
     """Main text of every page: ``row`` (a struct of the columns ``keep``, by
     default all but the html), text (empty if none) and n_chars.
 
-    Pages are dealt out in the order of host and path, so a large host spreads
-    over many tasks, and a task holds two pages at a time.  A null html counts
+    Only hashes of lines are sorted by host and path, so no page is shuffled, a
+    large host spreads over many tasks, and a task compares two pages at a time.  A null html counts
     as empty, a null url as one of a host without name.  Pages that are copies
     of each other say nothing about their site.
     """
@@ -181,17 +201,16 @@ def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html", keep
                         F.lower(F.regexp_extract(url, r"^[^:/?#]+://([^/?#]*)", 1)).alias("host"),
                         F.regexp_extract(url, r"^(?:[^:/?#]+://[^/?#]*)?([^?#]*)", 1).alias("path"),
                         pages[html_col].alias("html"))
-    texts = T.ArrayType(T.StringType())
-    schema = T.StructType([rows.schema["row"], rows.schema["host"], T.StructField("lines", texts), T.StructField("shared", texts)])
-    order = ["host", "path", F.xxhash64("html")]
-    sorted_ = rows.repartitionByRange(*order).sortWithinPartitions(*order).select("row", "host", "html")
-    read = work.write(sorted_.mapInArrow(_compare, schema).withColumn("page", F.monotonically_increasing_id()), "page_lines")
-    site = work.write(site_lines(read), "site_lines")
+    lists = "lines array<bigint>, {} array<{}>"
+    read = work.write(rows.select("host", "path", "html").mapInArrow(
+        _measure, "host string, path string, " + lists.format("sizes", "int")), "page_lines")
+    order = ["host", "path", F.xxhash64("lines")]
+    compared = work.write(read.repartitionByRange(*order).sortWithinPartitions(*order).select("host", "lines", "sizes").mapInArrow(
+        _compare, "host string, " + lists.format("shared", "bigint")), "compared_pages")
+    site = work.write(site_lines(compared).groupBy("host").agg(F.collect_list("line").alias("site")), "site_lines")
     if site.isEmpty():
-        left = read.select("row", F.array_join("lines", " ").alias("text"))
+        rows = rows.withColumn("site", F.array().cast("array<bigint>"))
     else:
-        places = read.select("page", "host", F.posexplode("lines").alias("place", "line")).join(site, ["host", "line"])
-        places = places.groupBy("page").agg(F.collect_set("place").alias("places"))
-        rest = F.filter("lines", lambda line, i: ~F.coalesce(F.array_contains("places", i), F.lit(False)))
-        left = read.join(places, "page", "left").select("row", F.array_join(rest, " ").alias("text"))
-    return left.withColumn("n_chars", F.length("text").cast("bigint"))
+        rows = rows.join(site, "host", "left")
+    schema = T.StructType([rows.schema["row"], T.StructField("text", T.StringType()), T.StructField("n_chars", T.LongType())])
+    return rows.select("row", "html", "site").mapInArrow(_join_lines, schema)
