@@ -6,7 +6,8 @@ sorted; a binary search for every piece of the vocabulary gives the range of
 suffixes that begin with it, that is, all places where it could stand.  Sorted
 by place, these edges are relaxed in the order of the model: in every word the
 best-scored edge that joins two neighbouring pieces is taken, until none is
-left.
+left.  Short words are relaxed together, one edge of each at a time; a long
+one, such as a text without spaces, has a queue of its edges.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,8 @@ SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Characters of words in one suffix array, texts encoded together, and words whose ids are remembered.
 UNIT, SLICE, REMEMBERED = 1 << 17, 512, 250_000
+#: Words of more characters have a queue of their own.
+LONG = 48
 
 
 class Model:
@@ -69,6 +73,32 @@ class Model:
         table[order[np.repeat(first, size) + within], np.repeat(self.lengths, size)] = np.repeat(self.ids, size)
         return table
 
+    def relax(self, table: np.ndarray) -> np.ndarray:
+        """Length of the piece that begins at each place of a word, 0 if none
+        does, from the word's rows of the edge table."""
+        n = len(table)
+        size, before, queue = [1] * n, list(range(-1, n - 1)), []
+
+        def offer(i: int) -> None:
+            j = i + size[i]
+            if j < n and (length := size[i] + size[j]) <= self.longest and (piece := table[i, length]) >= 0:
+                heappush(queue, (-self.score[piece], i, length))
+
+        for i in range(n):
+            offer(i)
+        while queue:
+            _, i, length = heappop(queue)
+            j = i + size[i]
+            if not size[i] or j >= n or size[i] + size[j] != length:
+                continue  # one of the two has been joined since
+            size[i], size[j] = length, 0
+            if i + length < n:
+                before[i + length] = i
+            offer(i)
+            if before[i] >= 0:
+                offer(before[i])
+        return np.array(size)
+
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words one after another, and how many each word has."""
         text, sizes = "\n".join(words) + "\n", np.array([len(w) for w in words])
@@ -76,6 +106,12 @@ class Model:
         owner = np.repeat(np.arange(len(words)), sizes)
         start = np.arange(len(owner)) + owner  # one line feed after each word before
         end = start + 1
+        first, stays = np.cumsum(sizes) - sizes, np.ones(len(start), bool)
+        for k in np.flatnonzero(sizes > LONG):
+            part = slice(first[k], first[k] + sizes[k])
+            length = self.relax(table[start[part]])
+            end[part], stays[part] = start[part] + length, length > 0
+        start, end, owner = start[stays], end[stays], owner[stays]
         score = np.r_[self.score, -np.inf]
         active = np.ones(len(start), bool)
         while True:

@@ -2,7 +2,9 @@
 
 import os
 import random
+import time
 
+import numpy as np
 from sentencepiece import SentencePieceProcessor
 
 from flickfit.llm import packing, pieces
@@ -26,3 +28,15 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark):
              if r.ids != library.encode(texts[r.doc_id] or "") or r.text != (texts[r.doc_id] or "").replace("▁", " ")]
     assert wrong == []
     assert pieces.encode(table.limit(0), PATH()).count() == 0
+
+
+def test_long_texts_without_spaces():
+    known, model, rng = SentencePieceProcessor(model_file=PATH()), pieces.Model(PATH()), random.Random(17)
+    texts = ["".join(rng.choices("etaoinshrdlu", k=200_000)), "ab" * 500 + "a" * 1000, "日本語の文章" * 30 + "x" * 49,
+             "".join(rng.choices("abcdeéß.,-漢字", k=3000))]
+    began = time.monotonic()
+    ids, counts = model.encode_words(["▁" + t for t in texts])
+    assert time.monotonic() - began < 60
+    assert counts.sum() == len(ids)
+    for text, own in zip(texts, np.split(ids, np.cumsum(counts)[:-1])):
+        assert own.tolist() == known.encode(text)
