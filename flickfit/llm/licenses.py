@@ -3,7 +3,8 @@
 A text is read in overlapping windows, sized for each group of notices of
 similar length.  A window that holds enough of a notice shares a band of
 MinHash values with it almost surely; the notices retrieved are then checked
-for the share of their five-word shingles that the window contains.
+for the share of their five-word shingles that the window contains.  Where
+similar notices are found in one place, the one that fits best is meant.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 WORDS, CONTAINED, CERTAINTY = 5, 0.8, 0.999
@@ -31,8 +32,16 @@ NOTICES = [
             "General Public License as published by the Free Software Foundation"),
     ("LGPL", "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
              "published by the Free Software Foundation"),
+    ("AGPL", "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
+             "published by the Free Software Foundation"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
+                     "or promote products derived from this software without specific prior written permission."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                "License 2.0"),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring "
+                "rights to this work."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
@@ -60,6 +69,17 @@ def _rare_words(shingles: list[str]) -> list[str]:
     return chosen
 
 
+def _families(notices: list[list[str]]) -> list[int]:
+    """A number for each notice, the same for notices that share half of the
+    shingles of the shorter one."""
+    family = list(range(len(notices)))
+    for i, a in enumerate(notices):
+        for j, b in enumerate(notices[:i]):
+            if 2 * len(set(a) & set(b)) >= min(len(a), len(b)):
+                family = [family[j] if f == family[i] else f for f in family]
+    return family
+
+
 def _classes(notices) -> list[dict]:
     """Notices grouped by length, with the windows and bands that find them."""
     groups: list[list] = []
@@ -92,7 +112,8 @@ def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Returns one row for each document and licence: id_col, license,
     containment (the largest share of a notice's shingles in one window, 0.8
     or more), first_word (number of the window's first word, from 0) and
-    windows.  Case and punctuation do not count.  Texts that are null, empty
+    windows.  Of similar notices found within a window's length of each other,
+    only those that fit best count.  Case and punctuation do not count.  Texts that are null, empty
     or under five words hold nothing; repeated ids are summed up as one.
     """
     spark: SparkSession = docs.sparkSession
@@ -114,14 +135,18 @@ def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     windows = windows.select("id", "at", "kind.number", "kind.bands", shingles.alias("shingles"))
     keyed = windows.select("*", F.explode(_bands(F.col("shingles"), F.col("number"), F.col("bands"))).alias("key"))
 
+    templates = [(name, s, c["number"], c["bands"]) for c in classes for name, s in c["notices"]]
     templates = spark.createDataFrame(
-        [(name, s, c["number"], c["bands"]) for c in classes for name, s in c["notices"]],
-        "license string, notice array<string>, number int, bands int")
-    templates = templates.select("license", "notice", F.explode(
+        [(*t, f) for t, f in zip(templates, _families([t[1] for t in templates]))],
+        "license string, notice array<string>, number int, bands int, family int")
+    templates = templates.select("license", "notice", "family", F.explode(
         _bands(F.col("notice"), F.col("number"), F.col("bands"))).alias("key"))
     share = F.size(F.array_intersect("notice", "shingles")) / F.size("notice")
-    found = keyed.join(F.broadcast(templates), "key").select("id", "license", "at", share.alias("share"))
-    return (found.where(F.col("share") >= CONTAINED).groupBy("id", "license")
+    found = keyed.join(F.broadcast(templates), "key").select("id", "license", "family", "at", share.alias("share"))
+    reach = max(c["size"] for c in classes)
+    near = Window.partitionBy("id", "family").orderBy("at").rangeBetween(-reach, reach)
+    found = found.where(F.col("share") >= CONTAINED).withColumn("best", F.max("share").over(near))
+    return (found.where("share = best").groupBy("id", "license")
             .agg(F.max("share").alias("containment"), F.min("at").cast("bigint").alias("first_word"),
                  F.count_distinct("at").alias("windows"))
             .withColumnRenamed("id", id_col))

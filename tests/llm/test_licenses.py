@@ -28,3 +28,15 @@ def test_finds_whole_and_edited_notices(spark):
                   for name, shingles in ((n, licenses._shingles(t)) for n, t in licenses.NOTICES) if name == r.license]
         assert max(shares) >= r.containment >= 0.8
     assert licenses.find_notices(docs.limit(0)).count() == 0
+
+
+def test_similar_notices_give_only_their_own_name(spark):
+    start, end = "is free software; you can redistribute it and/or modify it under the terms of the GNU", "as published by the Free Software Foundation"
+    texts = {"GPL": f"This program {start} General Public License {end}, version 3", "LGPL": f"This library {start} Lesser General Public License {end}.",
+             "AGPL": f"This program {start} Affero General Public License {end}, either version 3"}
+    names = [*texts, "GPL", "LGPL"]
+    rows = [(k, "a stone by the river " * k + texts[n] + " and so on" * 20) for k, n in enumerate(names)]
+    rows.append((9, texts["GPL"] + " one more word" * 60 + " " + texts["AGPL"]))  # far apart, both count
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {(r.doc_id, r.license) for r in licenses.find_notices(docs).collect()}
+    assert found == set(enumerate(names)) | {(9, "GPL"), (9, "AGPL")}
