@@ -18,18 +18,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Keys whose level count does not grow with the data (release years and
-# genre names); their effect tables are broadcast.  Movie and user tables
-# are left to the optimizer's measured-size decision.
-BOUNDED_KEYS = ("year", "genres")
 
+def lookup(rows: DataFrame, table: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Left-join ``columns`` of ``table`` to ``rows`` on ``key``, NULL matching NULL.
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, columns: list[str],
-           broadcast: bool = False) -> DataFrame:
-    """Left-join ``columns`` of ``table`` to ``rows`` on ``key``, NULL matching NULL."""
+    Written effect tables have a known size, by which Spark broadcasts the
+    small ones and shuffles for the others; nothing is hinted."""
     dim = table.select(F.col(key).alias("_lk"), *columns)
-    if broadcast:
-        dim = F.broadcast(dim)
     return rows.join(dim, rows[key].eqNullSafe(dim["_lk"]), "left").drop("_lk")
 
 
@@ -56,8 +51,7 @@ class EffectModel:
         out = rows
         for i, (key, table) in enumerate(zip(self.keys, self.tables)):
             col = f"_b{i}"
-            out = lookup(out, table.withColumnRenamed("effect", col), key, [col],
-                         broadcast=key in BOUNDED_KEYS)
+            out = lookup(out, table.withColumnRenamed("effect", col), key, [col])
             pred = pred + F.col(col)
         return out.withColumn(name, pred).drop(*[f"_b{i}" for i in range(len(self.keys))])
 
@@ -77,8 +71,7 @@ def fit_effects(rows: DataFrame, keys: list[str], penalties, mu: float,
         tables.append(table)
         if i + 1 < len(keys):
             col = f"_b{i}"
-            cur = lookup(cur, table.withColumnRenamed("effect", col), key, [col],
-                         broadcast=key in BOUNDED_KEYS)
+            cur = lookup(cur, table.withColumnRenamed("effect", col), key, [col])
             residual = residual - F.col(col)
     return EffectModel(mu, list(keys), list(penalties), tables)
 

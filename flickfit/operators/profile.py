@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flickfit.operators.quantiles import quantiles
+from flickfit.operators.quantiles import column_quantiles
 
 NUMERIC = ("bigint", "int", "double", "float", "smallint", "tinyint")
 SUMMARY_SCHEMA = ("column_name string, n bigint, n_missing bigint, min double, q1 double, "
@@ -49,10 +49,10 @@ def _summary(df: DataFrame, quartiles: dict) -> DataFrame:
 
 def column_summary(df: DataFrame) -> DataFrame:
     """Per column: rows, NULLs, and for numeric columns min, exact
-    interpolated quartiles, mean and max (NULL for text columns)."""
-    types = dict(df.dtypes)
-    q = {c: quantiles(df, c, [0.25, 0.5, 0.75]) for c in df.columns if types[c] in NUMERIC}
-    return _summary(df, q)
+    interpolated quartiles, mean and max (NULL for text columns).  All
+    columns share each scan of the table."""
+    numeric = [c for c, kind in df.dtypes if kind in NUMERIC]
+    return _summary(df, column_quantiles(df, numeric, [0.25, 0.5, 0.75]))
 
 
 def approx_column_summary(df: DataFrame, accuracy: int = APPROX_ACCURACY) -> DataFrame:

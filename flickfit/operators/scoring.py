@@ -31,8 +31,8 @@ def movie_profile(catalog: DataFrame, model: EffectModel) -> DataFrame:
     cat = catalog.select("movieId", release_year("title").alias("year"),
                          F.posexplode_outer(F.split("genres", r"\|", -1)).alias("_pos", "genres"))
     cat = lookup(cat, movie, "movieId", ["_bm"])
-    cat = lookup(cat, year, "year", ["_by"], broadcast=True)
-    cat = lookup(cat, genre, "genres", ["_bg"], broadcast=True)
+    cat = lookup(cat, year, "year", ["_by"])
+    cat = lookup(cat, genre, "genres", ["_bg"])
     return cat.groupBy("movieId").agg(
         F.sort_array(F.collect_list(F.struct(
             F.col("_pos"), F.col("_bm"), F.col("_by"), F.col("_bg")))).alias("_genre_rows"))

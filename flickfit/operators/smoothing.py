@@ -1,7 +1,7 @@
 """Local quadratic smoothing (LOESS, degree 2, tricube weights).
 
 The input is a small table of points, one per distinct x (for instance one
-mean rating per release year).  The points are gathered into one array row,
+mean rating per release year).  The points of a group are gathered into one array row,
 which is bounded by the number of distinct x values, and every point
 evaluates its own weighted least-squares quadratic with higher-order array
 functions: no join and no pair table.  The quadratic is centred on the
@@ -10,7 +10,9 @@ evaluation point, so the fit is its intercept, solved in closed form.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 Z_95 = 1.959963984540054   # two-sided 95% normal quantile
@@ -28,12 +30,18 @@ def _moment(k: int, with_y: bool):
     return term
 
 
-def _local_fits(points: DataFrame, x: str, y: str, span: float) -> DataFrame:
-    pts = points.select(F.col(x).cast("double").alias("px"), F.col(y).cast("double").alias("py"),
+def _local_fits(points: DataFrame, x: str, y: str, span: float, by: Sequence[str], grid: int | None) -> DataFrame:
+    """One row per evaluation point; ``_i`` is the place of an observed point
+    among ``pts`` and NULL for a point of the grid."""
+    pts = points.select(*by, F.col(x).cast("double").alias("px"), F.col(y).cast("double").alias("py"),
                         F.col(x).alias("_x")).where(F.col("px").isNotNull())
-    gathered = pts.agg(F.collect_list(F.struct("px", "py")).alias("pts"),
-                       F.collect_list("_x").alias("xs"))
-    rows = gathered.select("pts", F.posexplode("xs").alias("_i", x))
+    gathered = pts.groupBy(*by).agg(F.collect_list(F.struct("px", "py")).alias("pts"), F.collect_list("_x").alias("xs"))
+    rows = gathered.select(*by, "pts", F.posexplode("xs").alias("_i", x))
+    if grid is not None:
+        lo, hi = F.array_min("xs").cast("double"), F.array_max("xs").cast("double")
+        places = F.transform(F.sequence(F.lit(0), F.lit(grid - 1)), lambda i: lo + (hi - lo) * i / max(grid - 1, 1))
+        between = gathered.where(F.size("xs") > 0).select(*by, "pts", F.lit(None).cast("int").alias("_i"), F.explode(places).alias(x))
+        rows = rows.withColumn(x, F.col(x).cast("double")).unionByName(between)
     rows = rows.withColumn("ex", F.col(x).cast("double"))
     n = F.size("pts")
     q = F.floor(F.lit(span) * n).cast("int")
@@ -65,42 +73,43 @@ def _local_fits(points: DataFrame, x: str, y: str, span: float) -> DataFrame:
     return rows.withColumn("fit", fit)
 
 
-def loess(points: DataFrame, x: str = "year", y: str = "avg_rating", span: float = 0.75) -> DataFrame:
-    """``(x, fit)`` at every point with a non-NULL x.
+def _wanted(rows: DataFrame, grid: int | None) -> DataFrame:
+    return rows if grid is None else rows.where(F.col("_i").isNull())
+
 
-    For n points and q = floor(span * n), h is the distance to the q-th
-    nearest point (the point itself included) and point j weighs
-    (1 - (d_j/h)^3)^3 when d_j < h.  The fit is NULL when fewer than three
-    points carry weight.  Points on an exact quadratic are reproduced.
+def loess(points: DataFrame, x: str = "year", y: str = "avg_rating", span: float = 0.75,
+          by: Sequence[str] = (), grid: int | None = None) -> DataFrame:
+    """``(*by, x, fit)`` at every point with a non-NULL x, or at ``grid``
+    equally spaced places from the least to the greatest x.
+
+    Each group of ``by`` is fitted on its own.  For n points and
+    q = floor(span * n), h is the distance to the q-th nearest point (an
+    observed point counts itself) and point j weighs (1 - (d_j/h)^3)^3 when
+    d_j < h.  The fit is NULL when fewer than three points carry weight.
+    Points on an exact quadratic are reproduced.
     """
-    return _local_fits(points, x, y, span).select(x, "fit")
+    return _wanted(_local_fits(points, x, y, span, by, grid), grid).select(*by, x, "fit")
 
 
 def loess_band(points: DataFrame, x: str = "year", y: str = "avg_rating", span: float = 0.75,
-               z: float = Z_95) -> DataFrame:
-    """``(x, fit, se, lower, upper)``: the fit with a pointwise band.
+               z: float = Z_95, by: Sequence[str] = (), grid: int | None = None) -> DataFrame:
+    """``(*by, x, fit, se, lower, upper)``: the fit with a pointwise band.
 
     The fit at a point is a linear combination sum_j l_j y_j of the
-    observations (its equivalent kernel).  The residual variance is
-    RSS / (n - 2 tr(L) + tr(L'L)) and se = sigma * ||l||; the band is
-    fit -/+ z * se with the normal quantile z (95% by default).
+    observations (its equivalent kernel).  The residual variance of a group is
+    RSS / (n - 2 tr(L) + tr(L'L)) over its observed points, and
+    se = sigma * ||l||; the band is fit -/+ z * se with the normal quantile z
+    (95% by default).
     """
-    rows = _local_fits(points, x, y, span)
+    rows = _local_fits(points, x, y, span, by, grid)
     kernel = F.transform("z", lambda e: e["w"] * (F.col("c00") + F.col("c01") * (e["p"]["px"] - F.col("ex"))
                                                   + F.col("c02") * F.pow(e["p"]["px"] - F.col("ex"), 2)))
-    rows = rows.withColumn("l", kernel)
-    rows = rows.withColumn("l2", F.aggregate(F.transform("l", lambda v: v * v), F.lit(0.0), lambda a, b: a + b))
-    rows = rows.withColumn("lii", F.element_at("l", F.col("_i") + 1))
-    own_y = F.element_at("pts", F.col("_i") + 1)["py"]
-    rows = rows.withColumn("res2", F.pow(own_y - F.col("fit"), 2))
-    totals = rows.agg(F.sum("res2").alias("rss"), F.sum("lii").alias("trL"), F.sum("l2").alias("trLL"),
-                      F.count(F.lit(1)).alias("m"))
-    dof = F.col("m") - 2 * F.col("trL") + F.col("trLL")
-    sigma = F.when(dof > 0, F.sqrt(F.col("rss") / dof))
-    sig = totals.select(sigma.alias("sigma"))
-    out = rows.select(x, "fit", "l2", F.lit(1).alias("_one")).join(
-        F.broadcast(sig.withColumn("_one", F.lit(1))), "_one")
-    se = F.col("sigma") * F.sqrt("l2")
-    return out.select(x, "fit", se.alias("se"), (F.col("fit") - F.lit(z) * se).alias("lower"),
-                      (F.col("fit") + F.lit(z) * se).alias("upper"))
-
+    rows = rows.withColumn("l", kernel).withColumn("l2", _sum("l", lambda v: v * v))
+    own_y = F.get("pts", F.col("_i"))["py"]
+    observed = Window.partitionBy(*by)  # a group has one row for each distinct x and place of the grid
+    rss = F.sum(F.pow(own_y - F.col("fit"), 2)).over(observed)
+    dof = F.sum(F.when(F.col("_i").isNotNull(), 1 - 2 * F.get("l", F.col("_i")) + F.col("l2"))).over(observed)
+    se = F.when(dof > 0, F.sqrt(rss / dof)) * F.sqrt("l2")
+    out = _wanted(rows.select(*by, x, "_i", "fit", se.alias("se")), grid)
+    return out.select(*by, x, "fit", "se", (F.col("fit") - F.lit(z) * F.col("se")).alias("lower"),
+                      (F.col("fit") + F.lit(z) * F.col("se")).alias("upper"))

@@ -155,8 +155,8 @@ def stratified_holdout(df: DataFrame, target: str = "rating",
                .withColumn("_take", F.greatest(F.lit(0), F.least("_m", F.col("_need") - F.col("_before"))))
                .select("stratum", "_key", "_m", "_take"))
     # at most one row per key of the final buckets, whose sizes are known;
-    # kept, because it is read twice (straddle test and the final flags)
-    decided = decided.persist()
+    # written, because it is read twice (straddle test and the final flags)
+    decided = decided.checkpoint()
     has_straddle = decided.where((F.col("_take") > 0) & (F.col("_take") < F.col("_m"))).limit(1).count() > 0
     if sum(cnt for _, _, cnt in final.values()) <= BROADCAST_ROWS:
         decided = F.broadcast(decided)
@@ -182,8 +182,9 @@ def stratified_holdout(df: DataFrame, target: str = "rating",
     if not has_straddle:
         return plain.select(*cols)
 
-    # 3. number the copies of a straddling key without gathering them
-    split = flagged.where(straddle).withColumn("_pid", F.spark_partition_id())
+    # 3. number the copies of a straddling key without gathering them; they are
+    #    written first, so a repeated task cannot move a copy to another partition
+    split = flagged.where(straddle).withColumn("_pid", F.spark_partition_id()).checkpoint()
     local_w = Window.partitionBy("stratum", "_pid").orderBy(*[F.col(c) for c in df.columns])
     numbered = split.withColumn("_local", F.row_number().over(local_w))
     per_part = split.groupBy("stratum", "_pid").agg(F.count("*").alias("_c"))

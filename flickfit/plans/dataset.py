@@ -1,8 +1,8 @@
 """Training and validation sets.
 
-The split is built once per input and session: enrich the valid ratings
-with title, genres and release year, draw the stratified holdout, move
-cold-start rows back to training, and write
+The split is built once per input and session: draw the stratified holdout
+from the valid ratings, move cold-start rows back to training, attach title,
+genres and release year, and write
 
 * the split rows (``split=train`` and ``split=validation`` partitions, with
   ``stratum`` and ``held_out`` kept for inspection),
@@ -86,11 +86,10 @@ def build_split(spark: SparkSession, ratings: DataFrame, catalog: DataFrame,
     """Build and write the training and validation tables."""
     valid = valid_ratings(ratings).select("userId", "movieId", "rating", "timestamp")
     breaks = quartile_breaks(valid)
-    enriched = enrich(valid, with_release_year(catalog), attributes=("title", "genres", "year"))
     # written once: the repair reads the flags several times
-    flagged = ws.write(stratified_holdout(enriched, p=p, seed=seed, breaks=breaks), "holdout_rows")
-    repaired = cold_start_repair(flagged)
-    rows = repaired.withColumn(
+    flagged = ws.write(stratified_holdout(valid, p=p, seed=seed, breaks=breaks), "holdout_rows")
+    enriched = enrich(cold_start_repair(flagged), with_release_year(catalog), attributes=("title", "genres", "year"))
+    rows = enriched.withColumn(
         "split", F.when(F.col("warm"), F.lit("validation")).otherwise(F.lit("train"))
     ).select(*SPLIT_COLUMNS, "stratum", "held_out", "split")
     rows_path = ws.save(rows, "split_rows", partition_by=["split"])

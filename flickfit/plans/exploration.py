@@ -25,11 +25,13 @@ from flickfit.operators.smoothing import loess, loess_band
 from flickfit.operators.split import QUARTILES, valid_ratings
 from flickfit.plans import models
 from flickfit.plans.dataset import SPLIT_COLUMNS, TRAINING_SPLIT_SQL, split_for
+from flickfit.plans.workspace import Workspace
 from flickfit.sources.tables import read_catalog, read_ratings
 
 # The genres the selected trend shows by default.
 TREND_GENRES = ["War", "Sci-Fi", "Animation", "Western"]
 TREND_AFTER = 1930
+TREND_POINTS = 80
 TOP_K = 10
 PREVIEW_ROWS = 6
 
@@ -228,9 +230,15 @@ def user_effect_histogram(spark, folder):
 # ---------------------------------------------------------------- trends
 
 def genre_year_counts(spark, folder):
-    """Exploded training rows per release year and genre, complete rows only."""
-    rows = _train_x(spark, folder).select(*SPLIT_COLUMNS).dropna(how="any")
-    return rows.groupBy("year", "genres").agg(F.count(F.lit(1)).alias("n"))
+    """Exploded training rows per release year and genre, complete rows only.
+
+    The counts are stored once; the jobs below read them several times."""
+    st = split_for(spark, folder)
+    if "genre_year_counts" not in st.memo:
+        texts = st.train.dropna(how="any").groupBy("year", "genres").agg(F.count("*").alias("_n"))
+        counts = explode(texts).groupBy("year", "genres").agg(F.sum("_n").alias("n"))
+        st.memo["genre_year_counts"] = Workspace(spark).write(counts, "genre_year_counts")
+    return st.memo["genre_year_counts"]
 
 
 def genre_levels(spark, folder):
@@ -277,6 +285,15 @@ def rating_trend_band(spark, folder):
     return loess_band(points, "year", "avg_rating", 0.75)
 
 
+def genre_rating_trends(spark, folder):
+    """For every genre, the smoothed mean rating of its titles by release year
+    with a 95% band, at 80 places from its first to its last year."""
+    texts = _train(spark, folder).where("year is not null").groupBy("year", "genres").agg(
+        F.sum("rating").alias("_s"), F.count("*").alias("_n"))
+    points = explode(texts).groupBy("genres", "year").agg((F.sum("_s") / F.sum("_n")).alias("avg_rating"))
+    return loess_band(points, "year", "avg_rating", 0.75, by=["genres"], grid=TREND_POINTS)
+
+
 def genre_rating_stats(spark, folder):
     """Per genre: count, mean rating, standard error and mean -/+ 2 se,
     ranked by ascending mean."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from flickfit.operators.densify import densify
 from flickfit.operators.histogram import histogram
 from flickfit.operators.profile import approx_column_summary, column_summary, distinct_counts
-from flickfit.operators.quantiles import order_statistics, quantiles
+from flickfit.operators.quantiles import column_quantiles, order_statistics, quantiles
 from flickfit.operators.ranking import global_row_number
 from flickfit.operators.smoothing import loess, loess_band
 from flickfit.plans.quality import current_ratings, merge_delivered
@@ -53,13 +53,25 @@ def test_quantiles_match_numpy(spark):
     probs = [0, 0.1, 0.25, 0.5, 0.75, 0.99, 1]
     got = quantiles(df, "x", probs)
     assert got == pytest.approx(list(np.quantile(clean, probs)), rel=1e-12, abs=1e-9)
-    ranks = order_statistics(df, "x", [1, 500, 2000])
+    ranks = order_statistics(df, {"x": [1, 500, 2000]})["x"]
     srt = np.sort(clean)
     assert ranks == {1: srt[0], 500: srt[499], 2000: srt[1999]}
     four = spark.createDataFrame([(v,) for v in (1.0, 2.0, 4.0, 5.0)], "x double")
     assert quantiles(four, "x", [0.25, 0.5, 0.75]) == [1.75, 3.0, 4.25]
 
 
+def test_quantiles_of_several_columns(spark):
+    rnd = random.Random(3)
+    rows = [(rnd.randrange(10**12), rnd.choice([None, float("nan"), 1.0, 2.0, 3.5]), None) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "stamp bigint, stars double, nothing double")
+    probs = [0, 0.25, 0.5, 0.75, 0.999, 1]
+    got = column_quantiles(df, ["stamp", "stars", "nothing"], probs)
+    assert got["stamp"] == pytest.approx(list(np.quantile([r[0] for r in rows], probs)), rel=1e-12)
+    assert got["stars"] == list(np.quantile([r[1] for r in rows if r[1] is not None and r[1] == r[1]], probs))
+    assert got["nothing"] == [None] * 6
+    assert column_quantiles(df.limit(0), ["stamp"], [0.5]) == {"stamp": [None]}
+
+
 def test_global_row_number_matches_sort(spark):
     rnd = random.Random(4)
     rows = [(i, rnd.randint(0, 30)) for i in range(300)]
@@ -107,6 +119,44 @@ def test_loess_reproduces_a_quadratic(spark):
         assert r["se"] == pytest.approx(0.0, abs=1e-6)
 
 
+def _brute_band(xs, ys, places, span=0.75):
+    """Fit and standard error at ``places`` from the weights of all points."""
+    xs, ys = np.array(xs, float), np.array(ys)
+
+    def weights(x):
+        d = np.abs(xs - x)
+        h = np.sort(d)[math.floor(span * len(xs)) - 1]
+        w = np.where(d < h, (1 - (d / h) ** 3) ** 3, 0.0)
+        powers = np.vander(xs - x, 3, increasing=True)
+        return np.linalg.solve(powers.T @ (w[:, None] * powers), powers.T * w)[0]
+    smoother = np.array([weights(x) for x in xs])
+    free = len(xs) - 2 * np.trace(smoother) + np.sum(smoother ** 2)
+    sigma = math.sqrt(np.sum((ys - smoother @ ys) ** 2) / free)
+    return {x: (weights(x) @ ys, sigma * np.linalg.norm(weights(x))) for x in places}
+
+
+def test_loess_band_by_group_and_on_a_grid(spark):
+    rnd = random.Random(6)
+    groups = {name: [(x, 3 + 0.02 * (x - 1960) + rnd.gauss(0, 0.3)) for x in sorted(rnd.sample(range(1930, 2009), n))]
+              for name, n in (("Drama", 50), (None, 12))}
+    rows = [(name, x, y) for name, points in groups.items() for x, y in points] + [("War", 1950, 3.0), ("War", None, 2.0)]
+    df = spark.createDataFrame(rows, "genres string, year int, avg_rating double")
+    for grid in (None, 9):
+        band = loess_band(df, by=["genres"], grid=grid).collect()
+        fits = {(r.genres, r.year): r.fit for r in loess(df, by=["genres"], grid=grid).collect()}
+        for name, points in groups.items():
+            xs, ys = zip(*points)
+            places = xs if grid is None else [float(x) for x in np.linspace(xs[0], xs[-1], grid)]
+            expected = _brute_band(xs, ys, places)
+            got = {r.year: r for r in band if r.genres == name}
+            assert sorted(got) == pytest.approx(sorted(expected))
+            for (x, (fit, se)), (_, r) in zip(sorted(expected.items()), sorted(got.items())):
+                assert (r.fit, r.se) == pytest.approx((fit, se), abs=1e-8)
+                assert r.upper - r.lower == pytest.approx(2 * 1.959963984540054 * se, abs=1e-8)
+                assert fits[(name, r.year)] == r.fit
+        assert all(r.fit is None and r.se is None for r in band if r.genres == "War")
+
+
 def test_current_rating_rules(spark):
     import datetime as dt
     t0 = dt.datetime(2000, 1, 1)
