@@ -66,10 +66,9 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten nearest codes of every hundredth embedding, among all."""
-    codes = _table(spark, folder, "embeddings").select(
-        F.col("vec_id").alias("id"), neighbours.sign_code(F.col("embedding")).alias("code"))
-    return neighbours.nearest_codes(codes, codes.where("id % 100 = 0"), k=10)
+    """The ten embeddings most similar to every hundredth one, among all."""
+    vectors = _table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return neighbours.nearest_vectors(vectors, vectors.where("id % 100 = 0"), k=10)
 
 
 def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:

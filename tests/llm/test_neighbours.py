@@ -2,7 +2,7 @@
 
 import random
 
-from pyspark.sql import functions as F
+import numpy as np
 
 from flickfit.llm import neighbours
 
@@ -35,12 +35,37 @@ def test_matches_all_distances(spark, monkeypatch):
     assert neighbours.nearest_codes(table(rows).limit(0), table(queries), 7).count() == 0
 
 
-def test_sign_codes(spark):
-    rng = random.Random(15)
-    vectors = [None, [], [1.0], [rng.uniform(-1, 1) for _ in range(64)], [rng.uniform(-1, 1) for _ in range(200)],
-               [float("nan"), None, 2.0]]
-    found = [r.c for r in spark.createDataFrame([(i, v) for i, v in enumerate(vectors)], "i int, v array<float>")
-             .orderBy("i").select(neighbours.sign_code(F.col("v")).alias("c")).collect()]
-    clean = [[0.0 if x is None or x != x else x for x in v or []] for v in vectors]
-    expected = [sum(1 << i for i in range(64) if sum(v[i::64]) > 0) if v else None for v in clean]
-    assert [None if c is None else c % 2**64 for c in found] == expected
+def cosine_neighbours(vectors, queries, k):
+    """Ids of the most similar vectors by all cosines."""
+    ids, units = np.array(list(vectors)), np.array(list(vectors.values()))
+    units = units / np.linalg.norm(units, axis=1, keepdims=True)
+    out = {}
+    for q in queries:
+        order = np.argsort(-(units @ units[list(ids).index(q)]), kind="stable")
+        out[q] = [int(i) for i in ids[order] if i != q][:k]
+    return out
+
+
+def test_recall_of_true_neighbours(spark):
+    rng = np.random.default_rng(16)
+    vectors = {i: v for i, v in enumerate(rng.normal(size=(6000, 64)))}  # random vectors are the hardest case
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "id bigint, vector array<double>")
+    queries = [i for i in vectors if i % 200 == 0]
+    found = {}
+    for r in neighbours.nearest_vectors(table, table.where("id % 200 = 0")).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.neighbour_id)
+        a, b = vectors[r.query_id], vectors[r.neighbour_id]
+        assert abs(r.similarity - a @ b / np.linalg.norm(a) / np.linalg.norm(b)) < 1e-6
+    true = cosine_neighbours(vectors, queries, 10)
+    assert {len(f) for f in found.values()} == {10}
+    assert sum(len(set(found[q]) & set(true[q])) for q in queries) >= 0.95 * 10 * len(queries)
+
+
+def test_odd_vectors(spark):
+    rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (2, [2.0, 0.0]), (3, [0.0, 1.0]), (4, [float("nan"), None]), (5, None), (6, []),
+            (None, [1.0, 1.0]), (7, [1.0, 0.0, 0.0]), (8, [-1e300, 1.0])]
+    table = spark.createDataFrame(rows, "id bigint, vector array<double>")
+    found = neighbours.nearest_vectors(table, table.where("id in (1, 4, 5)"), k=3).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.neighbour_id, round(r.similarity, 6)) for r in found] == [
+        (1, 2, 1.0), (1, 3, 0.0), (1, 4, 0.0), (4, 1, 0.0), (4, 2, 0.0), (4, 3, 0.0)]
+    assert neighbours.nearest_vectors(table.limit(0), table).count() == 0
