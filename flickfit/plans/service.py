@@ -35,6 +35,18 @@ def best_unseen(users: DataFrame, seen: DataFrame, movies: DataFrame, k: int) ->
         .withColumn("rank", (F.col("rank") + 1).cast("bigint"))
 
 
+def ranked_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue's titles that the final model knows, best first:
+    movieId, title, base (the prediction without the user's effect), position."""
+    model = fitted(spark, split_for(spark, folder), "final")
+    catalog = with_release_year(read_catalog(spark, folder))
+    tables = {key: model.table(key) for key in FULL if key != "userId"}
+    scored = predict_packed(catalog, tables, F.lit(model.mu), name="base").where("base is not null")
+    movies = global_row_number(scored.select("movieId", "title", "base"),
+                               [F.round("base", 9).desc(), F.col("movieId")], "position")
+    return Workspace(spark).write(movies, "ranked_movies")
+
+
 # ------------------------------------------------------------ query jobs
 
 def recommend_movies(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,12 +58,7 @@ def recommend_movies(spark: SparkSession, folder: str) -> DataFrame:
     """
     ws = Workspace(spark)
     model = fitted(spark, split_for(spark, folder), "final")
-    catalog = with_release_year(read_catalog(spark, folder))
-    tables = {key: model.table(key) for key in FULL if key != "userId"}
-    scored = predict_packed(catalog, tables, F.lit(model.mu), name="base").where("base is not null")
-    movies = global_row_number(scored.select("movieId", "title", "base"),
-                               [F.round("base", 9).desc(), F.col("movieId")], "position")
-    movies = ws.write(movies, "ranked_movies")
+    movies = ranked_movies(spark, folder)
     users = model.table("userId").select("userId", F.col("effect").alias("_user"))
     chosen = best_unseen(users, read_ratings(spark, folder).select("userId", "movieId"), movies, k=10)
     return ws.write(chosen.join(movies, "position").select(

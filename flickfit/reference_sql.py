@@ -7,12 +7,15 @@ The statements live beside the jobs; this module only gathers them.
 
 from __future__ import annotations
 
-from flickfit.plans import dataset, delivery, exploration, models, quality, service, validation
+from flickfit.plans import dataset, delivery, exploration, models, monitoring, quality, service, validation
 from flickfit.streaming import jobs as streaming
 
 
 def statements() -> dict[str, str]:
     return {
+        "error_by_segment": monitoring.ERROR_BY_SEGMENT_SQL,
+        "monitor_deliveries": monitoring.MONITOR_DELIVERIES_SQL,
+        "recommendation_quality": monitoring.RECOMMENDATION_QUALITY_SQL,
         "global_mean": models.GLOBAL_MEAN_SQL,
         "movie_effects": models.MOVIE_EFFECTS_SQL,
         "user_effects": models.USER_EFFECTS_SQL,
