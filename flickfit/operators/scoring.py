@@ -38,14 +38,16 @@ def movie_profile(catalog: DataFrame, model: EffectModel) -> DataFrame:
             F.col("_pos"), F.col("_bm"), F.col("_by"), F.col("_bg")))).alias("_genre_rows"))
 
 
-def score_requests(requests: DataFrame, catalog: DataFrame, model: EffectModel) -> DataFrame:
+def score_requests(requests: DataFrame, catalog: DataFrame, model: EffectModel,
+                   profile: DataFrame | None = None) -> DataFrame:
     """``(request_id, userId, movieId, pred)`` with half-star predictions.
 
     A request's prediction is the mean over its movie's genre rows of
     mu + movie + user + year + genre effect, rounded to the half star and
-    clamped; NULL when the movie or user is unknown to the model.
+    clamped; NULL when the movie or user is unknown to the model.  ``profile``
+    is a stored :func:`movie_profile`; without it, it is computed here.
     """
-    profile = movie_profile(catalog, model)
+    profile = movie_profile(catalog, model) if profile is None else profile
     user = model.table("userId").select("userId", F.col("effect").alias("_bu"))
     req = requests.select("request_id", "userId", "movieId")
     req = lookup(req, profile, "movieId", ["_genre_rows"])

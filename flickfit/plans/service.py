@@ -9,9 +9,11 @@ from flickfit.functions.rounding import clamp_stars, round_to_step
 from flickfit.operators.enrich import enrich, with_release_year
 from flickfit.operators.packed import attach, fit_packed, predict_packed
 from flickfit.operators.ranking import global_row_number
+from flickfit.operators.similar import similar_items
 from flickfit.plans import delivery
 from flickfit.plans.dataset import TRAINING_SPLIT_SQL, split_for
 from flickfit.plans.models import FINAL_PENALTY, FULL, _CLAMP, _FINAL_CTES, _effect_ctes, _predict_sql, fitted
+from flickfit.plans.quality import LATEST_RATINGS_SQL, current_ratings
 from flickfit.plans.workspace import Workspace
 from flickfit.sources.tables import read_catalog, read_ratings, read_requests
 
@@ -65,6 +67,12 @@ def recommend_movies(spark: SparkSession, folder: str) -> DataFrame:
         "userId", "rank", "movieId", "title", (F.col("base") + F.col("_user")).alias("score")), "recommendations")
 
 
+def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every movie the ten that the same users rate most alike; written as a table."""
+    ws = Workspace(spark)
+    return ws.write(similar_items(current_ratings(read_ratings(spark, folder)), ws, k=10, shrink=FINAL_PENALTY), "similar_movies")
+
+
 def refresh_model(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the delivered ratings and titles, refit the final model on all
     current ratings and answer the score requests.
@@ -104,6 +112,21 @@ SELECT userId, row_number() OVER (PARTITION BY userId ORDER BY round(score, 9) D
 FROM scored QUALIFY rank <= 10
 """
 
+SIMILAR_MOVIES_SQL = f"""
+WITH latest AS ({LATEST_RATINGS_SQL}), d AS (
+  SELECT userId, movieId, rating - avg(rating) OVER (PARTITION BY userId) AS dev FROM latest
+), pairs AS (
+  SELECT a.movieId, b.movieId AS similar_movieId, count(*) AS n_common,
+    sum(a.dev * b.dev) AS ab, sum(a.dev * a.dev) AS aa, sum(b.dev * b.dev) AS bb
+  FROM d a JOIN d b ON b.userId = a.userId AND b.movieId <> a.movieId GROUP BY a.movieId, b.movieId
+), alike AS (
+  SELECT *, round(ab / sqrt(aa * bb) * n_common / (n_common + 14), 9) AS similarity FROM pairs WHERE aa >= 1e-12 AND bb >= 1e-12
+)
+SELECT movieId, row_number() OVER (PARTITION BY movieId ORDER BY similarity DESC, similar_movieId) AS rank,
+  similar_movieId, similarity, n_common
+FROM alike WHERE similarity > 0 QUALIFY rank <= 10
+"""
+
 REFRESH_MODEL_SQL = f"""
 WITH ratings AS ({delivery.UPSERT_RATINGS_SQL}), titles AS ({delivery.INGEST_CATALOG_DELIVERY_SQL}), cat AS (
   SELECT movieId, unnest(CASE WHEN genres IS NULL THEN [NULL::VARCHAR] ELSE string_split(genres, '|') END) AS genres,

@@ -13,6 +13,7 @@ from flickfit.streaming import jobs as streaming
 
 def statements() -> dict[str, str]:
     return {
+        "similar_movies": service.SIMILAR_MOVIES_SQL,
         "error_by_segment": monitoring.ERROR_BY_SEGMENT_SQL,
         "monitor_deliveries": monitoring.MONITOR_DELIVERIES_SQL,
         "recommendation_quality": monitoring.RECOMMENDATION_QUALITY_SQL,

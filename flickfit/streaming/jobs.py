@@ -26,12 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flickfit.operators.scoring import score_requests
+from flickfit.operators.scoring import movie_profile, score_requests
 from flickfit.plans import models
 from flickfit.plans.dataset import split_for
 from flickfit.plans.delivery import (
     checked_rating_lines, rating_store, stored_valid,
 )
+from flickfit.plans.workspace import Workspace
 from flickfit.session import shared_dir
 from flickfit.sources.tables import read_catalog
 from flickfit.streaming.sources import stream_table
@@ -154,8 +155,10 @@ def windowed_daily_ratings(spark, folder):
 
 def run_scoring_stream(spark, requests: DataFrame, catalog: DataFrame, model, root: str, trigger=None):
     """Score arriving requests with a fitted model into an exactly-once
-    Parquet sink at ``root/out``."""
-    scored = score_requests(requests, catalog, model)
+    Parquet sink at ``root/out``.  The movies' profile is stored before the
+    stream starts, so micro-batches only look it up."""
+    profile = Workspace(spark).write(movie_profile(catalog, model), "movie_profile")
+    scored = score_requests(requests, catalog, model, profile)
     writer = (scored.writeStream.format("parquet").outputMode("append")
               .option("path", f"{root}/out")
               .option("checkpointLocation", f"{root}/checkpoint"))
