@@ -75,23 +75,32 @@ class SegmentIndex:
     def __init__(self, ids: np.ndarray, codes: np.ndarray):
         """``codes`` has one row of segments for each id."""
         self.ids, self.codes = ids, codes
+        self.copies = int(np.unique(ids, return_counts=True)[1].max())  # most codes of one id
         self.order = np.argsort(codes, axis=0, kind="stable")
         self.start = [np.r_[0, np.cumsum(np.bincount(p, minlength=1 << SEGMENT))] for p in codes.T]
 
     def nearest(self, code: np.ndarray, k: int, without: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places and distances of the codes of the k nearest ids, ties by least id."""
+        """Places and distances of the codes of the k nearest ids, ties by least id.
+
+        Once the first n segments were searched to radius r and the others to
+        r - 1, every code within segments * r + n - 1 bits has been seen."""
         seen = np.zeros(len(self.ids), bool)
+        enough, farthest = k * self.copies, None  # so many codes have k ids; the distance of the last of them
         for radius in range(SEGMENT + 1):
-            for s, part in enumerate(code):
-                value = int(part) ^ _masks(radius)
+            open_segments = len(code) if farthest is None else min(len(code), farthest - len(code) * radius + 1)
+            for s in range(open_segments):
+                value = int(code[s]) ^ _masks(radius)
                 first, size = self.start[s][value], self.start[s][value + 1] - self.start[s][value]
                 within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
                 seen[self.order[np.repeat(first, size) + within, s]] = True
             found = np.flatnonzero(seen & (self.ids != without))
             distance = np.bitwise_count(self.codes[found] ^ code).sum(axis=1, dtype=np.int64)
-            covered = len(code) * (radius + 1) - 1
-            if seen.all() or len(np.unique(self.ids[found[distance <= covered]])) >= k:
+            if len(found) >= enough:
+                farthest = int(np.partition(distance, enough - 1)[enough - 1])
+            if seen.all() or farthest is not None and farthest < len(code) * radius + open_segments:
                 break
+        if farthest is not None:
+            found, distance = found[distance <= farthest], distance[distance <= farthest]
         ranked = np.lexsort((self.ids[found], distance))
         _, first = np.unique(self.ids[found[ranked]], return_index=True)  # an id with several codes counts once
         best = ranked[np.sort(first)[:k]]

@@ -35,6 +35,23 @@ def test_matches_all_distances(spark, monkeypatch):
     assert neighbours.nearest_codes(table(rows).limit(0), table(queries), 7).count() == 0
 
 
+def test_index_of_long_codes_with_repeated_ids():
+    rng = np.random.default_rng(17)
+    codes = rng.integers(0, 1 << 16, (400, 5), dtype=np.uint16)
+    codes[100:200] = codes[0] ^ (1 << rng.integers(0, 16, (100, 5))).astype(np.uint16)
+    ids = rng.integers(0, 250, 400)
+    index = neighbours.SegmentIndex(ids, codes)
+    for i in range(0, 400, 9):
+        for k in (1, 6, 300):
+            least = {}
+            for j in range(400):
+                if ids[j] != ids[i]:
+                    d = int(np.bitwise_count(codes[i] ^ codes[j]).sum())
+                    least[ids[j]] = min(d, least.get(ids[j], 99))
+            places, distance = index.nearest(codes[i], k, ids[i])
+            assert list(zip(distance, ids[places])) == sorted((d, j) for j, d in least.items())[:k]
+
+
 def cosine_neighbours(vectors, queries, k):
     """Ids of the most similar vectors by all cosines."""
     ids, units = np.array(list(vectors)), np.array(list(vectors.values()))
