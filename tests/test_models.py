@@ -14,7 +14,7 @@ from flickfit.operators.effects import fit_effects
 from flickfit.operators.enrich import explode_genres
 from flickfit.operators.metrics import rmse
 from flickfit.operators.scoring import collapse_predictions
-from flickfit.operators.sweep import best_penalty, penalty_grid, sweep
+from flickfit.operators.sweep import best_penalty, cross_validate, penalty_grid, sweep
 from flickfit.plans.workspace import Workspace
 from flickfit.functions.rounding import clamp_stars, round_to_step
 
@@ -198,3 +198,26 @@ def test_cross_validation_matches_separate_fold_fits(spark):
         scores.append(rmse(model.predict(tune_rows)).first()["rmse"])
     row = next(r for r in out if r["lambda"] == 2.0)
     assert row["rmse"] == pytest.approx(sum(scores) / 5, rel=1e-9)
+
+
+class _RowCounts(Workspace):
+    """A workspace that notes how many rows each table has."""
+    def write(self, df, name):
+        table = super().write(df, name)
+        self.__dict__.setdefault("rows", {})[name] = table.count()
+        return table
+
+
+def test_cross_validation_stores_nothing_for_each_user(spark):
+    rng = np.random.default_rng(7)
+    rows = [(u, int(m), float(rng.integers(1, 11)) / 2, int(rng.integers(1, 6))) for u in range(600) for m in rng.integers(0, 9, 4)]
+    df = spark.createDataFrame(rows + [(1, None, 2.0, 3)], "userId bigint, movieId bigint, rating double, fold bigint")
+    ws = _RowCounts(spark)
+    whole = {(r["lambda"], r["fold"]): r for r in cross_validate(df, [0.0, 2.0], ws).collect()}
+    assert len(whole) == 10 and max(ws.rows.values()) < 600
+    for k in range(1, 6):
+        fit_rows, tune_rows = df.where(F.col("fold") != k), df.where(F.col("fold") == k)
+        model = fit_effects(fit_rows, ["movieId", "userId"], 2.0, fit_rows.agg(F.avg("rating")).first()[0])
+        expected = rmse(model.predict(tune_rows)).first()
+        assert whole[2.0, k]["n_scored"] == expected["n_scored"]
+        assert whole[2.0, k]["rmse"] == pytest.approx(expected["rmse"], rel=1e-9)
