@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flickfit.operators.packed import SEPARATOR, attach
+from flickfit.operators.ranking import global_row_number
 
 
 def _whole_users(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -55,11 +56,6 @@ def _whole_users(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table,
         yield table, begins(table)
 
 
-#: Penalties of one pass over the validation rows.  Residuals and effects lie side by side in its rows,
-#: and Spark compiles rows of up to 100 columns.
-CHUNK = 45
-
-
 def _fold_errors(rows: DataFrame, means: dict[int, float | None], penalties: tuple[list[float], list[float]],
                  parts: int, ws, name: str) -> DataFrame:
     """``(model, part, n_fit, n_held, points)``: what the effects of items and
@@ -134,72 +130,47 @@ def sweep(train: DataFrame, validation: DataFrame, mu: float, keys: list[str],
           name: str = "sweep", packed: bool = False) -> DataFrame:
     """``(lambda, rmse)`` for every penalty of ``grid``.
 
-    Every key uses the swept penalty unless ``fixed`` pins it to a value.
-    Each row equals a separate :func:`fit_effects` at that penalty, scored on
-    ``validation`` with NULL predictions skipped.  With ``packed``, the last key
-    is packed text and each row equals a fit and score on exploded rows.
+    ``keys`` are two or more.  Every key uses the swept penalty unless ``fixed``
+    pins it to a value.  Each row equals a separate :func:`fit_effects` at that
+    penalty, scored on ``validation`` with NULL predictions skipped.  With
+    ``packed``, the last key, the third or a later one, is packed text and each
+    row equals a fit and score on exploded rows.
     """
-    grid = [float(v) for v in grid]
-    parts = [_sweep_chunk(train, validation, mu, keys, grid[i:i + CHUNK], fixed or {}, target, ws, name, packed)
-             for i in range(0, len(grid), CHUNK)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _sweep_chunk(train, validation, mu, keys, values, fixed, target, ws, name, packed):
-    each = range(len(values))
-    penalties = {key: [float(fixed.get(key, v)) for v in values] for key in keys}
-    write = (lambda table, key: ws.write(table, f"{name}_{key}")) if ws is not None else (lambda table, key: table)
-    pieces = F.when(F.col(keys[-1]).isNull(), 1).otherwise(F.size(F.split(F.col(keys[-1]).cast("string"), SEPARATOR, -1)))
-    weight = pieces if packed else F.lit(1)
-    row_keys = keys[:-1] if packed else keys
-    left = [F.col(f"_left{j}") for j in each]
-
-    def after(rows: DataFrame, key: str, table: DataFrame) -> DataFrame:
-        """The rows with the effects of ``key`` taken from their residuals."""
-        rows = attach(rows, table, [key], "effect", "_b")
-        if key == keys[0]:  # one sum and count serve all penalties
-            return rows.select(*keys, "_w", *[
-                (F.col("_left") - F.col("_b.s") / (F.col("_b.n") + lam)).alias(f"_left{j}") for j, lam in enumerate(penalties[key])])
-        return rows.select(*keys, "_w", *[(left[j] - F.col(f"_b.b{j}")).alias(f"_left{j}") for j in each])
-
-    def shrunk(sums: DataFrame, key: str) -> DataFrame:
-        return sums.select(key, F.struct(*[
-            (F.col(f"s{j}") / (F.col("n") + lam)).alias(f"b{j}") for j, lam in enumerate(penalties[key])]).alias("effect"))
-
-    rows, held = (df.select(*keys, weight.alias("_w"), (F.col(target) - F.lit(mu)).alias("_left")) for df in (train, validation))
-    for key in row_keys:
-        if key == keys[0]:
-            table = rows.groupBy(key).agg(F.struct(F.sum(F.col("_w") * F.col("_left")).alias("s"), F.sum("_w").alias("n")).alias("effect"))
-        else:
-            table = shrunk(rows.groupBy(key).agg(F.sum("_w").alias("n"), *[F.sum(F.col("_w") * left[j]).alias(f"s{j}") for j in each]), key)
-        table = write(table, key)
-        held = after(held, key, table)
-        if key != keys[-1]:
-            rows = after(rows, key, table)
-
-    if packed:
-        tag = keys[-1]
-        piece = F.explode_outer(F.split(tag, SEPARATOR, -1)).alias(tag)
-        sums = rows.groupBy(tag).agg(F.count("*").alias("n"), *[F.sum(left[j]).alias(f"s{j}") for j in each])
-        sums = sums.select(piece, "n", *[f"s{j}" for j in each]).groupBy(tag).agg(
-            F.sum("n").alias("n"), *[F.sum(f"s{j}").alias(f"s{j}") for j in each])
-        table = write(shrunk(sums, tag), tag)
-        # the squares of (residual - effect) over all rows of a text, from the sums of its residuals and their squares
-        texts = held.groupBy(tag).agg(F.count(left[0]).alias("n"), *[
-            F.struct(F.sum(left[j]).alias("s"), F.sum(left[j] ** 2).alias("q")).alias(f"t{j}") for j in each])
-        texts = attach(texts.select(piece, "n", *[f"t{j}" for j in each]), table, [tag], "effect", "_b")
-        b = [F.col(f"_b.b{j}") for j in each]
-        scored = F.sum(F.when(F.col("_b").isNotNull(), F.col("n")))
-        errors = [F.sqrt(F.sum(F.col(f"t{j}.q") - 2 * b[j] * F.col(f"t{j}.s") + F.col("n") * b[j] ** 2) / F.nullif(scored, F.lit(0)))
-                  for j in each]
-        row = texts.agg(*[e.alias(f"r{j}") for j, e in enumerate(errors)])
+    grid, later = [float(v) for v in grid], keys[2:]
+    penalties = {key: [float((fixed or {}).get(key, v)) for v in grid] for key in keys}
+    weight = F.when(F.col(keys[-1]).isNull(), 1).otherwise(F.size(F.split(F.col(keys[-1]).cast("string"), SEPARATOR, -1))) \
+        if packed else F.lit(1)
+    rows, held = (df.select(*keys, weight.cast("double").alias("weight"), F.col(target).cast("double").alias("value"),
+                            F.lit(fold).cast("bigint").alias("fold")) for fold, df in enumerate((train, validation)))
+    rows, parts = rows.unionByName(held), 1
+    if later:
+        levels = global_row_number(rows.select(*later).distinct(), [F.col(k) for k in later], "part")
+        levels = levels.select(*later, (F.col("part") - 1).alias("part"))
+        if ws is not None:
+            levels = ws.write(levels, f"{name}_levels")
+        parts = levels.count()
+        rows = attach(rows, levels, later, "part", "part")
     else:
-        row = held.agg(*[F.sqrt(F.avg(left[j] ** 2)).alias(f"r{j}") for j in each])
-    return row.select(F.inline(F.array(*[
-        F.struct(F.lit(lam).alias("lambda"), F.col(f"r{j}").alias("rmse")) for j, lam in enumerate(values)])))
+        rows = rows.withColumn("part", F.lit(0).cast("bigint"))
+    rows = rows.select(F.col(keys[0]).alias("item"), F.col(keys[1]).alias("user"), "part", "weight", "value", "fold")
+    found = _fold_errors(rows, {1: mu}, (penalties[keys[0]], penalties[keys[1]]), parts, ws, name)
+    left = found.select("part", "n_fit", "n_held", F.inline("points"))
+    if later:
+        if packed:
+            levels = levels.withColumn(keys[-1], F.explode_outer(F.split(keys[-1], SEPARATOR, -1)))
+        left = left.join(levels, "part")
+    for key in later:
+        lam = F.element_at(F.array(*[F.lit(v) for v in penalties[key]]), F.col("point") + 1)
+        effects = left.where("n_fit > 0").groupBy("point", key).agg(F.sum("fit").alias("s"), F.sum("n_fit").alias("n"))
+        b = F.col("b")
+        left = attach(left, effects.select("point", key, (F.col("s") / (F.col("n") + lam)).alias("b")), ["point", key], "b", "b") \
+            .where("b is not null").select(
+                *later, "point", "n_fit", "n_held", (F.col("fit") - F.col("n_fit") * b).alias("fit"),
+                (F.col("held") - F.col("n_held") * b).alias("held"),
+                (F.col("squares") - 2 * b * F.col("held") + F.col("n_held") * b ** 2).alias("squares"))
+    scores = left.groupBy("point").agg(F.sum("squares").alias("squares"), F.sum("n_held").alias("n"))
+    points = train.sparkSession.createDataFrame(list(enumerate(grid)), "point int, lambda double")
+    return points.join(scores, "point", "left").select("lambda", _root_mean("squares", "n").alias("rmse"))
 
 
 def _root_mean(squares: str, n: str):

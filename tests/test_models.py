@@ -221,3 +221,21 @@ def test_cross_validation_stores_nothing_for_each_user(spark):
         expected = rmse(model.predict(tune_rows)).first()
         assert whole[2.0, k]["n_scored"] == expected["n_scored"]
         assert whole[2.0, k]["rmse"] == pytest.approx(expected["rmse"], rel=1e-9)
+
+
+def test_sweep_stores_nothing_for_each_user(spark):
+    rng = np.random.default_rng(8)
+    rows = [(None if u == 5 else u, int(m), float(rng.integers(1, 11)) / 2, 1990 + int(m) % 3, "Drama|War" if m % 2 else "Comedy")
+            for u in range(600) for m in rng.integers(0, 9, 40 if u == 7 else 4)]
+    train, valid = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(rows[::5], SCHEMA)
+    keys, ws = ["movieId", "userId", "year", "genres"], _RowCounts(spark)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")  # users lie across batches
+    try:
+        curve = {r["lambda"]: r["rmse"] for r in sweep(train, valid, 3.1, keys, [1.0, 4.0], ws=ws, packed=True).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert max(ws.rows.values()) < 600
+    for lam, found in curve.items():
+        model = fit_effects(explode_genres(train), keys, lam, 3.1)
+        assert found == pytest.approx(rmse(model.predict(explode_genres(valid))).first()["rmse"], abs=1e-9)
