@@ -239,3 +239,18 @@ def test_sweep_stores_nothing_for_each_user(spark):
     for lam, found in curve.items():
         model = fit_effects(explode_genres(train), keys, lam, 3.1)
         assert found == pytest.approx(rmse(model.predict(explode_genres(valid))).first()["rmse"], abs=1e-9)
+
+
+def test_four_effect_model_is_fitted_without_exploded_training_rows(spark):
+    from dataclasses import replace
+    from flickfit.plans.dataset import split_for
+    from flickfit.plans.models import FINAL_PENALTY, FULL, fitted
+    from tests.conftest import data_dir
+    st = split_for(spark, data_dir("sf0.001"))
+    packed_only = replace(st, paths={k: v for k, v in st.paths.items() if k != "train_exploded"}, memo={})
+    model, expected = fitted(spark, packed_only, "final"), fit_effects(st.train_exploded, FULL, FINAL_PENALTY, st.mu)
+    for key in FULL:
+        found = {r[key]: (r["effect"], r["n"]) for r in model.table(key).collect()}
+        rows = expected.table(key).collect()
+        assert len(rows) == len(found)
+        assert all(found[r[key]] == (pytest.approx(r["effect"], abs=1e-9), r["n"]) for r in rows)
