@@ -59,3 +59,10 @@ def test_sums_do_not_depend_on_the_chunks(monkeypatch):
     assert np.allclose(similar._pair_sums(left, right, 8), whole)
     assert whole[0].sum() == sum((right["user"] == u).sum() for u in left["user"])
     assert not similar._pair_sums(left.iloc[:0], right, 8).any() and not similar._pair_sums(left, right.iloc[:0], 8).any()
+
+
+def test_users_are_sent_only_to_groups_of_their_items(spark):
+    users = spark.createDataFrame([(1, [5, 107, 207, 300], [0.5, -0.5, 0.0, 0.0]), (2, [5, 6], [1.0, -1.0])],
+                                  "user bigint, nos array<int>, devs array<double>")
+    sent = similar._by_group(users, [5, 6], 100)
+    assert sorted((r.user, r.group) for r in sent.collect()) == [(1, 0), (1, 7)]
