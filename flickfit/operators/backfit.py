@@ -20,8 +20,9 @@ two changes to the unknowns:
 
 Every vector and matrix is a table: ratings collapse to (user, cell) pairs, a
 cell being a movie with its year and genres, and the matrix over movies, years
-and genres has a few entries for each movie.  The sums by user are written
-before they are joined back, so Spark can split the rows of a very active user.
+and genres has a few entries for each movie.  The pairs are shuffled once and then
+held by user, in few parts: a step brings the levels of the cells to them, finds
+each user's effect where the user's pairs lie and sends back sums by cell.
 Genre texts are packed (``Drama|War``); exploded rows give the same effects.
 NULL key values are levels of their own.
 """
@@ -30,14 +31,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from flickfit.operators.effects import lookup
 from flickfit.operators.packed import SEPARATOR, attach
 
 #: Levels of up to so many cells are broadcast to the pairs; larger tables are joined by a shuffle.
-BROADCAST_CELLS = 1_000_000
+BROADCAST_CELLS = 4_000_000
 #: Smaller coefficients are rounding errors of a difference that is zero.
 NOTHING = 1e-12
 
@@ -104,8 +104,6 @@ def joint_effects(rows: DataFrame, keys: list[str], labels: list[str], penalty:
     ``tol`` (root of the sum of squares, at most), which leaves errors far below
     it; a fit that does not get there raises an error.  ``penalty`` must be
     positive."""
-    movie, user, year, genre = keys
-    lam = F.lit(float(penalty))
     rows = rows.select(*[F.col(k).alias(n) for k, n in zip(keys, ("movie", "user", "year", "genres"))],
                        (F.col(target) - F.lit(mu)).alias("e"))
     pieces = F.coalesce(F.split("genres", SEPARATOR, -1), F.array(F.lit(None).cast("string")))
@@ -113,10 +111,20 @@ def joint_effects(rows: DataFrame, keys: list[str], labels: list[str], penalty:
                      .select(F.monotonically_increasing_id().alias("c"), "*", pieces.alias("pieces")), "joint_cells")
     placed = attach(rows, cells.withColumn("cell", F.struct("c", F.size("pieces").alias("w"))),
                     ["movie", "year", "genres"], "cell", "cell")
-    # by range, the pairs of a user lie together and are summed before a shuffle, but those of a very active one
-    # still spread over several tasks
-    pairs = ws.write(placed.groupBy("user", F.col("cell.c").alias("c")).agg(
-        F.sum("cell.w").alias("w"), F.sum(F.col("cell.w") * F.col("e")).alias("e")).repartitionByRange("user", "c"), "joint_pairs")
+    # each part returns a sum for most cells, so there are no more parts than keep all cores busy
+    parts = 2 * rows.sparkSession.sparkContext.defaultParallelism
+    pairs = placed.groupBy("user", F.col("cell.c").alias("c")).agg(
+        F.sum("cell.w").alias("w"), F.sum(F.col("cell.w") * F.col("e")).alias("e")) \
+        .repartition(parts, "user").sortWithinPartitions("user").persist()
+    try:
+        return _solve(pairs, cells, labels, penalty, ws, tol, max_steps)
+    finally:
+        pairs.unpersist()
+
+
+def _solve(pairs: DataFrame, cells: DataFrame, labels: list[str], penalty: float, ws, tol: float, max_steps: int) -> DataFrame:
+    """The joint fit of the pairs (user, c, w, e), which lie together by user."""
+    lam, each_user = F.lit(float(penalty)), Window.partitionBy("user")
     centre, shape, normal, counts = _system(cells, penalty, ws)
     few = cells.count() <= BROADCAST_CELLS
 
@@ -125,17 +133,16 @@ def joint_effects(rows: DataFrame, keys: list[str], labels: list[str], penalty:
         found = shape.join(values.select("j", name), "j").groupBy("c").agg(F.sum(F.col("coef") * F.col(name)).alias("v"))
         return pairs.join(F.broadcast(found) if few else found, "c")
 
-    def by_user(left: Column, found: DataFrame = pairs) -> DataFrame:
-        return ws.write(found.groupBy("user").agg((F.sum(left) / (F.sum("w") + lam)).alias("b"), F.sum("w").alias("n")), "joint_users")
-
-    def by_cell(users: DataFrame, left: Column) -> DataFrame:
-        return lookup(pairs, users, "user", ["b"]).groupBy("c").agg(F.sum(left).alias("v"))
+    def by_cell(found: DataFrame, residual: Column, left: Column) -> DataFrame:
+        """Sums of ``left``, which may use ``b``, the effect of the pair's user on ``residual``."""
+        b = F.sum(residual).over(each_user) / (F.sum("w").over(each_user) + lam)
+        return found.withColumn("b", b).groupBy("c").agg(F.sum(left).alias("v"))
 
     def by_unknown(found: DataFrame) -> DataFrame:
         return shape.join(found, "c").select("j", (F.col("coef") * F.col("v")).alias("v"))
 
     # r: what is left of the right side; p: search direction; d: the matrix's diagonal
-    start = by_unknown(by_cell(by_user(F.col("e")), F.col("e") - F.col("w") * F.col("b"))).groupBy("j").agg(F.sum("v").alias("r"))
+    start = by_unknown(by_cell(pairs, F.col("e"), F.col("e") - F.col("w") * F.col("b"))).groupBy("j").agg(F.sum("v").alias("r"))
     state = normal.where("i = j").select("j", F.col("s").alias("d")).join(start, "j", "left").select(
         "j", "d", F.lit(0.0).alias("x"), F.coalesce("r", F.lit(0.0)).alias("r"))
     state = ws.write(state.withColumn("p", F.col("r") / F.col("d")), "joint_steps")
@@ -144,9 +151,9 @@ def joint_effects(rows: DataFrame, keys: list[str], labels: list[str], penalty:
     while size > penalty * (tol / 1000) ** 2 and (len(moved) < 3 or sum(moved[-3:]) > penalty * tol ** 2):
         if len(moved) == max_steps:
             raise RuntimeError(f"the joint fit still moved by {math.sqrt(sum(moved[-3:]) / penalty):.2g} after {max_steps} steps")
-        users = by_user(F.col("w") * F.col("v"), with_levels(state, "p"))
+        moves = by_cell(with_levels(state, "p"), F.col("w") * F.col("v"), -F.col("w") * F.col("b"))
         product = normal.join(state.select(F.col("j").alias("i"), "p"), "i").select("j", (F.col("s") * F.col("p")).alias("v")) \
-            .unionByName(by_unknown(by_cell(users, -F.col("w") * F.col("b")))).groupBy("j").agg(F.sum("v").alias("q"))
+            .unionByName(by_unknown(moves)).groupBy("j").agg(F.sum("v").alias("q"))
         sums = {"size": F.col("r") ** 2 / F.col("d"), "pq": F.col("p") * F.col("q"),
                 "rq": F.col("r") * F.col("q") / F.col("d"), "qq": F.col("q") ** 2 / F.col("d")}
         seen = Observation()
@@ -160,7 +167,8 @@ def joint_effects(rows: DataFrame, keys: list[str], labels: list[str], penalty:
                              (left / F.col("d") + size / before * F.col("p")).alias("p"))
 
     state = ws.write(state.select("j", "x"), "joint_unknowns")
-    users = by_user(F.col("e") - F.col("w") * F.col("v"), with_levels(state, "x"))
+    users = with_levels(state, "x").groupBy("user").agg(
+        (F.sum(F.col("e") - F.col("w") * F.col("v")) / (F.sum("w") + lam)).alias("b"), F.sum("w").alias("n"))
     inner = centre.join(state, "j").groupBy("movie").agg(F.sum(F.col("share") * F.col("x")).alias("inner"))
     sizes = cells.groupBy(_level("m", F.col("movie")).alias("movie")).agg(F.sum(F.size("pieces") * F.col("n")).alias("n"))
     movies = state.join(inner, F.col("j") == F.col("movie")).drop("movie").join(sizes, F.col("j") == F.col("movie")).select(

@@ -254,3 +254,19 @@ def test_four_effect_model_is_fitted_without_exploded_training_rows(spark):
         rows = expected.table(key).collect()
         assert len(rows) == len(found)
         assert all(found[r[key]] == (pytest.approx(r["effect"], abs=1e-9), r["n"]) for r in rows)
+
+
+def test_joint_fit_stores_no_table_of_users_for_each_step(spark):
+    rows = [(m, u, 2000 + m % 3, "Drama|War" if m % 2 else "Drama", float((u * m) % 5 + 1))
+            for u in range(200) for m in range(1 + u % 3, 8, 2)]
+    df = spark.createDataFrame(rows, "movieId bigint, userId bigint, year int, genres string, rating double")
+    sizes = []
+
+    class Counting(Workspace):
+        def write(self, df, name):
+            written = super().write(df, name)
+            sizes.append((name, written.where("true").count()))
+            return written
+
+    joint_effects(df, ["movieId", "userId", "year", "genres"], ["movie", "user", "year", "genre"], 14.0, 3.0, Counting(spark))
+    assert [name for name, n in sizes if n >= 200] == ["joint_effects"]
