@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -104,6 +105,18 @@ def _batch(names: str, *columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names.split())
 
 
+def _slices(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of about ``UNIT`` bytes of the text in ``column``, one
+    row at least, so that what is worked out for a batch stays small however
+    many texts arrive together."""
+    for batch in batches:
+        size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        unit = np.cumsum(size, dtype=np.int64) // UNIT
+        edge = np.r_[0, np.flatnonzero(np.diff(unit)) + 1, len(size)]
+        for start, stop in zip(edge[:-1], edge[1:]):
+            yield batch.slice(start, stop - start)
+
+
 SEGMENT = "key bigint, cover bigint, id bigint, start bigint, windows bigint, again boolean, inner boolean"
 
 
@@ -111,7 +124,7 @@ def _find_segments(length: int):
     """Segments of each row (id, text).  Those whose bytes occur earlier in
     the same batch are settled here (``again``) and get scattered keys."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches, 1):
             text, start, size, key, cover, inner = segments(*_buffers(batch.column(1)), length)
             if not len(text):
                 continue
@@ -290,7 +303,7 @@ def _whole(piece: bytes) -> bytes:
 def _keep(length: int, whole_characters: bool):
     """What is left of each row (text, list of runs, ...) and how much went."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches, 0):
             rows = []
             for text, runs in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 text, kept, end, spans, removed = text or b"", [], 0, 0, 0

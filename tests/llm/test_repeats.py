@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from flickfit.llm import repeats
 
@@ -85,3 +86,12 @@ def test_odd_rows(spark):
     found = sorted((str(r.row.doc_id), r.n_removed, r.n_spans) for r in repeats.remove_repeats(
         spark.createDataFrame(rows, schema)).collect())
     assert found == [("1", 0, 0), ("1", 0, 0), ("2", 490, 1), ("None", 0, 0), ("None", 0, 0)]
+
+
+def test_many_texts_that_arrive_together_are_searched_a_few_at_a_time():
+    rng = np.random.default_rng(4)
+    texts = [rng.integers(97, 123, repeats.UNIT // 4, np.uint8).tobytes() for _ in range(12)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(12)), pa.array([*texts[:6], None, *texts[7:]], pa.binary())], ["id", "text"])
+    found = [set(out["id"].to_pylist()) for out in repeats._find_segments(100)(iter([batch, batch.slice(0, 0)]))]
+    assert max(map(len, found)) <= 4
+    assert sorted(i for ids in found for i in ids) == [i for i in range(12) if i != 6]
