@@ -13,7 +13,8 @@ squares; those sums are all that the later effects and the scores need.
 
 A last key may be packed (``Drama|War``).  Its model is defined on one row for
 each piece, but up to that key all pieces of a row have the same residual, so
-the row counts once for each piece, and only the sums are exploded.
+the row is not exploded: it is added to the sums of each of its pieces.  There are
+few pieces however many texts they make up.
 """
 
 from __future__ import annotations
@@ -61,7 +62,8 @@ def _fold_errors(rows: DataFrame, means: dict[int, float | None], penalties: tup
     """``(model, part, n_fit, n_held, points)``: what the effects of items and
     users leave of the ratings.
 
-    ``rows`` has item, user, part (from 0), weight, value and fold.  Model k is
+    ``rows`` has item, user, part (from 0; an array adds the row to several parts),
+    weight, value and fold.  Model k is
     fitted on the rows of all folds but k, from the mean ``means[k]``, and leaves
     out the rows of fold k whose item or user it does not know.  ``points`` has for
     each penalty the sums of what is left of the fitted rows and of the held rows,
@@ -81,8 +83,12 @@ def _fold_errors(rows: DataFrame, means: dict[int, float | None], penalties: tup
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = {k: np.zeros((parts, 2 + 3 * size)) for k in means}
         for table, begin in _whole_users(batches):
-            part, weight, value, fold = (table[c].to_numpy() for c in ("part", "weight", "value", "fold"))
-            count = np.diff(np.r_[begin, len(part)])
+            weight, value, fold = (table[c].to_numpy() for c in ("weight", "value", "fold"))
+            row, part = np.arange(len(value)), table["part"].combine_chunks()
+            if pa.types.is_list(part.type):
+                row, part = np.repeat(row, pc.list_value_length(part).to_numpy()), part.flatten()
+            part = part.to_numpy()
+            count = np.diff(np.r_[begin, len(value)])
             for k, mu in means.items():
                 if mu is None:
                     continue
@@ -97,16 +103,16 @@ def _fold_errors(rows: DataFrame, means: dict[int, float | None], penalties: tup
                 for column, chosen in enumerate((fitted, held)):
                     if column == 0 and parts == 1:
                         continue    # only later effects need what is left of the fitted rows
-                    at = np.flatnonzero(chosen)
+                    at = np.flatnonzero(chosen[row])
                     at = at[np.argsort(part[at], kind="stable")]
                     if not len(at):
                         continue
                     found, start = np.unique(part[at], return_index=True)
                     total[k][found, column] += np.diff(np.r_[start, len(at)])
-                    place = 2 + column * size
-                    total[k][found, place:place + size] += np.add.reduceat(left[at], start)
+                    place, errors = 2 + column * size, left[row[at]]
+                    total[k][found, place:place + size] += np.add.reduceat(errors, start)
                     if column:
-                        total[k][found, place + size:] += np.add.reduceat(left[at] ** 2, start)
+                        total[k][found, place + size:] += np.add.reduceat(errors ** 2, start)
         for k, table in total.items():
             found = np.flatnonzero(table[:, :2].any(axis=1))
             values = pa.array(table[found, 2:].ravel())
@@ -144,20 +150,27 @@ def sweep(train: DataFrame, validation: DataFrame, mu: float, keys: list[str],
                             F.lit(fold).cast("bigint").alias("fold")) for fold, df in enumerate((train, validation)))
     rows, parts = rows.unionByName(held), 1
     if later:
-        levels = global_row_number(rows.select(*later).distinct(), [F.col(k) for k in later], "part")
+        texts = rows.select(*later).distinct()
+        if packed:
+            texts = texts.select("*", F.col(keys[-1]).alias("_text")) \
+                .withColumn(keys[-1], F.explode_outer(F.split(keys[-1], SEPARATOR, -1)))
+        levels = global_row_number(texts.select(*later).distinct(), [F.col(k) for k in later], "part")
         levels = levels.select(*later, (F.col("part") - 1).alias("part"))
         if ws is not None:
             levels = ws.write(levels, f"{name}_levels")
-        parts = levels.count()
-        rows = attach(rows, levels, later, "part", "part")
+        parts, places = levels.count(), levels
+        if packed:
+            places = attach(texts, levels, later, "part", "part").groupBy(*later[:-1], F.col("_text").alias(keys[-1])).agg(
+                F.collect_list(F.col("part").cast("int")).alias("part"))
+            if ws is not None:  # a written table has a known size, by which a small one is broadcast
+                places = ws.write(places, f"{name}_places")
+        rows = attach(rows, places, later, "part", "part")
     else:
         rows = rows.withColumn("part", F.lit(0).cast("bigint"))
     rows = rows.select(F.col(keys[0]).alias("item"), F.col(keys[1]).alias("user"), "part", "weight", "value", "fold")
     found = _fold_errors(rows, {1: mu}, (penalties[keys[0]], penalties[keys[1]]), parts, ws, name)
     left = found.select("part", "n_fit", "n_held", F.inline("points"))
     if later:
-        if packed:
-            levels = levels.withColumn(keys[-1], F.explode_outer(F.split(keys[-1], SEPARATOR, -1)))
         left = left.join(levels, "part")
     for key in later:
         lam = F.element_at(F.array(*[F.lit(v) for v in penalties[key]]), F.col("point") + 1)

@@ -241,6 +241,18 @@ def test_sweep_stores_nothing_for_each_user(spark):
         assert found == pytest.approx(rmse(model.predict(explode_genres(valid))).first()["rmse"], abs=1e-9)
 
 
+def test_sweep_adds_up_by_genre_however_many_genre_texts_there_are(spark):
+    rng = np.random.default_rng(9)
+    texts = ["|".join(g for i, g in enumerate("ABCDEFG") if m >> i & 1) for m in range(1, 128)] + ["A|A", "", None]
+    rows = [(u, m, float(rng.integers(1, 11)) / 2, 1990, texts[m]) for u in range(60) for m in map(int, rng.integers(0, len(texts), 12))]
+    train, valid = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(rows[::5], SCHEMA)
+    keys, ws = ["movieId", "userId", "year", "genres"], _RowCounts(spark)
+    found = sweep(train, valid, 3.1, keys, [2.0], ws=ws, packed=True).first()["rmse"]
+    assert ws.rows["sweep_errors"] == 9  # seven genres, the empty one and NULL
+    model = fit_effects(explode_genres(train), keys, 2.0, 3.1)
+    assert found == pytest.approx(rmse(model.predict(explode_genres(valid))).first()["rmse"], abs=1e-9)
+
+
 def test_four_effect_model_is_fitted_without_exploded_training_rows(spark):
     from dataclasses import replace
     from flickfit.plans.dataset import split_for
