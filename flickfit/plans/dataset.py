@@ -2,14 +2,16 @@
 
 The split is built once per input and session: draw the stratified holdout
 from the valid ratings, move cold-start rows back to training, attach title,
-genres and release year, and write
+genres and release year, and write the split rows (``split=train`` and
+``split=validation`` partitions, with ``stratum`` and ``held_out`` kept for
+inspection).  Tables that follow from these are written when a job first reads
+them:
 
-* the split rows (``split=train`` and ``split=validation`` partitions, with
-  ``stratum`` and ``held_out`` kept for inspection),
 * the validation rows without the rating (the scoring input), and
-* genre-exploded copies of training, validation and the scoring input.
+* genre-exploded copies of training, validation and the scoring input, which
+  are several times as large as the split.
 
-Every later job reads these written tables instead of re-running the split.
+Every later job reads the written tables instead of re-running the split.
 """
 
 from __future__ import annotations
@@ -37,11 +39,15 @@ class SplitTables:
     rows_path: str
     paths: dict
     breaks: list
+    ws: Workspace
     _mu: float | None = field(default=None, repr=False)
     memo: dict = field(default_factory=dict, repr=False)
 
-    def _read(self, entry) -> DataFrame:
-        path, schema = entry
+    def _read(self, name: str) -> DataFrame:
+        if self.paths[name] is None:
+            df = DERIVED[name](self)
+            self.paths[name] = (self.ws.save(df, name), df.schema)
+        path, schema = self.paths[name]
         return self.spark.read.schema(schema).parquet(path)
 
     @property
@@ -59,19 +65,19 @@ class SplitTables:
 
     @property
     def unlabelled(self) -> DataFrame:
-        return self._read(self.paths["unlabelled"])
+        return self._read("unlabelled")
 
     @property
     def train_exploded(self) -> DataFrame:
-        return self._read(self.paths["train_exploded"])
+        return self._read("train_exploded")
 
     @property
     def validation_exploded(self) -> DataFrame:
-        return self._read(self.paths["validation_exploded"])
+        return self._read("validation_exploded")
 
     @property
     def unlabelled_exploded(self) -> DataFrame:
-        return self._read(self.paths["unlabelled_exploded"])
+        return self._read("unlabelled_exploded")
 
     @property
     def mu(self) -> float:
@@ -81,6 +87,15 @@ class SplitTables:
         return self._mu
 
 
+#: Tables that follow from the split rows.
+DERIVED = {
+    "unlabelled": lambda st: st.validation.select(*UNLABELLED_COLUMNS),
+    "train_exploded": lambda st: explode_genres(st.train),
+    "validation_exploded": lambda st: explode_genres(st.validation),
+    "unlabelled_exploded": lambda st: explode_genres(st.validation.select(*UNLABELLED_COLUMNS)),
+}
+
+
 def build_split(spark: SparkSession, ratings: DataFrame, catalog: DataFrame,
                 ws: Workspace, p="0.1", seed=1) -> SplitTables:
     """Build and write the training and validation tables."""
@@ -93,18 +108,7 @@ def build_split(spark: SparkSession, ratings: DataFrame, catalog: DataFrame,
         "split", F.when(F.col("warm"), F.lit("validation")).otherwise(F.lit("train"))
     ).select(*SPLIT_COLUMNS, "stratum", "held_out", "split")
     rows_path = ws.save(rows, "split_rows", partition_by=["split"])
-    stored = spark.read.schema(rows.schema).parquet(rows_path)
-    # the training and validation tables are the two partitions of the write
-    train = stored.where(F.col("split") == "train").select(*SPLIT_COLUMNS)
-    validation = stored.where(F.col("split") == "validation").select(*SPLIT_COLUMNS)
-    paths = {"schema": rows.schema}
-    unlabelled = validation.select(*UNLABELLED_COLUMNS)
-    for name, df in (("unlabelled", unlabelled),
-                     ("train_exploded", explode_genres(train)),
-                     ("validation_exploded", explode_genres(validation)),
-                     ("unlabelled_exploded", explode_genres(unlabelled))):
-        paths[name] = (ws.save(df, name), df.schema)
-    return SplitTables(spark, rows_path, paths, breaks)
+    return SplitTables(spark, rows_path, {"schema": rows.schema, **dict.fromkeys(DERIVED)}, breaks, ws)
 
 
 _SPLITS: dict = {}

@@ -7,6 +7,8 @@ import random
 
 
 from flickfit.operators.split import cold_start_repair, quartile_breaks, stratified_holdout
+from flickfit.plans.dataset import build_split
+from flickfit.plans.workspace import Workspace
 
 SCHEMA = "userId bigint, movieId bigint, rating double, timestamp bigint"
 
@@ -91,3 +93,13 @@ def test_cold_start_rows_return_to_training(spark):
     ], "userId bigint, movieId bigint, held_out boolean")
     warm = {(r["userId"], r["movieId"]) for r in cold_start_repair(flagged).where("warm").collect()}
     assert warm == {(3, 10), (4, None)}
+
+
+def test_exploded_copies_are_written_when_first_read(spark, tmp_path):
+    ratings = spark.createDataFrame([(u, m, float(1 + (u + m) % 5), 100 * u + m) for u in range(12) for m in range(8)], SCHEMA)
+    catalog = spark.createDataFrame([(m, f"Film {m} (1990)", "Drama|War") for m in range(8)], "movieId bigint, title string, genres string")
+    st = build_split(spark, ratings, catalog, Workspace(spark, str(tmp_path)))
+    written = lambda: {p.name for p in (tmp_path / "flickfit").iterdir()}
+    assert "split_rows" in written() and not written() & {"train_exploded", "validation_exploded", "unlabelled", "unlabelled_exploded"}
+    assert st.train_exploded.count() == 2 * st.train.count() > 0
+    assert st.train_exploded.count() and len(list((tmp_path / "flickfit" / "train_exploded").iterdir())) == 1
