@@ -76,7 +76,10 @@ class DeliveryStore:
         ``name``, all lines are committed unless a load of that name was.
         """
         if name is None:
-            new = checked.join(self.lines().select("source_file", "line_no"), ["source_file", "line_no"], "left_anti")
+            # lines of files that no load has listed are all new and need no comparison
+            listed = checked.select("source_file").join(self.manifest().select("source_file").distinct(), "source_file", "left_semi")
+            new = checked if listed.isEmpty() else checked.join(
+                self.lines().select("source_file", "line_no"), ["source_file", "line_no"], "left_anti")
         elif self.manifest().where(F.col("load") == name).limit(1).count():
             return 0
         else:

@@ -100,6 +100,16 @@ def test_a_repeated_micro_batch_is_loaded_once(spark, tmp_path):
     assert store.lines().count() == 2
 
 
+def test_new_files_are_not_compared_with_stored_lines(spark, tmp_path, monkeypatch):
+    store = rating_store(spark, _fresh(tmp_path))
+    first, second = (checked_rating_lines(_delivery(spark, d, ["1::2::4::100"])) for d in ("d1", "d2"))
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "lines", None)
+        assert [store.load(first), store.load(second)] == [1, 1]
+    assert store.load(first.unionByName(second)) == 0
+    assert store.lines().count() == 2
+
+
 def _ratings(spark, rows):
     return spark.createDataFrame(rows, RATINGS_SCHEMA)
 
