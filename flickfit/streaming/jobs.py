@@ -9,12 +9,11 @@ that a restarted query can neither lose nor double:
 * ingest goes through the delivery store, which skips micro-batches already loaded;
 * running aggregates keep their state in the checkpoint and write an
   update log (see :mod:`flickfit.streaming.upsert_log`);
+* current ratings need no state: every rating goes to the log with its place
+  in the order, and readers take each pair's last;
 * request scoring is stateless and uses Spark's exactly-once file sink.
 
-The per-movie and per-day state is bounded by the catalogue and the
-calendar; the per-pair state of the current ratings grows with the data and
-should run on the RocksDB state store provider, which sessions made by
-:func:`flickfit.session.build_session` use.
+The per-movie and per-day state is bounded by the catalogue and the calendar.
 """
 
 from __future__ import annotations
@@ -26,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flickfit.operators.latest import newest_first
 from flickfit.operators.scoring import movie_profile, score_requests
 from flickfit.plans import models
 from flickfit.plans.dataset import split_for
@@ -36,7 +36,7 @@ from flickfit.plans.workspace import Workspace
 from flickfit.session import shared_dir
 from flickfit.sources.tables import read_catalog
 from flickfit.streaming.sources import stream_table
-from flickfit.streaming.upsert_log import append_updates, current_view
+from flickfit.streaming.upsert_log import ORDER, append_updates, current_view
 
 # Days are counted for timestamps from 0 up to the last second of year 9999.
 MAX_EPOCH_SECOND = 253402300799
@@ -107,16 +107,13 @@ def movie_stats_stream(ratings: DataFrame) -> DataFrame:
 
 
 def latest_stream(ratings: DataFrame) -> DataFrame:
-    """Running current rating per (user, movie), newest by timestamp, then
-    arrival time, then rating; independent of arrival order."""
+    """Updates of the current rating per (user, movie): the newest by timestamp,
+    then arrival time, then rating holds, in whatever order they arrive."""
     usable = ratings.where(F.col("rating").isNotNull() & ~F.isnan("rating")
                            & F.col("movieId").isNotNull())
-    packed = F.struct(F.col("timestamp").isNotNull().alias("_t0"),
-                      F.coalesce("timestamp", F.lit(0).cast("bigint")).alias("_t1"),
-                      F.col("received_at").alias("_t2"), F.col("rating").alias("rating"),
-                      F.col("timestamp").alias("timestamp"))
-    return (usable.groupBy("userId", "movieId").agg(F.max(packed).alias("_w"))
-            .select("userId", "movieId", "_w.rating", "_w.timestamp"))
+    order = F.struct(*[c.alias(f"_t{i}") for i, c in enumerate(
+        [*newest_first("timestamp"), F.col("received_at"), F.col("rating")])])
+    return usable.select("userId", "movieId", "rating", "timestamp", order.alias(ORDER))
 
 
 def daily_stream(ratings: DataFrame) -> DataFrame:
@@ -138,7 +135,7 @@ def stream_movie_stats(spark, folder):
 
 def stream_latest_ratings(spark, folder):
     """Current rating per (user, movie) maintained over the ratings stream."""
-    root = stream_root(spark, folder, "latest_ratings")
+    root = stream_root(spark, folder, "rating_updates")
     _run(_run_update(spark, latest_stream(stream_table(spark, folder, "movie_ratings")), root))
     return current_view(spark, f"{root}/updates", ["userId", "movieId"], LATEST_SCHEMA)
 

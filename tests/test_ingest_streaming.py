@@ -4,6 +4,7 @@ All delivery lines and ratings below are made up for the tests.
 """
 
 import datetime as dt
+import pathlib
 import uuid
 
 from pyspark.sql import functions as F
@@ -138,6 +139,16 @@ def test_running_aggregates_equal_batch_results_with_late_rows(spark, tmp_path):
     assert daily[dt.date(2008, 1, 1)] == 3 and daily[dt.date(1970, 1, 1)] == 1
 
 
+def test_current_ratings_keep_no_state(spark, tmp_path):
+    landing, root = _fresh(tmp_path), _fresh(tmp_path)
+    t = dt.datetime(2008, 1, 1)
+    _ratings(spark, [(1, 10, 4.0, 200, t), (1, 10, 5.0, 100, t), (1, 10, 3.0, None, t)]).write.parquet(landing)
+    _run(_run_update(spark, latest_stream(spark.readStream.schema(RATINGS_SCHEMA).parquet(landing)), root))
+    found = current_view(spark, f"{root}/updates", ["userId", "movieId"], LATEST_SCHEMA)
+    assert [tuple(r) for r in found.collect()] == [(1, 10, 4.0, 200)]
+    assert not (pathlib.Path(root) / "checkpoint" / "state").exists()
+
+
 def test_scoring_stream_answers_each_request_once(spark, tmp_path):
     from flickfit.operators.effects import fit_effects
     from flickfit.operators.enrich import explode_genres
