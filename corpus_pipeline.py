@@ -9,6 +9,8 @@ lang, source and n_chars, and any others, which pass through.
 
 from __future__ import annotations
 
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,22 @@ from flickfit.plans.workspace import Workspace
 
 #: Up to so many rows to drop are sent to all tasks; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
+#: Bytes of rows that go to a Python process at once.
+BATCH_BYTES = 4 << 20
+
+
+def in_small_batches(stage):
+    """Have Spark hand rows to Python in batches of up to ``BATCH_BYTES``.
+
+    Ten thousand texts at once, Spark's default, are held several times over by
+    an executor and its Python processes.  The setting stays in the session,
+    since a stage's result is worked out when it is written."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+        return stage(spark, docs, folder)
+
+    return run_stage
 
 
 def _unused(docs: DataFrame, name: str) -> str:
@@ -111,6 +129,7 @@ STAGES = [
     ("personal data", without_personal_data),
     ("packing", packed),
 ]
+STAGES = [(name, in_small_batches(stage)) for name, stage in STAGES]
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:

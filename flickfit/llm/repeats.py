@@ -25,8 +25,10 @@ from pyspark.sql import types as T
 from flickfit.plans.workspace import Workspace
 
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)]
-#: Bytes that one step of the key search looks at, and that one suffix array holds.
+#: Bytes that one step of the key search looks at, and of the texts that are worked on together.
 STEP, UNIT = 1 << 17, 1 << 20
+#: Bytes after which a suffix array takes no further key; sorting needs many times as much memory.
+SORTED = 1 << 18
 #: Segments of one key that are compared in one place; beyond it each window goes by its own hash.
 WIDE = 20_000
 
@@ -284,7 +286,7 @@ def _match(length: int):
             known = batch.filter(batch.column(4).is_null())
             yield _batch("id start windows", *known.columns[1:4])
             for row in zip(*(c.to_pylist() for c in batch.filter(batch.column(4).is_valid()).columns)):
-                if size > UNIT and row[0] != held[-1][0]:
+                if size > SORTED and row[0] != held[-1][0]:
                     yield from flush(held)
                     held, size = [], 0
                 held.append(row)

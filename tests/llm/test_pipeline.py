@@ -2,6 +2,8 @@
 
 import random
 
+import pyarrow as pa
+
 import corpus_pipeline
 from flickfit.llm import repeats
 
@@ -81,3 +83,10 @@ def test_replacement_characters_of_the_text_stay(spark):
                                  "doc_id bigint, text string, lang string, source string, n_chars bigint")
     out = {r.doc_id: r.text for r in corpus_pipeline.without_repeats(spark, docs, "").collect()}
     assert out == {1: shared, 2: "a\ufffdbc\ufffd"}
+
+
+def test_python_gets_a_few_megabytes_of_text_at_once(spark, tmp_path):
+    texts = spark.range(0, 3000, numPartitions=1).selectExpr("id", "repeat(chr(97 + id % 26), 10000) text")
+    sizes = lambda batches: (pa.RecordBatch.from_pydict({"n": [b.nbytes]}) for b in batches)
+    stage = corpus_pipeline.in_small_batches(lambda spark, docs, folder: docs.mapInArrow(sizes, "n bigint"))
+    assert max(r.n for r in stage(spark, texts, str(tmp_path)).collect()) < 2 * corpus_pipeline.BATCH_BYTES

@@ -95,3 +95,15 @@ def test_many_texts_that_arrive_together_are_searched_a_few_at_a_time():
     found = [set(out["id"].to_pylist()) for out in repeats._find_segments(100)(iter([batch, batch.slice(0, 0)]))]
     assert max(map(len, found)) <= 4
     assert sorted(i for ids in found for i in ids) == [i for i in range(12) if i != 6]
+
+
+def test_suffix_arrays_stay_small(monkeypatch):
+    sizes, found = [], repeats.repeated_windows
+    monkeypatch.setattr(repeats, "repeated_windows", lambda texts, *rest: sizes.append(sum(map(len, texts))) or found(texts, *rest))
+    rng = np.random.default_rng(5)
+    texts = [rng.integers(97, 123, 1000, np.uint8).tobytes() for _ in range(500)]
+    n = np.arange(1000)
+    rows = repeats._batch("key id start windows text", n // 2, n, n * 0, n * 0 + 901, pa.array([texts[i // 2] for i in n], pa.binary()))
+    runs = [r for b in repeats._match(100)(iter([rows])) for r in b.to_pylist()]
+    assert sorted(r["id"] for r in runs) == list(range(1, 1000, 2)) and {r["windows"] for r in runs} == {901}
+    assert max(sizes) < 300_000 and sum(sizes) == 1_000_000
